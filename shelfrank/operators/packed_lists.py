@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType
 
 from shelfrank.functions.scores import RANKING_SCALE, ranking_value
-from shelfrank.kernels.lists import weighted_sums
+from shelfrank.kernels.lists import pack_runs, weighted_sums
+from shelfrank.operators.merge import delete_rows
 from shelfrank.operators.ranking import top_k_per_key
-from shelfrank.operators.skew import spread_join
-from shelfrank.session import task_count
+from shelfrank.operators.skew import is_small, spread, spread_join
+from shelfrank.session import concurrently, task_count
 from shelfrank.sources.scratch import materialize
 
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -34,15 +35,14 @@ ENTRIES_PER_TASK = 8_000_000
 def pack(entries: DataFrame, list_id: str, items: str, **arrays: str) -> DataFrame:
     """Pack rows into lists. Each keyword names an array and the column that fills it.
 
-    ``entries`` is read twice. A long list is dealt into several rows, so it never meets in one task.
+    A long list is dealt among several tasks and into several rows, so it is never held whole.
     """
-    rows = entries.select(F.col(list_id).alias("list_id"), F.struct(items, *arrays.values()).alias("entry"))
-    lengths = rows.groupBy("list_id").agg(F.ceil(F.count("*") / MAX_ROW_ENTRIES).alias("n_parts"))
-    dealt = spread_join(rows, materialize(lengths.where("n_parts > 1")), "list_id", "left")
-    part = F.pmod(F.xxhash64(F.col("entry")[items]), F.col("n_parts"))
-    packed = dealt.groupBy("list_id", part).agg(F.collect_list("entry").alias("entries"))
-    columns = [F.col("entries")[source].alias(name) for name, source in {"items": items, **arrays}.items()]
-    return materialize(packed.select("list_id", F.size("entries").alias("size"), *columns))
+    sources = {"list_id": list_id, "items": items, **arrays}
+    rows = entries.select(*sources.values()).toDF(*sources)
+    (_, id_type), *members = rows.dtypes
+    schema = ", ".join([f"list_id {id_type}, size int", *(f"{name} array<{kind}>" for name, kind in members)])
+    runs = spread(rows, ["list_id"]).sortWithinPartitions("list_id")
+    return materialize(runs.mapInArrow(partial(pack_runs, max_size=MAX_ROW_ENTRIES), schema))
 
 
 def unpack(packed: DataFrame, key: str, **columns: str) -> DataFrame:
@@ -52,6 +52,11 @@ def unpack(packed: DataFrame, key: str, **columns: str) -> DataFrame:
     return entries.select(key, (F.col("pos") + 1).alias("rank"), *values)
 
 
+def list_lengths(lists: DataFrame) -> DataFrame:
+    """The ``length`` of each list, over all of its rows."""
+    return lists.groupBy("list_id").agg(F.sum("size").alias("length"))
+
+
 def best_first(value: Column, is_whole: bool) -> Column:
     """Descending order of sums. Those that are not whole numbers compare to nine decimal places."""
     return (value if is_whole else ranking_value(value)).desc()
@@ -72,23 +77,41 @@ def merge_lists(readings: DataFrame, lists: DataFrame, kernel: Kernel, arrays: s
     An owner with too many entries is cut into slices by item. Equal items share a slice, so the slices
     can be reduced apart.
     """
-    sized = spread_join(readings, lists.select("list_id", "size"), "list_id")
-    n_slices = F.ceil(F.sum("size") / MAX_OWNER_ENTRIES)
-    loads = sized.groupBy("owner").agg(F.sum("size").alias("load"), n_slices.alias("n_slices"))
-    total, most_slices = loads.agg(F.sum("load"), F.max("n_slices")).first()
-    is_sliced = (most_slices or 0) > 1
+    if is_small(lists) and (lists.agg(F.sum("size")).first()[0] or 0) <= MAX_OWNER_ENTRIES:
+        # So few entries can go to every task, and then no array has to be shuffled.
+        owners = readings.repartition(task_count(readings.sparkSession), "owner")
+        gathered, is_sliced = _unsliced(owners.join(F.broadcast(lists), "list_id")), False
+    else:
+        gathered, is_sliced = _shuffle_to_owners(readings, lists)
+    types = dict(gathered.dtypes)
+    schema = f"owner {types['owner']}, size int, items {types['items']}, {arrays}"
+    merged = gathered.sortWithinPartitions("owner", "slice").mapInArrow(kernel, schema)
+    return _best_of_slices(merged, k) if is_sliced and k else merged
+
 
+def _shuffle_to_owners(readings: DataFrame, lists: DataFrame) -> tuple[DataFrame, bool]:
+    """The readings with their lists, partitioned by owner and slice, and whether any owner has several slices."""
+    spark = readings.sparkSession
+    per_owner = readings.groupBy("owner").count().agg(F.max("count"), F.sum("count")).fillna(0)
+    per_list = list_lengths(lists).agg(F.max("length"), F.avg("length")).fillna(0)
+    (most_lists, n_readings), (longest, average) = concurrently(spark, per_owner.first, per_list.first)
+    heaviest, total = most_lists * longest, n_readings * average
+    # The true loads take a join, so they are worked out only if the rough bound leaves a doubt.
+    if heaviest > MAX_OWNER_ENTRIES:
+        sized = spread_join(readings, lists.select("list_id", "size"), "list_id")
+        loads = materialize(sized.groupBy("owner").agg(F.sum("size").alias("load")))
+        heaviest, total = loads.agg(F.max("load"), F.sum("load")).fillna(0).first()
+
+    is_sliced = heaviest > MAX_OWNER_ENTRIES
     if is_sliced:
-        marked = spread_join(readings, materialize(loads.where("n_slices > 1").drop("load")), "owner", "left")
-        light, heavy = marked.where("n_slices IS NULL"), marked.where("n_slices IS NOT NULL")
-        gathered = _gather(light, lists).unionByName(_slice(_gather(heavy, lists))).drop("n_slices")
+        n_slices = F.ceil(F.col("load") / MAX_OWNER_ENTRIES).alias("n_slices")
+        heavy = materialize(loads.select("owner", n_slices).where("n_slices > 1"))
+        sliced = _slice(_gather(spread_join(readings, heavy, "owner"), lists))
+        gathered = _gather(delete_rows(readings, heavy, ["owner"]), lists).unionByName(sliced.drop("n_slices"))
     else:
         gathered = _gather(readings, lists)
-
-    n_tasks = max(task_count(readings.sparkSession), (total or 0) // ENTRIES_PER_TASK)
-    arranged = gathered.repartition(n_tasks, "owner", "slice").sortWithinPartitions("owner", "slice")
-    merged = arranged.mapInArrow(kernel, f"owner string, size int, items array<string>, {arrays}")
-    return _best_of_slices(merged, k) if is_sliced and k else merged
+    n_waves = int(total) // (task_count(spark) * ENTRIES_PER_TASK) + 1
+    return gathered.repartition(task_count(spark) * n_waves, "owner", "slice"), is_sliced
 
 
 def _array_names(packed: DataFrame) -> list[str]:
@@ -98,7 +121,10 @@ def _array_names(packed: DataFrame) -> list[str]:
 def _gather(readings: DataFrame, lists: DataFrame) -> DataFrame:
     # A few narrow rows fan out into many wide ones here, so their size must not set the parallelism.
     dealt = readings.repartition(task_count(readings.sparkSession), "owner", "list_id")
-    gathered = spread_join(dealt, lists, "list_id", skew_of=readings)
+    return _unsliced(spread_join(dealt, lists, "list_id", skew_of=readings))
+
+
+def _unsliced(gathered: DataFrame) -> DataFrame:
     return gathered.drop("list_id").withColumn("slice", F.lit(0).cast("long"))
 
 
@@ -131,9 +157,8 @@ def sum_lists(
     kind = "bigint" if has_whole_values(lists) else "double"
     readings = weights.select("owner", "list_id", F.col("weight").cast(kind), F.lit(False).alias("veto"))
     if vetoes is not None:
-        own = weights.select("owner").distinct().select(
-            "owner", F.col("owner").alias("list_id"), F.lit(0).cast(kind).alias("weight"), F.lit(True).alias("veto")
-        )
+        own = weights.select("owner", F.col("owner").alias("list_id")).distinct()
+        own = own.withColumns({"weight": F.lit(0).cast(kind), "veto": F.lit(True)})
         blank = vetoes.withColumn("values", F.array_repeat(F.lit(0).cast(kind), "size"))
         readings = tagged(readings, "sum").unionByName(tagged(own, "veto"))
         lists = tagged(lists, "sum").unionByName(tagged(blank, "veto"))
@@ -143,4 +168,4 @@ def sum_lists(
 
 def tagged(rows: DataFrame, family: str) -> DataFrame:
     """Prefix ``list_id``, so that lists of different families can share a table."""
-    return rows.withColumn("list_id", F.concat(F.lit(f"{family}:"), "list_id"))
+    return rows.withColumn("list_id", F.concat(F.lit(f"{family}:"), F.col("list_id").cast("string")))

@@ -17,11 +17,12 @@ from shelfrank.session import local_rows, task_count
 # A key is split into pieces of a quarter of a task's fair share, but no smaller than this.
 MIN_PIECE_ROWS = 20_000
 PIECES_PER_TASK = 4
+SAMPLED_ROWS_PER_PIECE = 200
 # Any key beyond the hottest thousand holds under 0.1% of the rows and is joined as it is.
 MAX_HOT_KEYS = 1000
 
 
-def is_broadcastable(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether the optimiser's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
@@ -30,11 +31,15 @@ def is_broadcastable(rows: DataFrame) -> bool:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each overloaded key to the number of pieces it needs.
 
-    One pass with a frequent-items sketch finds them, without shuffling the rows.
+    A frequent-items sketch over a sample finds them in one pass, without a shuffle. A table that is small
+    enough to broadcast cannot overload a task and is not read.
     """
-    hashes = rows.select(F.xxhash64(*keys).alias("key"))
+    if is_small(rows):
+        return {}
+    fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / MIN_PIECE_ROWS)
+    hashes = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     frequent, total = hashes.agg(F.expr(f"approx_top_k(key, {MAX_HOT_KEYS})"), F.count("*")).first()
-    piece = max(MIN_PIECE_ROWS, total / (PIECES_PER_TASK * task_count(rows.sparkSession)))
+    piece = max(MIN_PIECE_ROWS * fraction, total / (PIECES_PER_TASK * task_count(rows.sparkSession)))
     return {key: math.ceil(count / piece) for key, count in frequent if count > piece}
 
 
@@ -69,7 +74,7 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot salt a join of type {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if is_broadcastable(right):
+    if is_small(right):
         return left.join(right, keys, how)
 
     right = right.where(all_present(*keys))

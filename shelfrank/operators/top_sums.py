@@ -12,11 +12,11 @@ Lotem and Naor, "Optimal aggregation algorithms for middleware", 2001):
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.merge import delete_rows, matching_rows
-from shelfrank.operators.packed_lists import best_first, has_whole_values, pack, sum_lists, unpack
+from shelfrank.operators.packed_lists import best_first, has_whole_values, list_lengths, pack, sum_lists, unpack
 from shelfrank.operators.ranking import top_k_per_key
 from shelfrank.operators.skew import spread_join
 from shelfrank.sources.scratch import materialize
@@ -41,11 +41,10 @@ def top_weighted_sums(
     """
     wanted = F.col("total") > 0 if positive_only else F.lit(True)
     order = [best_first(F.col("total"), has_whole_values(lists)), "item", "is_bound"]
-    lengths = lists.groupBy("list_id").agg(F.sum("size").alias("length"))
     depth, n_contenders = FIRST_DEPTH, CONTENDERS_PER_PLACE * k
     settled = []
     while True:
-        long_ids = materialize(lengths.where(F.col("length") > GROWTH * depth))
+        long_ids = materialize(list_lengths(lists).where(F.col("length") > GROWTH * depth))
         if long_ids.isEmpty():
             settled.append(_entries(sum_lists(weights, lists, k, vetoes)))
             break
@@ -75,23 +74,22 @@ def _entries(sums: DataFrame) -> DataFrame:
 
 def _cut(entries: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
     """Each list's ``cut`` and ``last_item`` read, and a packed table of its head's excess over the cut."""
-    heads = materialize(top_k_per_key(entries, ["list_id"], [F.desc("value"), "item"], depth))
+    heads = top_k_per_key(entries, ["list_id"], [F.desc("value"), "item"], depth)
     # An item that a list lacks gets nothing from it, so no bound can lie below zero.
-    cuts = heads.where(F.col("rank") == depth).select(
-        "list_id", F.greatest("value", F.lit(0)).alias("cut"), F.col("item").alias("last_item")
-    )
+    cut = F.greatest(F.min("value").over(Window.partitionBy("list_id")), F.lit(0))
+    heads = materialize(heads.withColumn("cut", cut))
+    cuts = heads.where(F.col("rank") == depth).select("list_id", "cut", F.col("item").alias("last_item"))
     excess = F.greatest(F.col("value") - F.col("cut"), F.lit(0))
-    return cuts, pack(heads.join(cuts, "list_id").withColumn("excess", excess), "list_id", "item", values="excess")
+    return cuts, pack(heads.withColumn("excess", excess), "list_id", "item", values="excess")
 
 
 def _sums_and_bounds(
     estimates: DataFrame, cut_weights: DataFrame, long_entries: DataFrame, n_contenders: int
 ) -> DataFrame:
     """Exact sums for each owner's contenders, and two rows marked ``is_bound`` that cap all other items."""
-    last_item = F.when(F.col("weight") >= _MIN_TELLING_WEIGHT, F.col("last_item")).otherwise("")
-    unread = cut_weights.groupBy("owner").agg(
-        F.min(last_item).alias("item"), F.sum(F.col("weight") * F.col("cut")).alias("total")
-    )
+    last_item = F.when(F.min("weight") >= _MIN_TELLING_WEIGHT, F.min("last_item"))
+    slack = F.sum(F.col("weight") * F.col("cut"))
+    unread = cut_weights.groupBy("owner").agg(last_item.alias("item"), slack.alias("total"))
     seen = _entries(estimates.join(unread, "owner", "left_semi"))
     runner_up = (
         seen.where(F.col("rank") > n_contenders)

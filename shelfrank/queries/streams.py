@@ -26,7 +26,7 @@ def stream_site_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     target = Warehouse.trial_copy(site, *tables.SITE_TABLES)
     wait_for(*tables.follow_site(replay_feed(site, "reader_actions"), site["books"], Runner(target)))
-    written = [target.table(name).read().withColumn("table_name", F.lit(name)) for name in tables.SITE_TABLES]
+    written = [target.read(name).withColumn("table_name", F.lit(name)) for name in tables.SITE_TABLES]
     return stack(*written).select("table_name", "user_id", "book_id", "rating", "score", "location", "age")
 
 
@@ -45,7 +45,7 @@ def stream_view_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     target = Warehouse.trial_copy(site, "stored_recs")
     actions = replay_feed(site, "reader_actions")
     wait_for(tables.follow_views(actions, site["books"], Runner(target), whole_points=False))
-    return target.table("stored_recs").read()
+    return target.read("stored_recs")
 
 
 STREAM_VIEW_SCORES_SQL = APPLY_VIEWS_HALF_POINT_SQL
@@ -56,7 +56,7 @@ def stream_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     target = Warehouse.trial_copy(site, "readers")
     wait_for(tables.follow_accounts(replay_feed(site, "reader_actions"), Runner(target)))
-    return target.table("readers").read()
+    return target.read("readers")
 
 
 STREAM_ACCOUNTS_SQL = REPLAY_ACCOUNT_ACTIONS_SQL
@@ -67,7 +67,7 @@ def stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     target = Warehouse.trial_copy(site, "books")
     wait_for(tables.follow_catalog(replay_feed(site, "catalog_changes"), Runner(target)))
-    return target.table("books").read()
+    return target.read("books")
 
 
 STREAM_CATALOG_SQL = REPLAY_CATALOG_CHANGES_SQL
@@ -122,6 +122,6 @@ def stream_als_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     site, target = Site(spark, data_dir), Warehouse.in_scratch(spark)
     wait_for(recommendations.follow_model(replay_feed(site, "rating_posts"), site["ratings"], Runner(target)))
     model = saved_model(target)
-    best = best_books(model, site["books"], users=target.table("posters").read().distinct())
+    best = best_books(model, site["books"], users=target.read("posters").distinct())
     user_rows = model.users.select("user_id", F.col("n_ratings").alias("user_rows"))
     return best.join(user_rows, "user_id").select("user_id", "rank", "user_rows", "book_id", "prediction")

@@ -125,6 +125,10 @@ class Warehouse:
         schema, keys = schema or SOURCE_TABLES.get(name), keys or TABLE_KEYS.get(name, ())
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
+    def read(self, name: str) -> DataFrame:
+        """The present content of a table."""
+        return self.table(name).read()
+
     def quarantine(self, name: str) -> StoredTable:
         """Where a job sets aside the input that it cannot use."""
         return StoredTable(self.spark, f"{self.folder}/quarantine/{name}")
