@@ -59,9 +59,12 @@ def query(spark: SparkSession, name: str, data: str, output: str = "") -> None:
 
 
 @command
-def init(target: Warehouse, data: str) -> None:
-    """Start a warehouse with a copy of the five changing tables from a folder of source tables."""
-    target.start_from(Site(target.spark, data), *TABLE_KEYS)
+def init(target: Warehouse, data: str = "") -> None:
+    """Start a warehouse with five empty tables, or with copies from a folder of source tables."""
+    if data:
+        target.start_from(Site(target.spark, data), *TABLE_KEYS)
+    else:
+        loading.create_tables(target)
 
 
 @command

@@ -5,10 +5,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.ranking import number_rows
 from shelfrank.operators.ratings import complete_ratings, rating_counts
 from shelfrank.operators.skew import spread_join
 from shelfrank.schemas import PAIR
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, self_cleaning
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
@@ -27,10 +28,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
         links = materialize(edges.where(F.col("a") != F.col("b")).select(F.inline(ends)).distinct())
         if links.isEmpty():
             break
-        appeal = F.struct(F.count("*"), F.xxhash64("b", F.lit(step)), "b").alias("appeal")
-        nodes = links.groupBy("b").agg(appeal)
-        around = spread_join(links, nodes, "b").select("a", "appeal").union(nodes)
-        renaming = materialize(around.groupBy(F.col("a").alias("node")).agg(F.max("appeal")["b"].alias("label")))
+        appeal = F.count("*") + F.hash("b", F.lit(step)) / 2**33
+        nodes = links.groupBy("b").agg(appeal.alias("appeal"))
+        around = spread_join(links, nodes, "b").unionByName(nodes.withColumn("a", F.col("b")))
+        renaming = materialize(around.groupBy("a").agg(F.max_by("b", "appeal")).toDF("node", "label"))
         renamings.append(renaming)
         edges = _rename(_rename(links, "a", renaming), "b", renaming, skew_of=links)
 
@@ -46,20 +47,21 @@ def _rename(rows: DataFrame, column: str, labels: DataFrame, skew_of: DataFrame
     return looked_up.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
+@self_cleaning
 def co_reading_groups(ratings: DataFrame) -> DataFrame:
     """Each rater's group, named after its smallest id, with the group's numbers of raters and books.
 
     A rater ties all their books to the most-rated one, their hub. That connects the same books as
     linking every two raters of a book would, with at most one edge per rating and books alone as nodes.
     """
-    rated = complete_ratings(ratings).select(PAIR)
-    books = materialize(rating_counts(ratings, "book_id"))
-    most_rated = F.max(F.struct("n_ratings", "book_id"))["book_id"]
-    hubs = materialize(spread_join(rated, books, "book_id").groupBy("user_id").agg(most_rated.alias("hub")))
-    labels = component_labels(spread_join(rated, hubs, "user_id").select("hub", "book_id").toDF("a", "b"))
+    books = number_rows(rating_counts(ratings, "book_id"), ["n_ratings", "book_id"], "number")
+    rated = spread_join(complete_ratings(ratings).select(PAIR), books.select("book_id", "number"), "book_id")
+    rated = materialize(rated.select("user_id", "number"))
+    hubs = materialize(rated.groupBy("user_id").agg(F.max("number").alias("hub")))
+    labels = component_labels(spread_join(rated, hubs, "user_id").select("hub", "number").toDF("a", "b"))
 
     members = materialize(_rename(hubs, "hub", labels))
     raters = members.groupBy("hub").agg(F.min("user_id").alias("group_id"), F.count("*").alias("n_raters"))
-    shelves = _rename(books.select(F.col("book_id").alias("hub")), "hub", labels)
+    shelves = _rename(books.select(F.col("number").alias("hub")), "hub", labels)
     groups = raters.join(shelves.groupBy("hub").agg(F.count("*").alias("n_books")), "hub")
     return spread_join(members, groups, "hub").select("user_id", "group_id", "n_raters", "n_books")

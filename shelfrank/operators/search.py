@@ -61,17 +61,17 @@ def answer_searches(requests: DataFrame, books: DataFrame, limit: int = PAGE_SIZ
     return spread_join(asked, answers, "keyword").select("request_id", "position", *books.columns)
 
 
-def _substrings(text: Column, width: Column | int) -> Column:
-    starts = F.sequence(F.lit(1), F.length(text) - width + 1)
-    pieces = F.transform(starts, lambda start: F.substring(text, start, width))
-    return F.when(F.length(text) >= width, F.array_distinct(pieces)).otherwise(F.array())
+def _with_substrings(rows: DataFrame, text: str) -> DataFrame:
+    """One row for each ``anchor`` of ``width`` characters in a text, with its ``start``."""
+    n_starts = F.length(text) - F.col("width") + 1
+    starts = rows.withColumn("start", F.explode(F.when(n_starts > 0, F.sequence(F.lit(1), n_starts))))
+    return starts.withColumn("anchor", F.substring(text, F.col("start"), F.col("width")))
 
 
 def _anchored_matches(keywords: DataFrame, titled: DataFrame, widths: Sequence[int]) -> DataFrame:
-    runs = patterns.literal_runs(F.col("keyword"))
-    pieces = F.flatten(F.transform(runs, lambda run: _substrings(run, F.col("width"))))
-    options = materialize(keywords.select("keyword", F.explode(F.array_distinct(pieces)).alias("anchor")))
-    held = titled.withColumn("anchor", F.explode(F.concat(*(_substrings(F.col("text"), n) for n in widths))))
+    runs = keywords.withColumn("run", F.explode(patterns.literal_runs(F.col("keyword"))))
+    options = materialize(_with_substrings(runs, "run").select("keyword", "anchor"))
+    held = _with_substrings(titled.withColumn("width", F.explode(F.lit(list(widths)))), "text")
 
     asked_for = spread_join(held.select("anchor"), options.select("anchor").distinct(), "anchor", "left_semi")
     counted = spread_join(options, asked_for.groupBy("anchor").count(), "anchor", "left")
@@ -80,15 +80,18 @@ def _anchored_matches(keywords: DataFrame, titled: DataFrame, widths: Sequence[i
     anchors = materialize(chosen.withColumn("regex", patterns.wildcard_regex(F.col("keyword"))))
 
     candidates = spread_join(held, anchors, "anchor", right_repeats=True)
-    found = candidates.where(patterns.holds_keyword(F.col("text"), F.col("keyword"), F.col("regex")))
-    return found.select("keyword", *titled.columns)
+    # A title that holds its anchor twice must still be found only once.
+    is_first = F.position("anchor", "text") == F.col("start")
+    found = F.when(patterns.holds_keyword(F.col("text"), F.col("keyword"), F.col("regex")), is_first)
+    return candidates.where(found).select("keyword", *titled.columns)
 
 
 def _length_matches(keywords: DataFrame, titled: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     """Enough matches for keywords made of wildcards alone, which only ask for a long enough title."""
-    per_length = top_k_per_key(titled.withColumn("length", F.length("text")), ["length"], order, limit)
-    long_enough = per_length.drop("rank").withColumn("length", F.explode(F.sequence(F.lit(0), "length")))
     needs = keywords.select("keyword", patterns.fixed_length(F.col("keyword")).alias("length"))
-    needed = long_enough.join(needs.select("length").distinct(), "length", "left_semi")
-    firsts = top_k_per_key(needed, ["length"], order, limit)
+    lengths = needs.agg(F.collect_set("length")).scalar()
+    reached = F.filter("lengths", lambda length: length <= F.length("text"))
+    per_length = top_k_per_key(titled.withColumn("length", F.length("text")), ["length"], order, limit)
+    long_enough = per_length.withColumn("lengths", lengths).select(*titled.columns, F.explode(reached).alias("length"))
+    firsts = top_k_per_key(long_enough, ["length"], order, limit)
     return spread_join(needs, firsts, "length").select("keyword", *titled.columns)

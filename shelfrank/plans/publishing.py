@@ -35,7 +35,7 @@ def rebuild_recs(ratings: DataFrame, target: Warehouse) -> DataFrame:
     # Summation noise must not decide on which side of a half a score falls when it is rounded.
     steady = ranking_value(F.col("score")) / RANKING_SCALE
     with scratch_scope(target.spark):
-        table.replace(stored.rescale(materialize(user_cf.recommend(ratings).select(*PAIR, steady.alias("score")))))
+        table.replace(stored.rescale(user_cf.recommend(ratings).select(*PAIR, steady.alias("score"))))
     return table.read()
 
 
@@ -43,7 +43,7 @@ def merge_recs(ratings: DataFrame, target: Warehouse) -> DataFrame:
     """Publish fresh recommendations but keep the browsing history. Returns the rows with their ``status``."""
     table = target.table("stored_recs")
     with scratch_scope(target.spark):
-        table.replace(stored.merge_fresh(table.read(), materialize(user_cf.recommend(ratings))))
+        table.replace(stored.merge_fresh(table.read(), user_cf.recommend(ratings)))
     return target.spark.read.parquet(table.latest())
 
 

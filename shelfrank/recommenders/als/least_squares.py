@@ -44,7 +44,8 @@ def fold_in(model: TasteModel, trained_on: DataFrame, new_ratings: DataFrame) ->
     """
     columns = [*PAIR, (F.col("rating") - model.offset).alias("rating")]
     fresh = materialize(matching_rows(new_ratings.select(columns), model.books, ["book_id"]))
-    earlier = matching_rows(complete_ratings(trained_on).select(columns), fresh.select("user_id").distinct(), ["user_id"])
+    posters = fresh.select("user_id").distinct()
+    earlier = matching_rows(complete_ratings(trained_on).select(columns), posters, ["user_id"])
     refitted = materialize(fit_side(materialize(earlier.union(fresh)), "user_id", model.books, model.settings))
     users = model.users.join(refitted, "user_id", "left_anti").unionByName(refitted)
     return replace(model, users=users), refitted

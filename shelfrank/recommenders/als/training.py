@@ -10,9 +10,9 @@ from shelfrank.operators.merge import matching_rows, update_rows
 from shelfrank.operators.ratings import complete_ratings, id_dictionary, rating_counts, sole_rater
 from shelfrank.operators.skew import spread_join
 from shelfrank.recommenders.als.least_squares import fit_side
-from shelfrank.recommenders.als.model import Settings, TasteModel
+from shelfrank.recommenders.als.model import BOOK_VECTORS, USER_VECTORS, Settings, TasteModel
 from shelfrank.schemas import PAIR
-from shelfrank.session import concurrently
+from shelfrank.session import concurrently, local_rows
 from shelfrank.sources.scratch import materialize
 
 # Spark ML holds all rows of an id in one task. A larger id is trained as several stand-ins.
@@ -48,13 +48,13 @@ class TrainingSet:
 
     def fit(self, settings: Settings = Settings()) -> TasteModel:
         """Train a model. Its user vectors are the exact optimum given its book vectors."""
+        spark = self.numbered.sparkSession
         if not self.n_rows:
-            nothing = self.numbered.select(F.col("user").alias("id"), F.array().cast("array<float>").alias("features"))
-            return TasteModel(_named(self.users, nothing), _named(self.books, nothing), settings)
+            return TasteModel(local_rows(spark, [], USER_VECTORS), local_rows(spark, [], BOOK_VECTORS), settings)
 
         offset = self.mean if settings.centered else 0.0
         shifted = F.col("rating") - offset
-        n_cores = self.numbered.sparkSession.sparkContext.defaultParallelism
+        n_cores = spark.sparkContext.defaultParallelism
         n_blocks = max(min(n_cores, self.n_rows // MIN_ROWS_PER_BLOCK), self.n_rows // MAX_ROWS_PER_BLOCK + 1)
         fitted = ALS(
             rank=settings.rank,

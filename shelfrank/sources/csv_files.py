@@ -20,7 +20,7 @@ _DIALECT = {
 
 # A null is written as nothing and empty text as "". Spark's reader takes both for null unless it is given
 # some other null marker, so it gets one made of noncharacters, which no text holds.
-_UNUSED_NULL_MARKER = "￿﷐￿"
+_UNUSED_NULL_MARKER = "\uffff\ufdd0\uffff"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

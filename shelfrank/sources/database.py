@@ -16,6 +16,13 @@ N_SLICES = 1024
 # The session settings that name a database. Any JDBC option can follow the prefix.
 SETTINGS_PREFIX = "spark.shelfrank.jdbc."
 
+_DERBY_PROPERTIES = {
+    # Otherwise Derby leaves a log file in the working directory.
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    # Bulk writers take turns on a table. A lock per row would cost more than the inserts.
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+}
 _DERBY_DROPPED = "08006"
 
 
@@ -36,8 +43,8 @@ class Database:
         """
         row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
         sliced = rows.withColumn(SLICE_COLUMN, F.pmod(row_hash, F.lit(N_SLICES)).cast("int"))
-        writer = sliced.write.options(numPartitions=self.connections, batchsize=self.batch_size, truncate=keep_definition)
-        writer.jdbc(self.url, name, "overwrite", dict(self.options))
+        writer = sliced.write.options(numPartitions=self.connections, batchsize=self.batch_size)
+        writer.option("truncate", keep_definition).jdbc(self.url, name, "overwrite", dict(self.options))
 
     def read_table(self, name: str) -> DataFrame:
         """A whole table, over several connections if :meth:`write_table` made it."""
@@ -71,8 +78,8 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
         raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
 
     java = spark._jvm.java
-    # Without this, Derby leaves a log file in the working directory.
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    for name, value in _DERBY_PROPERTIES.items():
+        java.lang.System.setProperty(name, value)
     url = f"jdbc:derby:memory:shelfrank_{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:

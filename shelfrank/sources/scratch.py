@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import Concatenate, ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.files import locate
 
+P = ParamSpec("P")
+Job = Callable[Concatenate[DataFrame, P], DataFrame]
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -41,7 +46,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     optimiser the true size of the rows, on which every broadcast decision here depends.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark)
+    return _written(rows, spark, scratch_folder(spark))
+
+
+def _written(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -61,3 +69,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for folder in made:
             file_system, location = locate(spark, folder)
             file_system.delete(location, True)
+
+
+def self_cleaning(job: Job[P]) -> Job[P]:
+    """Decorate a job with large intermediates: its result is materialised and the rest is removed at once."""
+
+    @wraps(job)
+    def run(first: DataFrame, /, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark = first.sparkSession
+        folder = scratch_folder(spark)
+        with scratch_scope(spark):
+            return _written(job(first, *args, **kwargs), spark, folder)
+
+    return run

@@ -47,7 +47,8 @@ class StoredTable(VersionedFolder):
             self.replace(rows, label)
             return
         marks = touched.select(*self.keys, F.lit(True).alias("_touched"))
-        self._write(rows.unionByName(marks, allowMissingColumns=True), PATCH, label)
+        # Every later read opens these files, so they should be few.
+        self._write(rows.unionByName(marks, allowMissingColumns=True).hint("rebalance"), PATCH, label)
         if sum(version.kind == PATCH for version in self.live_versions()) >= MAX_PATCHES:
             self.replace(self.read())
 

@@ -56,7 +56,9 @@ def follow_book_stats(posts: DataFrame, ratings: DataFrame, runner: Runner) -> S
     return runner.start("book_stats", runner.each_once(posts, "post_id"), add)
 
 
-def follow_popular_books(actions: DataFrame, ratings: DataFrame, runner: Runner, k: int = popular.N_BOOKS) -> StreamingQuery:
+def follow_popular_books(
+    actions: DataFrame, ratings: DataFrame, runner: Runner, k: int = popular.N_BOOKS
+) -> StreamingQuery:
     """Keep the top ``k`` books while star ratings overwrite those in ``ratings``.
 
     A total can fall, so all totals are kept. A batch moves them by the difference between the new and the
@@ -111,7 +113,7 @@ def answer_also_read(
     lists, answers = runner.target.table("also_read_lists"), also_read_answers(runner.target)
     if not answers.exists():
         with scratch_scope(lists.spark):
-            lists.replace(listed_only(materialize(also_read.recommend(history, ratings)), books))
+            lists.replace(listed_only(also_read.recommend(history, ratings), books))
         answers.replace(local_rows(answers.spark, [], ANSWERS))
 
     def answer(batch: DataFrame, label: str) -> None:

@@ -47,7 +47,8 @@ def follow_ratings(actions: DataFrame, runner: Runner) -> StreamingQuery:
 
 def follow_carts(actions: DataFrame, runner: Runner) -> StreamingQuery:
     """Apply cart changes. The state holds each pair's last addition and last removal."""
-    return runner.start("carts", carts.cart_outcomes(actions), _patching(runner.target.table("carts"), carts.apply_outcomes))
+    merge = _patching(runner.target.table("carts"), carts.apply_outcomes)
+    return runner.start("carts", carts.cart_outcomes(actions), merge)
 
 
 def follow_views(actions: DataFrame, books: DataFrame, runner: Runner, *, whole_points: bool = True) -> StreamingQuery:

@@ -11,6 +11,7 @@ from shelfrank.plans import modelling
 from shelfrank.queries import learned, loading, streams
 from shelfrank.recommenders import als
 from shelfrank.recommenders.als import serving, tuning
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.site import Site
 from shelfrank.sources.warehouse import Warehouse
 from tests import brute_force
@@ -179,7 +180,8 @@ def test_requested_pairs_are_predicted_once_per_listing(run, site, rated, listed
 def test_a_reloaded_model_scores_the_carts_alike(run, site, rated):
     scored, model = run(learned.als_saved_model_scoring, rated)
     known = {(user, book) for user, book in tuples(site["carts"]) if user in model.users and book in model.books}
-    assert_same_rows(scored, [(*pair, model.counts[pair[1]], model.predict(*pair), model.predict(*pair)) for pair in known])
+    expected = [(user, book, model.counts[book], *[model.predict(user, book)] * 2) for user, book in known]
+    assert_same_rows(scored, expected)
 
 
 def test_posted_ratings_are_counted_and_learned(run, rated, posted):
@@ -193,7 +195,8 @@ def test_the_streamed_model_has_seen_every_post_once(run, rated, posted, listed)
     best, model = run(streams.stream_als_refresh, rated + posted)
     model.assert_users_are_optimal()
     posters, n_rows = {user for user, _, _ in posted}, Counter(user for user, _, _ in model.rows)
-    assert_same_rows(best, [(user, rank, n_rows[user], *rest) for user, rank, *rest in model.best(listed, 5) if user in posters])
+    expected = [(user, rank, n_rows[user], *rest) for user, rank, *rest in model.best(listed, 5) if user in posters]
+    assert_same_rows(best, expected)
 
 
 def test_folded_in_posters_are_optimal_for_the_standing_books(run, rated, posted):
@@ -234,6 +237,6 @@ def test_the_objective_never_rises(spark, data_dir, rated):
 
 
 def test_no_ratings_give_an_empty_model(table, target):
-    nothing = table("ratings", [(1, "1", None, 5)])
+    nothing = materialize(table("ratings", [(1, "1", None, 5)]))
     assert serving.best_books(modelling.train_model(nothing, target), table("books", ["A"])).count() == 0
     assert tuples(tuning.holdout_error(nothing)) == [(0, 0, 0, None, None, None)]

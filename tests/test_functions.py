@@ -27,7 +27,7 @@ CASES = [
         "string",
         {" 4.2e-05 ": 4.2e-05, ".5": 0.5, "1e999": None, "Infinity": None, "1d": None, "high": None},
     ),
-    (patterns.trim_unicode, "string", {"　 a b\t\n\xa0": "a b", "​a": "​a"}),
+    (patterns.trim_unicode, "string", {"\u3000 a b\t\n\xa0": "a b", "\u200ba": "\u200ba"}),
     (patterns.fixed_length, "string", {"%": 0, "_%📚": 2}),
     (parsing.unquote, "string", {"a\\b": "a\\b", '""': "", r'"a \"b\" \\"': 'a "b" \\', '"📚"': "📚"}),
 ]
@@ -50,7 +50,8 @@ def test_means_are_rounded_like_exact_decimals(spark):
 
 
 def test_scaling_is_rounded_like_exact_decimals(spark):
-    cases = frame(spark, "score double, best double", [(n / 100, best) for n in range(800) for best in (8.0, 9.28, 32.0)])
+    pairs = [(n / 100, best) for n in range(800) for best in (8.0, 9.28, 32.0)]
+    cases = frame(spark, "score double, best double", pairs)
     for score, best, scaled in cases.select("*", scores.on_ten_point_scale(F.col("score"), F.col("best"))).collect():
         assert scaled == half_even(10 * Decimal(str(score)) / Decimal(str(best)), "0.001")
 

@@ -25,7 +25,8 @@ READING = pa.schema(
 )
 
 entries = st.dictionaries(st.sampled_from(["", "a", "B", "é", "～", "📚", *"123"]), st.integers(-2, 3), min_size=1)
-readings = st.lists(st.tuples(st.sampled_from("pqr"), st.integers(1, 3), st.sampled_from([False] * 4 + [True]), entries))
+vetoes = st.sampled_from([False] * 4 + [True])
+readings = st.lists(st.tuples(st.sampled_from("pqr"), st.integers(1, 3), vetoes, entries))
 
 
 def as_batches(rows, batch_size):
@@ -50,7 +51,8 @@ def test_weighted_sums_ignore_batch_and_block_boundaries(rows, batch_size, k, bl
                 assert row["size"] == len(row["items"]) <= 4
                 found[row["owner"]] += zip(row["items"], row["values"])
     if k is None:
-        assert {owner: sorted(items) for owner, items in found.items()} == {o: sorted(t.items()) for o, t in totals.items()}
+        in_order = {owner: sorted(items.items()) for owner, items in totals.items()}
+        assert {owner: sorted(items) for owner, items in found.items()} == in_order
     else:
         assert found == {owner: [entry[1:] for entry in ranked(items, k)] for owner, items in totals.items()}
 
@@ -76,7 +78,8 @@ def test_best_books_equal_a_full_sort(seed, n_books, with_ties):
     expected = []
     for n, scores in enumerate(users.astype(float) @ books.T):
         allowed = sorted((-score, book) for score, book in zip(scores, ids) if book not in (barred[n] or []))
-        expected += [(str(n), rank, book, pytest.approx(-loss)) for rank, (loss, book) in enumerate(allowed[: wanted[n]], 1)]
+        best = enumerate(allowed[: wanted[n]], 1)
+        expected += [(str(n), rank, book, pytest.approx(-loss)) for rank, (loss, book) in best]
 
     seekers = {"user_id": list(map(str, range(len(users)))), "factors": list(users), "wanted": wanted}
     batch = pa.record_batch(seekers | {"barred": pa.array(barred, pa.list_(pa.string()))})

@@ -7,7 +7,16 @@ import pytest
 from shelfrank.operators import accounts, browsing, carts, catalog, posts, ratings
 from shelfrank.recommenders import popular, stored
 from tests import brute_force
-from tests.support import EXAMPLE_BOOKS, EXAMPLE_RATINGS, EXAMPLE_RECS, assert_same_rows, at, bag, random_actions, tuples
+from tests.support import (
+    EXAMPLE_BOOKS,
+    EXAMPLE_RATINGS,
+    EXAMPLE_RECS,
+    assert_same_rows,
+    at,
+    bag,
+    random_actions,
+    tuples,
+)
 
 READERS = [("1", "Rome", 40), ("1", None, 9), ("1", "Rome", None), ("2", "Bern", None), (None, "Nowhere", 1)]
 CARTS = [("1", "A"), ("1", "A"), ("1", "C"), ("1", "X"), ("1", "Z"), ("2", None), (None, "A")]
@@ -81,7 +90,8 @@ class TestBatchEqualsOneByOne:
         assert_same_rows(recorded, brute_force.scores_after(RECS, self.ACTIONS, set("ABCDENX"), step))
 
     def test_carts(self, table, feed):
-        assert bag(carts.replay_actions(table("carts", CARTS), feed)) == bag(brute_force.carts_after(CARTS, self.ACTIONS))
+        replayed = carts.replay_actions(table("carts", CARTS), feed)
+        assert bag(replayed) == bag(brute_force.carts_after(CARTS, self.ACTIONS))
 
     def test_accounts(self, table, feed):
         replayed = accounts.replay_account_actions(table("readers", READERS), feed)

@@ -1,5 +1,7 @@
 """Jobs that write: what they leave after a stop, and after a rerun."""
 
+from pathlib import Path
+
 import pytest
 
 from shelfrank.cli import main
@@ -49,6 +51,13 @@ def test_a_load_replaces_other_content_only_when_told_to(dump, table, target):
     assert bag(loading.load_database(dump, target, replace=True)) == bag(REPORT)
 
 
+def test_a_changed_dump_is_not_mistaken_for_a_finished_load(dump, target):
+    loading.load_database(dump, target)
+    Path(dump, "readers", "more.csv").write_text(DUMP["readers"])
+    with pytest.raises(FileExistsError):
+        loading.load_database(dump, target)
+
+
 def test_a_refresh_keeps_no_old_row_and_quarantines_blank_keys(dump, table, target):
     target.table("stored_recs").replace(table("stored_recs", EXAMPLE_RECS))
     assert tuples(loading.refresh_recs(dump, target)) == [("1", "0X", 2.004)]
@@ -65,7 +74,7 @@ def test_a_named_batch_is_applied_once(table, target):
 def test_invalid_ratings_are_quarantined(table, target):
     target.table("ratings").replace(table("ratings", []))
     rated = [("1", "A", 3), ("1", "A", 7), ("1", "A", None), (None, "A", 3), ("1", None, 3)]
-    actions = table("reader_actions", [(n, at(n), user, book, "rate", stars) for n, (user, book, stars) in enumerate(rated)])
+    actions = table("reader_actions", [(n, at(n), *pair, "rate", stars) for n, (*pair, stars) in enumerate(rated)])
     assert tuples(changing.upsert_ratings(actions, target)) == [(None, "1", "A", 6)]
     assert sorted(row.event_id for row in target.quarantine("reader_actions").read().collect()) == [1, 2, 3, 4]
 
@@ -103,7 +112,8 @@ def test_the_command_line_loads_changes_trains_and_scores(spark, table, dump, ta
     feed, scores = str(tmp_path / "feed"), str(tmp_path / "scores")
     table("reader_actions", [(1, at(0), "1", " 1 ", "cart_add"), (2, at(0), "9", None, "register")]).write.parquet(feed)
     for command in (
-        ["load", "--dump", dump],
+        ["init"],
+        ["load", "--dump", dump, "--replace"],
         ["change", "--name", "add-to-cart", "--feed", feed],
         ["stream", "--name", "accounts", "--feed", feed],
         ["train", "--rank", "2", "--iterations", "2"],

@@ -32,7 +32,12 @@ def test_pages_need_no_window(plan):
 
 @pytest.mark.parametrize(
     "query",
-    [pages.search_books, pages.recs_with_popular_fallback, statistics.candidate_counts, statistics.rescale_stored_scores],
+    [
+        pages.search_books,
+        pages.recs_with_popular_fallback,
+        statistics.candidate_counts,
+        statistics.rescale_stored_scores,
+    ],
 )
 def test_nothing_is_crossed(plan, query):
     text = plan(query)

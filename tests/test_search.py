@@ -8,7 +8,7 @@ from tests.support import EXAMPLE_BOOKS, at, bag
 TITLES = ["", " ", None, "Line\nbreak", "back\\slash", "ÉTÉ", "ete", "a.b (c)+[d]", "📚 灯河", "under_score", "a" * 900]
 KEYWORDS = [
     *(None, "", " ", "%", "%%", "_", "___%__", "_" * 30),
-    *("red", " RED ", "　red\n", "r_d", "100%", "red%door", "door%red", "the red door", "ne_br", "line%k"),
+    *("red", " RED ", "\u3000red\n", "r_d", "100%", "red%door", "door%red", "the red door", "ne_br", "line%k"),
     *("\\", "k\\s", "\\%", "été", "ete", "a.b", "a.%(", ")+[_]", "[%", "$%", "_ 灯", "河", "%a" * 25 + "%b", "a" * 12),
 ]
 
@@ -25,7 +25,8 @@ def matches(keyword, title):
 
 
 def answers(keywords, books, limit):
-    in_order = sorted((book for book in books if book[1] is not None), key=lambda book: (book[0] is None, book[0] or "", book[1]))
+    titled = [book for book in books if book[1] is not None]
+    in_order = sorted(titled, key=lambda book: (book[0] is None, book[0] or "", book[1]))
     return [
         (request_id, position, *book)
         for request_id, keyword in enumerate(keywords)

@@ -21,7 +21,8 @@ def lopsided(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("right_repeats", [False, True])
 def test_salted_join_equals_plain_join(spark, tight_limits, lopsided, how, right_repeats):
-    rows = [("hot", n) for n in range(30)] + [("3", 0)] * 40 + [(None, 0)] * 30 + [(str(n), None) for n in range(0, 99, 2)]
+    crowded = [("hot", n) for n in range(30)] + [("3", 0)] * 40 + [(None, 0)] * 30
+    rows = crowded + [(str(n), None) for n in range(0, 99, 2)]
     right = frame(spark, "key string, detail int", rows)
     salted = skew.spread_join(lopsided, right, "key", how, right_repeats=right_repeats)
     plain = lopsided.join(right, "key", how)

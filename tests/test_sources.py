@@ -11,8 +11,11 @@ from shelfrank.sources.database import configured_database
 from tests.support import bag, frame, settings, tuples
 
 # Made-up values that trip up writers and readers of text.
-AWKWARD_TEXT = [None, "", " ", " a ", "007", 'say "hi"', '"', "a,b", "\\", '\\"', "x\ny", "x\r\ny", "x\ry", "\n", "#1", "NULL"]
-AWKWARD_READERS = [(text, text, n) for n, text in enumerate([*AWKWARD_TEXT, "书📚", "é" * 40_000])] + [(None, None, None)] * 2
+AWKWARD_TEXT = [
+    *(None, "", " ", " a ", "007", "#1", "NULL", "书📚", "é" * 40_000),
+    *('say "hi"', '"', "a,b", "\\", '\\"', "x\ny", "x\r\ny", "x\ry", "\n"),
+]
+AWKWARD_READERS = [(text, text, n) for n, text in enumerate(AWKWARD_TEXT)] + [(None, None, None)] * 2
 
 # A made-up dump file with deliberately broken lines.
 HEADER = '"UserID";"Location";"Age"'
@@ -125,7 +128,8 @@ class TestStoredTable:
         readers.patch(frame(spark, "user_id string", ["a", "b"]), table("readers", [("a", "patched")]))
         readers.append(table("readers", [("a", "appended"), ("c", "appended")]))
         readers.patch(frame(spark, "user_id string", ["c"]), table("readers", [("c", "patched")]))
-        assert bag(readers.read().drop("age")) == bag([("a", "patched"), ("a", "appended"), ("c", "patched"), (None, "old")])
+        expected = [("a", "patched"), ("a", "appended"), ("c", "patched"), (None, "old")]
+        assert bag(readers.read().drop("age")) == bag(expected)
         assert tuples(readers.read(frame(spark, "user_id string", ["b", "c"]))) == [("c", "patched", None)]
         assert len(readers.live_versions()) == (1 if max_patches == 2 else 4)
 

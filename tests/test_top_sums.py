@@ -20,10 +20,13 @@ def best_sums(weights, entries, k, vetoed=()):
 def run(spark, weights, entries, k, vetoed=()):
     lists = pack(frame(spark, "id string, item string, value long", entries), "id", "item", values="value")
     vetoes = pack(frame(spark, "owner string, item string", vetoed), "owner", "item") if vetoed else None
-    return top_sums.top_weighted_sums(frame(spark, "owner string, list_id string, weight long", weights), lists, k, vetoes)
+    readings = frame(spark, "owner string, list_id string, weight long", weights)
+    return top_sums.top_weighted_sums(readings, lists, k, vetoes)
 
 
-@pytest.mark.parametrize("values", [[1, 1, 1, 2], [-3, -1, -1, 0, 2], [1, 2, 3, 10, 50, 400]], ids=["ties", "signs", "steep"])
+@pytest.mark.parametrize(
+    "values", [[1, 1, 1, 2], [-3, -1, -1, 0, 2], [1, 2, 3, 10, 50, 400]], ids=["ties", "signs", "steep"]
+)
 def test_cutting_lists_never_changes_the_result(spark, tight_limits, values):
     rng = random.Random(len(values))
     lengths = {f"list {n}": length for n, length in enumerate([1, 2, 3, 5, 8, 15, 17, 30, 50])}
