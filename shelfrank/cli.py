@@ -30,7 +30,7 @@ COMMANDS: dict[str, Callable[..., None]] = {}
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
-    """Register a subcommand. Its first parameter is the session, or the warehouse named by ``--target``."""
+    """Register a subcommand. Its first parameter, if any, is the session or the warehouse named by ``--target``."""
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -52,6 +52,13 @@ def _deliver(rows: DataFrame, output: str) -> None:
         rows.show(truncate=40)
 
 
+@command
+def list_queries() -> None:
+    """Print the name and purpose of every ready-made query."""
+    for name, function in all_queries().items():
+        print(f"{name:<28}{function.__doc__}")
+
+
 @command
 def query(spark: SparkSession, name: str, data: str, output: str = "") -> None:
     """Run a ready-made query on a folder of source tables. Shows the first rows, or writes all as Parquet."""
@@ -240,6 +247,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand and remove the scratch data that it made."""
     options = vars(_parser().parse_args(arguments))
-    function, spark = COMMANDS[options.pop("command")], build_session()
+    function = COMMANDS[options.pop("command")]
+    if not inspect.signature(function).parameters:
+        function()
+        return
+    spark = build_session()
     with scratch_scope(spark):
         function(Warehouse(spark, options.pop("target")) if "target" in options else spark, **options)

@@ -6,7 +6,7 @@ shuffles one row per owner and item. Here a list moves as a handful of array row
 happen inside the task that holds the owner, which is several times faster.
 
 A packed table has ``list_id``, ``size``, ``items`` and further arrays parallel to ``items``. No row
-holds more than ``MAX_ROW_ENTRIES`` or so, and no task holds more than ``MAX_OWNER_ENTRIES`` of one owner.
+holds more than ``MAX_ROW_ENTRIES``, and no merge takes in much more than ``MAX_OWNER_ENTRIES``.
 """
 
 from collections.abc import Callable, Iterator
@@ -91,49 +91,53 @@ def merge_lists(readings: DataFrame, lists: DataFrame, kernel: Kernel, arrays: s
 
 def _shuffle_to_owners(readings: DataFrame, lists: DataFrame) -> tuple[DataFrame, bool]:
     """The readings with their lists, partitioned by owner and slice, and whether any owner has several slices."""
-    spark = readings.sparkSession
+    total, heavy = _loads(readings, lists)
+    if heavy is None:
+        gathered = _unsliced(spread_join(readings, lists, "list_id"))
+    else:
+        light = spread_join(delete_rows(readings, heavy, ["owner"]), lists, "list_id")
+        gathered = _unsliced(light).unionByName(_slices(spread_join(readings, heavy, "owner"), lists))
+    n_tasks = task_count(readings.sparkSession)
+    n_waves = total // (n_tasks * ENTRIES_PER_TASK) + 1
+    return gathered.repartition(n_tasks * n_waves, "owner", "slice"), heavy is not None
+
+
+def _loads(readings: DataFrame, lists: DataFrame) -> tuple[int, DataFrame | None]:
+    """About how many entries are read in all, and the owners that need ``n_slices``, if there are any."""
     per_owner = readings.groupBy("owner").count().agg(F.max("count"), F.sum("count")).fillna(0)
     per_list = list_lengths(lists).agg(F.max("length"), F.avg("length")).fillna(0)
-    (most_lists, n_readings), (longest, average) = concurrently(spark, per_owner.first, per_list.first)
-    heaviest, total = most_lists * longest, n_readings * average
-    # The true loads take a join, so they are worked out only if the rough bound leaves a doubt.
-    if heaviest > MAX_OWNER_ENTRIES:
-        sized = spread_join(readings, lists.select("list_id", "size"), "list_id")
-        loads = materialize(sized.groupBy("owner").agg(F.sum("size").alias("load")))
-        heaviest, total = loads.agg(F.max("load"), F.sum("load")).fillna(0).first()
-
-    is_sliced = heaviest > MAX_OWNER_ENTRIES
-    if is_sliced:
-        n_slices = F.ceil(F.col("load") / MAX_OWNER_ENTRIES).alias("n_slices")
-        heavy = materialize(loads.select("owner", n_slices).where("n_slices > 1"))
-        sliced = _slice(_gather(spread_join(readings, heavy, "owner"), lists))
-        gathered = _gather(delete_rows(readings, heavy, ["owner"]), lists).unionByName(sliced.drop("n_slices"))
-    else:
-        gathered = _gather(readings, lists)
-    n_waves = int(total) // (task_count(spark) * ENTRIES_PER_TASK) + 1
-    return gathered.repartition(task_count(spark) * n_waves, "owner", "slice"), is_sliced
+    (most_lists, n_readings), (longest, average) = concurrently(lists.sparkSession, per_owner.first, per_list.first)
+    # The true loads take a join, so they are worked out only if this rough bound leaves a doubt.
+    if most_lists * longest <= MAX_OWNER_ENTRIES:
+        return int(n_readings * average), None
+
+    sized = spread_join(readings, lists.select("list_id", "size"), "list_id")
+    loads = materialize(sized.groupBy("owner").agg(F.sum("size").alias("load")))
+    heaviest, total = loads.agg(F.max("load"), F.sum("load")).fillna(0).first()
+    if heaviest <= MAX_OWNER_ENTRIES:
+        return total, None
+    n_slices = F.ceil(F.col("load") / MAX_OWNER_ENTRIES).alias("n_slices")
+    return total, materialize(loads.select("owner", n_slices).where("n_slices > 1"))
 
 
 def _array_names(packed: DataFrame) -> list[str]:
     return [field.name for field in packed.schema if isinstance(field.dataType, ArrayType)]
 
 
-def _gather(readings: DataFrame, lists: DataFrame) -> DataFrame:
-    # A few narrow rows fan out into many wide ones here, so their size must not set the parallelism.
-    dealt = readings.repartition(task_count(readings.sparkSession), "owner", "list_id")
-    return _unsliced(spread_join(dealt, lists, "list_id", skew_of=readings))
-
-
 def _unsliced(gathered: DataFrame) -> DataFrame:
     return gathered.drop("list_id").withColumn("slice", F.lit(0).cast("long"))
 
 
-def _slice(gathered: DataFrame) -> DataFrame:
-    arrays = _array_names(gathered)
-    singles = gathered.withColumn("entry", F.explode(F.arrays_zip(*arrays)))
+def _slices(readings: DataFrame, lists: DataFrame) -> DataFrame:
+    """One row per entry that a heavy owner reads, in the slice that the entry's item falls into."""
+    # A row's first item tells it from the list's other rows, so a long list is joined by many tasks.
+    parts = lists.withColumn("part", F.col("items")[0])
+    wanted = spread_join(readings, parts.select("list_id", "part"), "list_id")
+    arrays = _array_names(lists)
+    singles = spread_join(wanted, parts, ["list_id", "part"]).withColumn("entry", F.explode(F.arrays_zip(*arrays)))
     columns = {name: F.array(F.col("entry")[name]) for name in arrays}
-    slice_number = F.pmod(F.xxhash64("entry.items"), F.col("n_slices"))
-    return singles.withColumns({**columns, "size": F.lit(1), "slice": slice_number}).drop("entry")
+    columns |= {"size": F.lit(1), "slice": F.pmod(F.xxhash64("entry.items"), F.col("n_slices"))}
+    return singles.withColumns(columns).drop("list_id", "part", "entry", "n_slices")
 
 
 def _best_of_slices(merged: DataFrame, k: int) -> DataFrame:
