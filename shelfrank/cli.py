@@ -49,7 +49,7 @@ def _deliver(rows: DataFrame, output: str) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(truncate=40)
+        rows.orderBy(rows.columns[:2]).show(truncate=40)
 
 
 @command
@@ -187,7 +187,8 @@ def add_ratings(target: Warehouse, posts: str, batch_name: str = "") -> None:
 def fold_in(target: Warehouse, posts: str) -> None:
     """Refit the saved vectors of the users in a Parquet batch of rating posts, without retraining."""
     posted = modelling.accept_posts(_read(target.spark, posts, "rating_posts"), target)
-    modelling.fold_in_posts(posted, target.read("ratings"), target)
+    appended = modelling.training_ratings(target)
+    modelling.fold_in_posts(posted, appended.read() if appended.exists() else target.read("ratings"), target)
 
 
 @command
@@ -205,10 +206,16 @@ def score(target: Warehouse, pairs: str, output: str = "") -> None:
 
 @command
 def stream(
-    target: Warehouse, name: str, feed: str, interval: str = "", max_delay: str = "", files_per_batch: int = 0
+    target: Warehouse,
+    name: str,
+    feed: str,
+    interval: str = "",
+    max_delay: str = "",
+    files_per_batch: int = 0,
+    state_partitions: int = 0,
 ) -> None:
     """Follow a folder of feed files: until caught up, or for good with an interval such as "1 minute"."""
-    runner = Runner(target, interval or None, max_delay or None)
+    runner = Runner(target, interval or None, max_delay or None, state_partitions or None)
     events, table = partial(read_feed, target.spark, feed, files_per_batch=files_per_batch), target.read
     starters = {
         "site": lambda: tables.follow_site(events("reader_actions"), table("books"), runner),
@@ -252,5 +259,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         function()
         return
     spark = build_session()
-    with scratch_scope(spark):
-        function(Warehouse(spark, options.pop("target")) if "target" in options else spark, **options)
+    try:
+        with scratch_scope(spark):
+            function(Warehouse(spark, options.pop("target")) if "target" in options else spark, **options)
+    except (FileExistsError, FileNotFoundError) as refusal:
+        raise SystemExit(str(refusal)) from refusal

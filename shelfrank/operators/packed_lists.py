@@ -21,8 +21,8 @@ from shelfrank.functions.scores import RANKING_SCALE, ranking_value
 from shelfrank.kernels.lists import pack_runs, weighted_sums
 from shelfrank.operators.merge import delete_rows
 from shelfrank.operators.ranking import top_k_per_key
-from shelfrank.operators.skew import is_small, spread, spread_join
-from shelfrank.session import concurrently, task_count
+from shelfrank.operators.skew import is_small, spread, spread_join, tasks_for
+from shelfrank.session import concurrently
 from shelfrank.sources.scratch import materialize
 
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -79,7 +79,7 @@ def merge_lists(readings: DataFrame, lists: DataFrame, kernel: Kernel, arrays: s
     """
     if is_small(lists) and (lists.agg(F.sum("size")).first()[0] or 0) <= MAX_OWNER_ENTRIES:
         # So few entries can go to every task, and then no array has to be shuffled.
-        owners = readings.repartition(task_count(readings.sparkSession), "owner")
+        owners = readings.repartition(tasks_for(readings), "owner")
         gathered, is_sliced = _unsliced(owners.join(F.broadcast(lists), "list_id")), False
     else:
         gathered, is_sliced = _shuffle_to_owners(readings, lists)
@@ -97,7 +97,7 @@ def _shuffle_to_owners(readings: DataFrame, lists: DataFrame) -> tuple[DataFrame
     else:
         light = spread_join(delete_rows(readings, heavy, ["owner"]), lists, "list_id")
         gathered = _unsliced(light).unionByName(_slices(spread_join(readings, heavy, "owner"), lists))
-    n_tasks = task_count(readings.sparkSession)
+    n_tasks = tasks_for(readings)
     n_waves = total // (n_tasks * ENTRIES_PER_TASK) + 1
     return gathered.repartition(n_tasks * n_waves, "owner", "slice"), heavy is not None
 

@@ -14,8 +14,7 @@ from shelfrank.functions import patterns
 from shelfrank.functions.ids import is_blank, nulls_last
 from shelfrank.operators.catalog import CARD
 from shelfrank.operators.ranking import PAGE_SIZE, top_k_per_key
-from shelfrank.operators.skew import spread_join
-from shelfrank.session import task_count
+from shelfrank.operators.skew import spread_join, tasks_for
 from shelfrank.sources.scratch import materialize
 
 # A keyword's anchor has the greatest of these lengths that fits between its wildcards.
@@ -39,7 +38,6 @@ def answer_searches(requests: DataFrame, books: DataFrame, limit: int = PAGE_SIZ
 
     Rows are ordered by all columns of ``books``, nulls last, and numbered in ``position``.
     """
-    spark = books.sparkSession
     asked = requests.select("request_id", F.lower("keyword").alias("keyword"))
     longest_run = F.array_max(F.transform(patterns.literal_runs(F.col("keyword")), lambda run: F.length(run)))
     fitting = F.filter(F.lit(list(ANCHOR_LENGTHS)), lambda width: width <= longest_run)
@@ -50,7 +48,7 @@ def answer_searches(requests: DataFrame, books: DataFrame, limit: int = PAGE_SIZ
     titled = books.where(F.col("title").isNotNull()).withColumn("text", F.lower("title"))
     matches = _anchored_matches(
         keywords.where(F.col("width").isNotNull()),
-        titled.repartition(task_count(spark)),
+        titled.repartition(tasks_for(books)),
         sorted(widths - {None}) or ANCHOR_LENGTHS[:1],
     )
     if None in widths:

@@ -28,6 +28,12 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should share costly work on these rows: one per core, or more if the rows are many."""
+    spark = rows.sparkSession
+    return spark.sparkContext.defaultParallelism if is_small(rows) else task_count(spark)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each overloaded key to the number of pieces it needs.
 
@@ -45,12 +51,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 def spread(rows: DataFrame, keys: Sequence[str], *, skew_of: DataFrame | None = None) -> DataFrame:
     """Bring the rows of each key together, except that a hot key is shared among several tasks."""
-    spark = rows.sparkSession
     hot = hot_keys(rows if skew_of is None else skew_of, keys)
     if not hot:
-        return rows.repartition(task_count(spark), *keys)
-    salted = _with_pieces(rows, keys, _piece_table(spark, hot, {})).withColumn("_salt", _salt(rows, "_left"))
-    return salted.repartition(task_count(spark), *keys, "_salt").select(rows.columns)
+        return rows.repartition(*keys)
+    pieces = _piece_table(rows.sparkSession, hot, {})
+    salted = _with_pieces(rows, keys, pieces).withColumn("_salt", _salt(rows, "_left"))
+    return salted.repartition(*keys, "_salt").select(rows.columns)
 
 
 def spread_join(
@@ -87,14 +93,12 @@ def spread_join(
         return plain
 
     pieces = _piece_table(left.sparkSession, hot_left, hot_right)
+    # A left row picks its row of the grid and is copied to every column; a right row does the reverse.
     dealt_left = _with_pieces(left, keys, pieces).withColumn("_row", _salt(left, "_left"))
+    dealt_left = dealt_left.withColumn("_column", _every_piece("_right"))
     dealt_right = _with_pieces(right, keys, pieces).withColumn("_column", _salt(right, "_right"))
-    joined = dealt_left.withColumn("_column", _every_piece("_right")).join(
-        dealt_right.select(*right.columns, "_column", _every_piece("_left").alias("_row"))
-        .withColumn("_matched", F.lit(True)),
-        [*keys, "_row", "_column"],
-        how,
-    )
+    dealt_right = dealt_right.select(*right.columns, "_column", _every_piece("_left").alias("_row"))
+    joined = dealt_left.join(dealt_right.withColumn("_matched", F.lit(True)), [*keys, "_row", "_column"], how)
     if how == "left":
         # A key that is hot on the right has matches, so its copies that met none are surplus.
         joined = joined.where(F.col("_matched") | (F.col("_right") == 1))

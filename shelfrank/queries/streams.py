@@ -21,11 +21,15 @@ from shelfrank.streaming import recommendations, tables
 from shelfrank.streaming.runner import Runner, wait_for
 
 
+def _runner(target: Warehouse) -> Runner:
+    return Runner(target, state_partitions=target.spark.sparkContext.defaultParallelism)
+
+
 def stream_site_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings, browsing scores, carts and readers, kept current from the feed of reader actions."""
     site = Site(spark, data_dir)
     target = Warehouse.trial_copy(site, *tables.SITE_TABLES)
-    wait_for(*tables.follow_site(replay_feed(site, "reader_actions"), site["books"], Runner(target)))
+    wait_for(*tables.follow_site(replay_feed(site, "reader_actions"), site["books"], _runner(target)))
     written = [target.read(name).withColumn("table_name", F.lit(name)) for name in tables.SITE_TABLES]
     return stack(*written).select("table_name", "user_id", "book_id", "rating", "score", "location", "age")
 
@@ -44,7 +48,7 @@ def stream_view_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     target = Warehouse.trial_copy(site, "stored_recs")
     actions = replay_feed(site, "reader_actions")
-    wait_for(tables.follow_views(actions, site["books"], Runner(target), whole_points=False))
+    wait_for(tables.follow_views(actions, site["books"], _runner(target), whole_points=False))
     return target.read("stored_recs")
 
 
@@ -55,7 +59,7 @@ def stream_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readers, kept current from sign-ups, edits and deletions that may arrive out of order."""
     site = Site(spark, data_dir)
     target = Warehouse.trial_copy(site, "readers")
-    wait_for(tables.follow_accounts(replay_feed(site, "reader_actions"), Runner(target)))
+    wait_for(tables.follow_accounts(replay_feed(site, "reader_actions"), _runner(target)))
     return target.read("readers")
 
 
@@ -66,7 +70,7 @@ def stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog, kept current from additions and deletions that may arrive out of order."""
     site = Site(spark, data_dir)
     target = Warehouse.trial_copy(site, "books")
-    wait_for(tables.follow_catalog(replay_feed(site, "catalog_changes"), Runner(target)))
+    wait_for(tables.follow_catalog(replay_feed(site, "catalog_changes"), _runner(target)))
     return target.read("books")
 
 
@@ -76,7 +80,7 @@ STREAM_CATALOG_SQL = REPLAY_CATALOG_CHANGES_SQL
 def stream_book_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's rating count, mean and eligibility, kept current as posted ratings arrive."""
     site, target = Site(spark, data_dir), Warehouse.in_scratch(spark)
-    wait_for(recommendations.follow_book_stats(replay_feed(site, "rating_posts"), site["ratings"], Runner(target)))
+    wait_for(recommendations.follow_book_stats(replay_feed(site, "rating_posts"), site["ratings"], _runner(target)))
     return recommendations.book_stats(target).read().drop("rating_sum")
 
 
@@ -91,7 +95,7 @@ def stream_popular_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most popular books, kept current while star ratings arrive and overwrite earlier ones."""
     site, target = Site(spark, data_dir), Warehouse.in_scratch(spark)
     actions = replay_feed(site, "reader_actions")
-    wait_for(recommendations.follow_popular_books(actions, site["ratings"], Runner(target)))
+    wait_for(recommendations.follow_popular_books(actions, site["ratings"], _runner(target)))
     return recommendations.popular_books(target).read()
 
 
@@ -107,7 +111,7 @@ def stream_also_read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to a stream of requests for the also-read page."""
     site, target = Site(spark, data_dir), Warehouse.in_scratch(spark)
     standing = site["stored_recs"], site["ratings"], site["books"]
-    wait_for(recommendations.answer_also_read(replay_feed(site, "page_requests"), *standing, Runner(target)))
+    wait_for(recommendations.answer_also_read(replay_feed(site, "page_requests"), *standing, _runner(target)))
     return recommendations.also_read_answers(target).read()
 
 
@@ -120,7 +124,7 @@ WHERE route = 'guess' AND lists.book_id IN (SELECT book_id FROM listed)
 def stream_als_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five books for every poster, from a model that is retrained after each batch of posts."""
     site, target = Site(spark, data_dir), Warehouse.in_scratch(spark)
-    wait_for(recommendations.follow_model(replay_feed(site, "rating_posts"), site["ratings"], Runner(target)))
+    wait_for(recommendations.follow_model(replay_feed(site, "rating_posts"), site["ratings"], _runner(target)))
     model = saved_model(target)
     best = best_books(model, site["books"], users=target.read("posters").distinct())
     user_rows = model.users.select("user_id", F.col("n_ratings").alias("user_rows"))

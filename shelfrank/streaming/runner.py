@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank.session import session_settings
 from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.warehouse import Warehouse
 
@@ -22,11 +23,13 @@ class Runner:
     With an ``interval`` such as ``"1 minute"`` they keep running; without one they stop when they have
     caught up. ``max_delay`` is a promise about how late an event can arrive. It lets Spark forget old event
     ids, but events that break the promise are dropped, so by default no promise is made.
+    ``state_partitions`` replaces the session's number of shuffle partitions for a stream's first start.
     """
 
     target: Warehouse
     interval: str | None = None
     max_delay: str | None = None
+    state_partitions: int | None = None
 
     def each_once(self, feed: DataFrame, id_column: str) -> DataFrame:
         """Drop repeated deliveries, in whatever batch they come."""
@@ -44,13 +47,10 @@ class Runner:
                 apply(materialize(batch, spark), f"{name}-{number}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            updates.writeStream.outputMode("update")
-            .foreachBatch(process)
-            .option("checkpointLocation", f"{self.target.folder}/checkpoints/{name}")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = updates.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
+        sizing = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with session_settings(spark, sizing):
+            return writer.start(checkpointLocation=f"{self.target.folder}/checkpoints/{name}")
 
 
 def wait_for(*streams: StreamingQuery) -> None:

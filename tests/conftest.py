@@ -6,10 +6,10 @@ from shelfrank.operators import packed_lists, skew, top_sums
 from shelfrank.recommenders import also_read, neighbors
 from shelfrank.recommenders.als import top_products, training
 from shelfrank.schemas import SOURCE_TABLES
-from shelfrank.session import build_session
+from shelfrank.session import build_session, session_settings
 from shelfrank.sources.scratch import scratch_scope
 from shelfrank.sources.warehouse import Warehouse
-from tests.support import frame, settings
+from tests.support import frame
 
 # Limits so low that a few hundred rows take the paths that are meant for huge and skewed tables.
 TIGHT_LIMITS = [
@@ -69,7 +69,7 @@ def target(spark, tmp_path):
 def tight_limits(spark, monkeypatch):
     for module, name, value in TIGHT_LIMITS:
         monkeypatch.setattr(module, name, value)
-    with settings(spark, TIGHT_SETTINGS):
+    with session_settings(spark, TIGHT_SETTINGS):
         yield
 
 

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -69,18 +68,6 @@ def at(second: int) -> datetime:
     return datetime(2024, 3, 1, tzinfo=UTC) + timedelta(seconds=second)
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def skewed_ratings(seed: int, n_users=70, n_books=40, values=(0, 0, 3, 5, 7, 8, 10, 10, 12)) -> list[tuple]:
     """Ratings with bestsellers, a rater of nearly everything, repeats, nulls, odd ids and an island."""
     rng = random.Random(seed)

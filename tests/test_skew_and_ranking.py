@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.ids import nulls_last
 from shelfrank.operators import ranking, skew
-from tests.support import bag, frame, settings, tuples
+from shelfrank.session import session_settings
+from tests.support import bag, frame, tuples
 
 
 @pytest.fixture
@@ -32,7 +33,7 @@ def test_salted_join_equals_plain_join(spark, tight_limits, lopsided, how, right
 
 def test_a_hot_key_is_joined_by_several_tasks(spark, tight_limits):
     facts = spark.range(3000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"), "id")
-    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         joined = skew.spread_join(facts, facts.groupBy("key").count(), "key")
         loads = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 3000
@@ -71,5 +72,5 @@ def test_ranks_of_hot_keys_equal_window_ranks(tight_limits, lopsided):
 
 def test_long_lists_per_key_equal_short_ones(spark, lopsided):
     expected = bag(ranking.top_k_per_key(lopsided, ["key"], ["value"], 50))
-    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "10"}):
+    with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "10"}):
         assert bag(ranking.top_k_per_key(lopsided, ["key"], ["value"], 50)) == expected

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.plans import exporting
 from shelfrank.schemas import READERS
+from shelfrank.session import session_settings
 from shelfrank.sources import csv_files, dumps, scratch, warehouse
 from shelfrank.sources.database import configured_database
-from tests.support import bag, frame, settings, tuples
+from tests.support import bag, frame, tuples
 
 # Made-up values that trip up writers and readers of text.
 AWKWARD_TEXT = [
@@ -47,7 +48,7 @@ def assert_parsed(parsed, file_name):
 def test_every_line_of_a_split_file_is_loaded_rejected_or_skipped(spark, tmp_path, encoding, line_end):
     (tmp_path / "readers").mkdir()
     (tmp_path / "readers" / "a.csv").write_bytes(line_end.join(LINES).encode(encoding))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "60000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "60000"}):
         assert_parsed(dumps.read_dataset(spark, str(tmp_path), "readers", encoding), "a.csv")
 
 
