@@ -49,15 +49,16 @@ def top_weighted_sums(
             settled.append(_entries(sum_lists(weights, lists, k, vetoes)))
             break
 
-        long_entries = unpack(matching_rows(lists, long_ids, ["list_id"]), "list_id", item="items", value="values")
-        cuts, excesses = _cut(long_entries.drop("rank"), depth)
+        long_lists = matching_rows(lists, long_ids, ["list_id"])
+        long_entries = unpack(long_lists, "list_id", item="items", value="values").drop("rank")
+        cuts, excesses = _cut(long_entries, depth)
         visible = delete_rows(lists, long_ids, ["list_id"]).unionByName(excesses)
         estimates = materialize(sum_lists(weights, visible, n_contenders + 1, vetoes))
         cut_weights = materialize(spread_join(weights, cuts, "list_id"))
         whole = delete_rows(estimates, cut_weights.select("owner").distinct(), ["owner"])
         settled.append(_entries(whole).where(F.col("rank") <= k))
 
-        field = _sums_and_bounds(estimates, cut_weights, long_entries.drop("rank"), n_contenders)
+        field = _sums_and_bounds(estimates, cut_weights, long_entries, n_contenders)
         ranked = materialize(top_k_per_key(field.where(wanted), ["owner"], order, k))
         unsettled = ranked.where("is_bound").select("owner")
         settled.append(ranked.join(unsettled, "owner", "left_anti").drop("is_bound"))

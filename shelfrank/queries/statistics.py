@@ -199,7 +199,7 @@ def approx_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the ratings per book and per rater, to judge skew and the 25-rating threshold."""
+    """Percentiles of the ratings per book and per rater, to assess skew and the 25-rating threshold."""
     return sketches.activity_quantiles(Site(spark, data_dir)["ratings"])
 
 

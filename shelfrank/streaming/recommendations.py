@@ -1,5 +1,7 @@
 """Streams that keep statistics, rankings and the model current, or answer requests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from shelfrank.operators.skew import spread_join
 from shelfrank.plans import modelling
 from shelfrank.recommenders import als, also_read, popular
 from shelfrank.schemas import DOUBLE, FLAG, INT, LONG, PAIR, TEXT, schema_of
-from shelfrank.session import local_rows
+from shelfrank.session import concurrently, local_rows
 from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.warehouse import StoredTable, Warehouse
 from shelfrank.streaming.runner import Runner
@@ -68,8 +70,7 @@ def follow_popular_books(
     totals = runner.target.table("popularity_totals", BOOK_TOTALS, ["book_id"])
     top = popular_books(runner.target)
     if not top.exists():
-        rated.replace(ratings)
-        totals.replace(book_totals(ratings))
+        concurrently(top.spark, partial(rated.replace, ratings), partial(totals.replace, book_totals(ratings)))
         top.replace(popular.top_books(totals.read(), k))
 
     def rerank(latest: DataFrame, label: str) -> None:
@@ -79,8 +80,8 @@ def follow_popular_books(
         books = latest.select("book_id").distinct()
         # The totals go first: should the batch be replayed, they are either done or still see the old rows.
         totals.patch(books, _added_up(totals.read(books), book_totals(new).union(withdrawn)), label)
-        rated.patch(latest, new, label)
-        top.replace(popular.top_books(totals.read(), k), label)
+        best = popular.top_books(totals.read(), k)
+        concurrently(top.spark, partial(rated.patch, latest, new, label), partial(top.replace, best, label))
 
     return runner.start("popular_books", latest_star_ratings(actions), rerank)
 

@@ -1,8 +1,8 @@
 """Starting streams against a warehouse.
 
 Spark may hand a batch to its sink again after a restart. Every write of a batch therefore carries a
-label made of the stream's name and the batch number, and tables skip a label that they have seen. The
-checkpoints lie in the warehouse too, so progress and tables cannot get out of step.
+label made of the stream's id and the batch number, and tables skip a label that they have seen. The id
+lasts as long as the stream's checkpoint, which lies in the warehouse beside the tables.
 """
 
 from collections.abc import Callable
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.session import session_settings
 from shelfrank.sources.scratch import materialize, scratch_scope
+from shelfrank.sources.versions import label_for
 from shelfrank.sources.warehouse import Warehouse
 
 
@@ -42,9 +43,10 @@ class Runner:
         spark = self.target.spark
 
         def process(batch: DataFrame, number: int) -> None:
+            stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             # Writing the batch out runs its stateful operators exactly once, however often it is read.
             with scratch_scope(spark):
-                apply(materialize(batch, spark), f"{name}-{number}")
+                apply(materialize(batch, spark), f"{label_for(name, stream_id)}-{number}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = updates.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)

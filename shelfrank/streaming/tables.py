@@ -59,18 +59,20 @@ def follow_views(actions: DataFrame, books: DataFrame, runner: Runner, *, whole_
         viewed = materialize(browsing.view_counts(views, books))
         table.patch(viewed, browsing.record_views(table.read(viewed), viewed, whole_points=whole_points), label)
 
-    # Cutting to whole points gives the same score when done twice, so it needs no memory of event ids.
     views = browsing.reader_views(actions)
-    return runner.start("views", views if whole_points else runner.each_once(views, "event_id"), record)
+    if whole_points:
+        # Cutting gives the same score when done twice, so it needs no memory of event ids.
+        return runner.start("views", views, record)
+    return runner.start("half_point_views", runner.each_once(views, "event_id"), record)
 
 
 def follow_signups(actions: DataFrame, runner: Runner) -> StreamingQuery:
     """Append an account for every sign-up, ignoring edits and deletions."""
-    table = runner.target.table("readers")
-    signups = runner.each_once(accounts.actions_of(actions, "register"), "event_id")
-    return runner.start(
-        "signups", signups, lambda batch, label: table.append(accounts.new_accounts(batch).select(READERS.names), label)
-    )
+
+    def register(signups: DataFrame, label: str) -> None:
+        runner.target.table("readers").append(accounts.new_accounts(signups).select(READERS.names), label)
+
+    return runner.start("signups", runner.each_once(accounts.actions_of(actions, "register"), "event_id"), register)
 
 
 def quarantine_actions(actions: DataFrame, runner: Runner) -> StreamingQuery:
