@@ -40,9 +40,10 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", options)
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     with scratch_scope(session):
         yield session

@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -68,6 +70,12 @@ def at(second: int) -> datetime:
     return datetime(2024, 3, 1, tzinfo=UTC) + timedelta(seconds=second)
 
 
+def side_by_side(work, cases) -> dict[object, Future]:
+    """Run ``work`` on each case, a few at a time: small Spark jobs mostly wait. Errors surface in ``result()``."""
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(copy_context().run, work, case) for case in cases}
+
+
 def skewed_ratings(seed: int, n_users=70, n_books=40, values=(0, 0, 3, 5, 7, 8, 10, 10, 12)) -> list[tuple]:
     """Ratings with bestsellers, a rater of nearly everything, repeats, nulls, odd ids and an island."""
     rng = random.Random(seed)

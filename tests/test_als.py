@@ -1,6 +1,7 @@
 """The learned model has no fixed output, so it is held to its laws and compared with NumPy."""
 
 import json
+import threading
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,11 +12,25 @@ from shelfrank.plans import modelling
 from shelfrank.queries import learned, loading, streams
 from shelfrank.recommenders import als
 from shelfrank.recommenders.als import serving, tuning
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, scratch_folder
 from shelfrank.sources.site import Site
 from shelfrank.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_same_rows, at, bag, skewed_ratings, tuples
+from tests.support import assert_same_rows, at, bag, side_by_side, skewed_ratings, tuples
+
+SAVING_QUERIES = [
+    streams.stream_als_refresh,
+    learned.als_train,
+    learned.als_top_books,
+    learned.als_top_unseen,
+    learned.als_start_from_files,
+    learned.als_top_requests_json,
+    learned.als_predict_requests,
+    learned.als_saved_model_scoring,
+    learned.als_add_ratings,
+    learned.als_fold_in_posts,
+    learned.als_parameter_search,
+]
 
 
 class Vectors:
@@ -76,26 +91,37 @@ def listed(site):
     return Counter(row.book_id for row in site["books"].collect())
 
 
-@pytest.fixture
-def run(spark, data_dir, target, monkeypatch):
-    """Run a query, and return its result with the vectors that it saved."""
+@pytest.fixture(scope="module")
+def outcomes(spark, data_dir):
+    """The result of each query that saves a model, and that model."""
+    current = threading.local()
+
+    def run_query(query):
+        current.target = Warehouse(spark, scratch_folder(spark))
+        return query(spark, data_dir), modelling.saved_model(current.target)
 
-    def run_query(query, rows):
-        monkeypatch.setattr(Warehouse, "in_scratch", lambda spark: target)
-        return query(spark, data_dir), Vectors(modelling.saved_model(target).vectors(), rows)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "in_scratch", lambda spark: current.target)
+        return side_by_side(run_query, SAVING_QUERIES)
+
+
+@pytest.fixture
+def run(outcomes):
+    def with_saved_vectors(query, rows):
+        result, model = outcomes[query].result()
+        return result, Vectors(model.vectors(), rows)
 
-    return run_query
+    return with_saved_vectors
 
 
 def lists(rows):
     return rows.select("user_id", "rank", "book_id", "prediction")
 
 
-def test_training_keeps_ids_apart_and_ends_at_an_optimum(spark, data_dir, rated):
-    table = learned.als_train(spark, data_dir)
+def test_training_keeps_ids_apart_and_ends_at_an_optimum(run, rated):
+    table, model = run(learned.als_train, rated)
     counts = Counter(("user", user) for user, _, _ in rated) + Counter(("book", book) for _, book, _ in rated)
     assert bag(table.drop("factors")) == bag((*key, n) for key, n in counts.items())
-    model = Vectors(table, rated)
     model.assert_beats_the_mean()
     model.assert_users_are_optimal()
 
@@ -219,11 +245,11 @@ def test_held_out_error_lies_between_training_error_and_guessing_zero(spark, dat
     assert report.train_rmse < report.test_rmse < np.sqrt(np.mean(scored**2))
 
 
-def test_the_search_saves_a_model_that_beats_the_baseline(run, target):
-    best, *others = run(learned.als_parameter_search, [])[0].orderBy("test_rmse").collect()
+def test_the_search_saves_a_model_that_beats_the_baseline(outcomes):
+    trials, saved = outcomes[learned.als_parameter_search].result()
+    best, *others = trials.orderBy("test_rmse").collect()
     assert [best.is_best] + [row.is_best for row in others] == [True, False, False, False]
     assert best.test_rmse < best.baseline_rmse
-    saved = modelling.saved_model(target)
     assert (saved.settings.rank, saved.settings.reg) == (best.model_rank, best.reg)
     assert 1 < saved.offset < 10
 

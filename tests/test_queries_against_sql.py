@@ -7,7 +7,7 @@ import pytest
 
 from shelfrank.queries import all_queries
 from shelfrank.schemas import SOURCE_TABLES
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, side_by_side
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "BOOLEAN": "boolean"}
 
@@ -26,10 +26,21 @@ def database(data_dir):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, data_dir, request):
+    """The column types and rows of every selected query."""
+
+    def run(name):
+        result = all_queries()[name](spark, data_dir)
+        return result.dtypes, result.collect()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    return side_by_side(run, selected)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, data_dir, database, name):
-    actual, expected = all_queries()[name](spark, data_dir), database.sql(STATEMENTS[name])
-    assert actual.dtypes == [(column, SPARK_TYPES[str(kind)]) for column, kind in zip(expected.columns, expected.types)]
-    rows = expected.fetchall()
+def test_query_equals_its_sql(outcomes, database, name):
+    (types, rows), expected = outcomes[name].result(), database.sql(STATEMENTS[name])
+    assert types == [(column, SPARK_TYPES[str(kind)]) for column, kind in zip(expected.columns, expected.types)]
     assert rows
-    assert_same_rows(actual, rows)
+    assert_same_rows(rows, expected.fetchall())

@@ -1,12 +1,11 @@
 import random
 from collections import Counter, defaultdict
-
-import pytest
+from functools import partial
 
 from shelfrank.operators import top_sums
 from shelfrank.operators.packed_lists import pack, sum_lists
 from tests.brute_force import ranked
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, side_by_side
 
 
 def best_sums(weights, entries, k, vetoed=()):
@@ -24,10 +23,7 @@ def run(spark, weights, entries, k, vetoed=()):
     return top_sums.top_weighted_sums(readings, lists, k, vetoes)
 
 
-@pytest.mark.parametrize(
-    "values", [[1, 1, 1, 2], [-3, -1, -1, 0, 2], [1, 2, 3, 10, 50, 400]], ids=["ties", "signs", "steep"]
-)
-def test_cutting_lists_never_changes_the_result(spark, tight_limits, values):
+def check_random_lists(spark, values):
     rng = random.Random(len(values))
     lengths = {f"list {n}": length for n, length in enumerate([1, 2, 3, 5, 8, 15, 17, 30, 50])}
     entries = [(name, f"{n:02d}", rng.choice(values)) for name in lengths for n in rng.sample(range(60), lengths[name])]
@@ -36,6 +32,12 @@ def test_cutting_lists_never_changes_the_result(spark, tight_limits, values):
     assert_same_rows(run(spark, weights, entries, 2, vetoed), best_sums(weights, entries, 2, vetoed))
 
 
+def test_cutting_lists_never_changes_the_result(spark, tight_limits):
+    ties, signs, steep = (1, 1, 1, 2), (-3, -1, -1, 0, 2), (1, 2, 3, 10, 50, 400)
+    for check in side_by_side(partial(check_random_lists, spark), [ties, signs, steep]).values():
+        check.result()
+
+
 def test_a_long_list_of_equal_values_is_not_read_to_its_end(spark, monkeypatch):
     entries = [("flat", f"{n:05d}", 10) for n in range(10_000)] + [("short", "09999", 1)]
     weights = [("a", "flat", 1), ("b", "flat", 2), ("b", "short", 1)]
