@@ -55,8 +55,7 @@ def _deliver(rows: DataFrame, output: str) -> None:
 @command
 def list_queries() -> None:
     """Print the name and purpose of every ready-made query."""
-    for name, function in all_queries().items():
-        print(f"{name:<28}{function.__doc__}")
+    print("\n".join(f"{name:<28}{function.__doc__}" for name, function in all_queries().items()))
 
 
 @command
