@@ -6,8 +6,28 @@ A ``*_SQL`` constant beside a query states its result in plain DuckDB SQL, and t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import decontamination, exact_dedup, line_dedup, mixing, substring_dedup
+from shelfrank.llm import (
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    language_id,
+    line_dedup,
+    mixing,
+    near_dedup,
+    substring_dedup,
+)
 from shelfrank.llm.corpus import WHITE_SPACE, read_table
+from shelfrank.llm.page_layouts import composed_pages
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language and language spans. The ``held_out`` quarter is not learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = language_id.train(docs.where("NOT held_out"))
+    judged = docs.select("doc_id", "held_out", model.identify("text").alias("verdict"))
+    return judged.select("doc_id", "held_out", F.col("verdict.lang").alias("lang_pred"), "verdict.score", "verdict.spans")
+
 
 REPEATED_PASSAGES_SQL = r"""
 WITH texts AS (
@@ -62,6 +82,43 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    text = html_extraction.train(composed_pages(spark)).main_text("html")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", text.alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the blocks of lines that occur earlier in the corpus."""
     return line_dedup.remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+NEAR_COPIES_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER ahead, lead(word, 2) OVER ahead) AS shingle
+    FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 2, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * n >= 85 * (x.n_shingles + y.n_shingles - n)
+), reachable(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reachable JOIN links ON a = other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of similarity 0.85 or more on three-word shingles."""
+    return near_dedup.group_near_copies(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.85)
