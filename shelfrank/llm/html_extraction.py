@@ -1,8 +1,9 @@
 """Extract the main text of web pages with gradient-boosted trees over their block structure.
 
 For each node, the trees estimate the chance that it holds main text given that its parent does. Decoding
-multiplies these chances down from the root and keeps the nodes that stay above one half. That choice has the
-fewest expected mistakes, and it can never keep a node inside one that it drops.
+multiplies these chances down from the root and keeps the nodes that stay above one half. An element's main
+text must lie in one of its children, so the likeliest of them is taken as certain. Hence no node is kept inside
+a dropped one, and no element is kept without any of its content.
 """
 
 from collections.abc import Iterable, Iterator
@@ -48,10 +49,12 @@ class Extractor:
 
 
 def decode(forest: Forest, odds: np.ndarray) -> np.ndarray:
-    """Which nodes to keep, given each one's log odds of holding main text if its parent does. Roots are kept."""
-    surprise = np.logaddexp(0, -odds)
-    surprise[forest.bounds[:-1]] = 0
-    return forest.above(surprise) < np.log(2)
+    """Which nodes to keep, given each one's log odds of holding main text if its parent does."""
+    has_text, is_root = forest.below(forest.chars) > 0, forest.root == np.arange(len(odds))
+    best_child = np.full(len(odds), -100.0)
+    np.maximum.at(best_child, forest.parent[has_text & ~is_root], odds[has_text & ~is_root])
+    odds = np.select([is_root, odds == best_child[forest.parent]], [best_child, np.inf], odds)
+    return has_text & (forest.above(np.logaddexp(0, -odds)) < np.log(2))
 
 
 def train(pages: DataFrame, max_nodes: int = 100_000, n_trees: int = 150, depth: int = 6) -> Extractor:

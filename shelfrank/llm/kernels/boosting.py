@@ -57,7 +57,8 @@ def fit_trees(columns: np.ndarray, labels: np.ndarray, n_trees: int, depth: int,
 
 
 def _bin_edges(column: np.ndarray) -> np.ndarray:
-    return np.quantile(np.unique(column), np.linspace(0, 1, N_BINS, endpoint=False)[:-1], method="lower")
+    """The greatest value of each bin."""
+    return np.quantile(np.unique(column), np.linspace(0, 1, N_BINS), method="lower")
 
 
 def _splits(bins: np.ndarray, errors: np.ndarray, curvatures: np.ndarray, depth: int) -> list[tuple[int, int]]:

@@ -34,11 +34,11 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2)
     kept = F.flatten(F.zip_with(kept_from, kept_until, lambda start, end: F.slice("lines", start + 1, end - start)))
     removed = F.aggregate("repeats", F.lit(0), lambda total, chunk: total + chunk["end"] - chunk["start"])
     return joined.select(
-        "carried.*",
+        "carried",
         F.coalesce(F.array_join(kept, "\n"), "text").alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed_lines"),
-    )
+    ).select("carried.*", "text", "n_lines", "n_removed_lines")
 
 
 def line_chunks(texts: DataFrame, window: int = 2) -> DataFrame:

@@ -17,7 +17,7 @@ _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sideba
 _WRAPPER_NAMES = ("page", "wrap", "container", "row", "has-sidebar", "site-content", "main", "menu-closed", "with-ads")
 
 
-def composed_pages(spark: SparkSession, n_pages: int = 1000, seed: int = 0) -> DataFrame:
+def composed_pages(spark: SparkSession, n_pages: int = 1500, seed: int = 0) -> DataFrame:
     """``html`` of ``n_pages`` labelled pages."""
     pages = [(compose_page(f"{seed}/{number}"),) for number in range(n_pages)]
     return local_rows(spark, pages, StructType().add("html", "string"))
@@ -32,7 +32,7 @@ class _Composer:
     def __init__(self, seed: str):
         self.random = random.Random(seed)
         self.semantic, self.named = self.pick((1, 1), (1, 1), (0.5, 1), (0, 1), (0, 1), (0.4, 0.6), (1, 0), (0, 0))
-        self.verbosity = self.pick(12, 40, 80, 160) if self.named == 1 or self.semantic == 1 else self.pick(80, 160)
+        self.verbosity = self.pick(12, 40, 80, 160) if 1 in (self.named, self.semantic) else self.pick(40, 80, 160)
 
     def pick(self, *options):
         return self.random.choice(options)
@@ -146,11 +146,11 @@ class _Composer:
         )()
 
     def article(self) -> str:
-        paragraph, short_ok = self.pick("p", "p", "p", "p", "div"), self.named == 1 or self.semantic == 1
+        paragraph = self.pick("p", "p", "p", "p", "div")
         if self.chance(0.08):
             body = self.main("div", 600)
         else:
-            size = self.pick(0, 1, 3, 8, 20) if short_ok else self.pick(4, 8, 20)
+            size = self.pick(0, 1, 3, 8, 20) if 1 in (self.named, self.semantic) else self.pick(2, 4, 8, 20)
             body = self.main(paragraph, self.verbosity) + self.several(lambda: self.article_part(paragraph), size // 2, size)
         title = self.maybe(0.85, lambda: self.main(self.pick("h1", "h1", "h1", "h2"), 10))
         outside = self.chance(0.1)
