@@ -27,6 +27,14 @@ def staged(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def partitioned(facts: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with texts, if it grows with the corpus.
+
+    It is never broadcast, so a trial on a sample runs the plan of the full job, and the texts are not sorted.
+    """
+    return facts.hint("shuffle_hash")
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The documents as the operators that compare them see them: one row for each ``doc_id``.
 

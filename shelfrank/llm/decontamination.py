@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.corpus import staged
+from shelfrank.llm.corpus import partitioned, staged
 from shelfrank.llm.kernels.batches import bounded, merged_ranges, run_bounds
 from shelfrank.llm.kernels.edit_distance import best_match
 from shelfrank.llm.kernels.words import RangeHasher, Words, split_words, window_starts
@@ -75,7 +75,8 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id has no ``leaks``. A row without an id cannot be cleared and goes too."""
-    return docs.where(F.col("doc_id").isNotNull()).join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    leaking = partitioned(leaks.select("doc_id").distinct())
+    return docs.where(F.col("doc_id").isNotNull()).join(leaking, "doc_id", "left_anti")
 
 
 def _plain_words(texts: pa.Array) -> Words:

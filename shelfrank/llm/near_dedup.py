@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.corpus import one_row_per_id, staged
+from shelfrank.llm.corpus import one_row_per_id, partitioned, staged
 from shelfrank.llm.kernels.batches import bounded, bounds_of, run_bounds, whole_groups
 from shelfrank.llm.kernels.hyperminhash import Banding, choose_banding
 from shelfrank.llm.kernels.shingles import ShingleSets
@@ -81,7 +81,8 @@ def group_near_copies(
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The documents that :func:`group_near_copies` keeps, with all their columns."""
     docs = one_row_per_id(docs)
-    return docs.join(group_near_copies(docs, shingle_words, threshold).where("NOT kept"), "doc_id", "left_anti")
+    copies = group_near_copies(docs, shingle_words, threshold).where("NOT kept")
+    return docs.join(partitioned(copies), "doc_id", "left_anti")
 
 
 def _summarise(batches: Iterable[pa.RecordBatch], width: int, banding: Banding) -> Iterator[pa.RecordBatch]:
@@ -114,7 +115,7 @@ def _links(stars: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataF
     """Edges ``a``, ``b`` that connect the same documents as all the links within the stars do."""
     is_pivot = F.col("doc_id") == F.col("star")
     sizes = staged(stars.groupBy("star").agg(F.ceil(F.sum("load")).alias("n_blocks")).where("n_blocks > 1"))
-    members = spread_join(stars, sizes, "star", "left").fillna(1, ["n_blocks"]).join(texts, "doc_id")
+    members = texts.join(partitioned(spread_join(stars, sizes, "star", "left").fillna(1, ["n_blocks"])), "doc_id")
     blocks = F.when(is_pivot, _all_of("n_blocks")).otherwise(F.array(_one_of("n_blocks", "star")))
     residents = staged(members).withColumn("block", F.explode(blocks))
     linked = staged(_link_tiles(residents, F.xxhash64("star", "block"), F.col("n_blocks") > 1, similarity))
