@@ -1,24 +1,69 @@
-"""Training with Spark ML, from text ids and with no id too big for a task."""
+"""Alternating least squares on blocks of ratings, with no id too big for a task.
 
-from dataclasses import dataclass
+The ratings are laid out twice, in blocks of users and in blocks of books. In a half-step each block receives
+the vectors that its ratings refer to, solves for its own ids, and sends their vectors on to the other layout.
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+Spark ML's trainer holds all ratings of an id in one task, which a book with a third of the table would
+overwhelm. Here such an id's ratings are spread over all blocks. Its normal equations are sums, so they are
+added up from the parts and solved once: the vectors are the same however the ratings were dealt.
+"""
+
+from collections.abc import Collection
+from dataclasses import dataclass, replace
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfrank.operators.merge import matching_rows, update_rows
+from shelfrank.kernels.factors import MESSAGE, RESULT_BLOCK, finish_split_id, fit_block, unpack_vectors
 from shelfrank.operators.ratings import complete_ratings, id_dictionary, rating_counts, sole_rater
 from shelfrank.operators.skew import spread_join
-from shelfrank.recommenders.als.least_squares import fit_side
 from shelfrank.recommenders.als.model import BOOK_VECTORS, USER_VECTORS, Settings, TasteModel
 from shelfrank.schemas import PAIR
 from shelfrank.session import concurrently, local_rows
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, measured
+
+MIN_PAIRS_PER_BLOCK = 10_000
+MAX_PAIRS_PER_BLOCK = 2_000_000
+# An id with more rows than this is spread over all blocks.
+MAX_ROWS_IN_ONE_BLOCK = 200_000
+# The vectors are written out this often, which bounds the work that a lost executor can undo.
+ITERATIONS_PER_CHECKPOINT = 2
+
+_MESSAGE = from_arrow_schema(MESSAGE)
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """The ratings in blocks of one side, one row of arrays per block."""
+
+    blocks: DataFrame
+    n_blocks: int
+    has_split_ids: bool
+
+    def fit(self, messages: DataFrame | None, settings: Settings) -> DataFrame:
+        """The messages with this side's best vectors, given those with the other side's."""
+        rank = settings.rank
+        fit = partial(fit_block, rank=rank, reg=settings.reg, seed=settings.seed)
 
-# Spark ML holds all rows of an id in one task. A larger id is trained as several stand-ins.
-MAX_ROWS_PER_VECTOR = 2_000_000
-MIN_ROWS_PER_BLOCK = 10_000
-MAX_ROWS_PER_BLOCK = 10_000_000
+        def by_block(rows: DataFrame):
+            return rows.toDF(*rows.columns).repartitionById(self.n_blocks, "block").groupBy("block")
+
+        def finish(parts: pa.Table) -> pa.Table:
+            return finish_split_id(parts, rank)
+
+        if messages is None:
+            sent = by_block(self.blocks).applyInArrow(lambda ratings: fit(ratings, None), _MESSAGE)
+        else:
+            met = by_block(self.blocks).cogroup(by_block(messages.where(F.col("block") != RESULT_BLOCK)))
+            sent = met.applyInArrow(lambda ratings, received: fit(ratings, received), _MESSAGE)
+        if not self.has_split_ids:
+            return sent
+        sent = materialize(sent)
+        finished = sent.where(F.col("block").isNull()).groupBy("ids").applyInArrow(finish, _MESSAGE)
+        return sent.where(F.col("block").isNotNull()).union(finished)
 
 
 @dataclass(frozen=True)
@@ -26,54 +71,82 @@ class TrainingSet:
     """Ratings prepared once for any number of fits. Zeros and repeated pairs are rows like any other."""
 
     ratings: DataFrame
-    numbered: DataFrame
+    pairs: DataFrame
     users: DataFrame
     books: DataFrame
     n_rows: int
     mean: float | None
+    n_pairs: int
+    most_rows: dict[str, int]
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "TrainingSet":
-        """Number the users and books of the complete rows, and count their rows."""
+        """Number the users and books of the complete rows, and add up the rows of each pair."""
         rows = complete_ratings(ratings).select(*PAIR, F.col("rating").cast("double"))
         book_counts = rows.groupBy("book_id").agg(F.count("*").alias("n_ratings"), sole_rater())
         users, books = concurrently(
             rows.sparkSession,
-            lambda: _number_stand_ins(rating_counts(rows, "user_id"), "user_id"),
-            lambda: _number_stand_ins(book_counts, "book_id"),
+            lambda: id_dictionary(rating_counts(rows, "user_id"), "user_id"),
+            lambda: id_dictionary(book_counts, "book_id"),
+        )
+        pairs = rows.groupBy(PAIR).agg(F.count("*").alias("n_rows"), F.sum("rating").alias("total"))
+        for side, dictionary in (("user", users), ("book", books)):
+            numbers = dictionary.select(f"{side}_id", "idx", "n_ratings").toDF(f"{side}_id", side, f"{side}_rows")
+            pairs = spread_join(pairs, numbers, f"{side}_id", skew_of=rows)
+        pairs, (n_rows, total, n_pairs, user_rows, book_rows) = measured(
+            pairs.drop(*PAIR), F.sum("n_rows"), F.sum("total"), F.count("*"), F.max("user_rows"), F.max("book_rows")
         )
-        numbered = _with_number(_with_number(rows, users, "user", rows), books, "book", rows)
-        numbered = materialize(numbered.select("user", "book", "rating"))
-        return cls(rows, numbered, users, books, *numbered.agg(F.count("*"), F.avg("rating")).first())
+        mean = total / n_rows if n_rows else None
+        return cls(rows, pairs, users, books, n_rows or 0, mean, n_pairs, {"user": user_rows, "book": book_rows})
 
     def fit(self, settings: Settings = Settings()) -> TasteModel:
         """Train a model. Its user vectors are the exact optimum given its book vectors."""
-        spark = self.numbered.sparkSession
+        return self.snapshots(settings, [settings.iterations])[0]
+
+    def snapshots(self, settings: Settings, iterations: Collection[int]) -> list[TasteModel]:
+        """The models after each of these numbers of iterations of a single run, in ascending order."""
+        spark = self.pairs.sparkSession
         if not self.n_rows:
-            return TasteModel(local_rows(spark, [], USER_VECTORS), local_rows(spark, [], BOOK_VECTORS), settings)
+            nobody = local_rows(spark, [], USER_VECTORS), local_rows(spark, [], BOOK_VECTORS)
+            return [TasteModel(*nobody, replace(settings, iterations=n)) for n in sorted(iterations)]
 
         offset = self.mean if settings.centered else 0.0
-        shifted = F.col("rating") - offset
-        n_cores = spark.sparkContext.defaultParallelism
-        n_blocks = max(min(n_cores, self.n_rows // MIN_ROWS_PER_BLOCK), self.n_rows // MAX_ROWS_PER_BLOCK + 1)
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.reg,
-            seed=settings.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            itemCol="book",
-        ).fit(self.numbered.withColumn("rating", shifted))
-
-        users, books = _named(self.users, fitted.userFactors), _named(self.books, fitted.itemFactors)
-        if self._has_stand_ins():
-            users, books = _unite_stand_ins(self.ratings.withColumn("rating", shifted), users, books, settings)
-        return TasteModel(users, books, settings, offset)
-
-    def _has_stand_ins(self) -> bool:
-        extra = self.users.select("stand_in").union(self.books.select("stand_in")).where("stand_in > 0")
-        return self.n_rows > MAX_ROWS_PER_VECTOR and not extra.isEmpty()
+        by_book, by_user = concurrently(
+            spark, partial(self._layout, "book", "user", offset), partial(self._layout, "user", "book", offset)
+        )
+        models, from_users = [], None
+        for iteration in range(1, max(iterations) + 1):
+            from_books = by_book.fit(from_users, settings)
+            if iteration in iterations:
+                from_books = materialize(from_books)
+            from_users = by_user.fit(from_books, settings)
+            if iteration in iterations or iteration % ITERATIONS_PER_CHECKPOINT == 0:
+                from_users = materialize(from_users)
+            if iteration in iterations:
+                vectors = _named(self.users, from_users, settings), _named(self.books, from_books, settings)
+                models.append(TasteModel(*vectors, replace(settings, iterations=iteration), offset))
+        return models
+
+    def _layout(self, own: str, other: str, offset: float) -> _Layout:
+        n_cores = self.pairs.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(min(n_cores, self.n_pairs // MIN_PAIRS_PER_BLOCK), self.n_pairs // MAX_PAIRS_PER_BLOCK + 1)
+        is_split = {side: F.col(f"{side}_rows") > MAX_ROWS_IN_ONE_BLOCK for side in (own, other)}
+        block, next_block = (
+            F.pmod(F.when(is_split[side], F.hash("user", "book")).otherwise(F.hash(side)), F.lit(n_blocks))
+            for side in (own, other)
+        )
+        fields = {
+            "own": F.col(own),
+            "other": F.col(other),
+            "n_rows": F.col("n_rows"),
+            "total": F.col("total") - offset * F.col("n_rows"),
+            "next_block": next_block,
+            "split": is_split[own],
+        }
+        entries = F.sort_array(F.collect_list(F.struct(*(value.alias(name) for name, value in fields.items()))))
+        blocks = self.pairs.groupBy(block.alias("block")).agg(entries.alias("entries"))
+        arrays = blocks.select("block", *(f"entries.{name}" for name in fields))
+        return _Layout(materialize(arrays), n_blocks, self.most_rows[own] > MAX_ROWS_IN_ONE_BLOCK)
 
 
 def train(ratings: DataFrame, settings: Settings = Settings()) -> TasteModel:
@@ -81,32 +154,7 @@ def train(ratings: DataFrame, settings: Settings = Settings()) -> TasteModel:
     return TrainingSet.of(ratings).fit(settings)
 
 
-def _n_stand_ins() -> Column:
-    return F.ceil(F.col("n_ratings") / MAX_ROWS_PER_VECTOR)
-
-
-def _number_stand_ins(counts: DataFrame, key: str) -> DataFrame:
-    stand_ins = counts.withColumn("stand_in", F.explode(F.sequence(F.lit(0), _n_stand_ins() - 1)))
-    return id_dictionary(stand_ins, key, "stand_in")
-
-
-def _with_number(rows: DataFrame, dictionary: DataFrame, side: str, skew_of: DataFrame) -> DataFrame:
-    firsts = dictionary.where("stand_in = 0").select(f"{side}_id", "idx", "n_ratings")
-    stand_in = F.pmod(F.xxhash64(F.spark_partition_id(), *PAIR), _n_stand_ins())
-    joined = spread_join(rows, firsts, f"{side}_id", skew_of=skew_of)
-    return joined.select(*rows.columns, (F.col("idx") + stand_in).cast("int").alias(side))
-
-
-def _named(dictionary: DataFrame, factors: DataFrame) -> DataFrame:
-    return dictionary.join(factors.toDF("idx", "factors"), "idx").drop("idx", "stand_in")
-
-
-def _unite_stand_ins(
-    ratings: DataFrame, users: DataFrame, books: DataFrame, settings: Settings
-) -> tuple[DataFrame, DataFrame]:
-    """Give each split book its one exact vector, then refit the users to the final books."""
-    users = materialize(users.dropDuplicates(["user_id"]))
-    books = materialize(books.dropDuplicates(["book_id"]))
-    split_rows = matching_rows(ratings, books.where(_n_stand_ins() > 1), ["book_id"])
-    books = materialize(update_rows(books, fit_side(split_rows, "book_id", users, settings), ["book_id"]))
-    return materialize(fit_side(ratings, "user_id", books, settings)), books
+def _named(dictionary: DataFrame, messages: DataFrame, settings: Settings) -> DataFrame:
+    results = messages.where(F.col("block") == RESULT_BLOCK)
+    vectors = results.mapInArrow(partial(unpack_vectors, rank=settings.rank), "idx int, factors array<float>")
+    return dictionary.join(vectors, "idx").drop("idx")

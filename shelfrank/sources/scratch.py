@@ -6,9 +6,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
-from typing import Concatenate, ParamSpec
+from typing import Any, Concatenate, ParamSpec
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelfrank.sources.files import locate
 
@@ -49,6 +49,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _written(rows, spark, scratch_folder(spark))
 
 
+def measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """:func:`materialize` the rows and take some aggregates of them during the write, without another job."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, *(value.alias(f"m{n}") for n, value in enumerate(aggregates))))
+    # The optimiser may drop the observation together with a plan that turns out to be empty.
+    if observation._jo.getRow().length() != len(aggregates):
+        return written, list(written.agg(*aggregates).first())
+    return written, list(observation.get.values())
+
+
 def _written(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

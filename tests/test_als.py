@@ -11,12 +11,12 @@ from shelfrank.operators.posts import payload_lines, posted_ratings
 from shelfrank.plans import modelling
 from shelfrank.queries import learned, loading, streams
 from shelfrank.recommenders import als
-from shelfrank.recommenders.als import serving, tuning
+from shelfrank.recommenders.als import serving, top_products, training, tuning
 from shelfrank.sources.scratch import materialize, scratch_folder
 from shelfrank.sources.site import Site
 from shelfrank.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_same_rows, at, bag, side_by_side, skewed_ratings, tuples
+from tests.support import assert_same_rows, at, bag, frame, side_by_side, skewed_ratings, tuples
 
 SAVING_QUERIES = [
     streams.stream_als_refresh,
@@ -141,6 +141,22 @@ def test_split_ids_and_sharded_books_keep_the_laws(table, target, tight_limits):
     assert_same_rows(lists(unseen), model.best(catalog, 9, 1, unseen=True))
 
 
+def test_splitting_large_ids_changes_no_vector(table, monkeypatch):
+    ratings = table("ratings", skewed_ratings(2) + [(0, "bulk", "001", 9)] * 50)
+    settings = als.Settings(rank=3, iterations=2, centered=True)
+    whole = sorted(tuples(als.train(ratings, settings).vectors()))
+    monkeypatch.setattr(training, "MAX_ROWS_IN_ONE_BLOCK", 10)
+    monkeypatch.setattr(training, "MAX_PAIRS_PER_BLOCK", 70)
+    _, split = als.TrainingSet.of(ratings).snapshots(settings, [1, 2])
+    assert sorted(tuples(split.vectors())) == [(*row[:3], pytest.approx(row[3], abs=1e-5)) for row in whole]
+
+
+def test_a_shard_is_copied_only_to_the_groups_of_its_visitors(spark):
+    books = frame(spark, "shard long, book_id string, factors array<float>", [(n, str(n), [1.0]) for n in range(3)])
+    copies = top_products._shard_copies(books, frame(spark, "shard long, n_groups long", [(0, 2), (2, 1)]))
+    assert bag(copies.select("shard", "group")) == bag([(0, 0), (0, 1), (2, 0)])
+
+
 def test_top_books_are_the_highest_predictions(run, rated, listed):
     best, model = run(learned.als_top_books, rated)
     assert_same_rows(lists(best), model.best(listed, 5))
@@ -235,11 +251,11 @@ def test_folded_in_posters_are_optimal_for_the_standing_books(run, rated, posted
 
 def test_held_out_error_lies_between_training_error_and_guessing_zero(spark, data_dir, site):
     rows = [row for row in tuples(site["ratings"]) if None not in row and row[3]]
-    training, test = [row for row in rows if row[0] % 5], [row for row in rows if not row[0] % 5]
-    _, users, books, ratings = zip(*training)
+    kept, test = [row for row in rows if row[0] % 5], [row for row in rows if not row[0] % 5]
+    _, users, books, ratings = zip(*kept)
     scored = np.array([rating for _, user, book, rating in test if user in users and book in books])
     report = learned.als_holdout_error(spark, data_dir).first()
-    assert report[:3] == (len(training), len(test), len(scored))
+    assert report[:3] == (len(kept), len(test), len(scored))
     assert report.baseline_rmse == pytest.approx(np.sqrt(np.mean((scored - np.mean(ratings)) ** 2)))
     assert report.train_rmse < np.std(ratings)
     assert report.train_rmse < report.test_rmse < np.sqrt(np.mean(scored**2))
