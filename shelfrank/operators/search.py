@@ -1,24 +1,30 @@
 """Title search for many keywords at once, as an equi-join on substrings.
 
-Every distinct keyword picks one *anchor*: the substring of its literal text that the fewest titles
-hold. Titles are cut into substrings of the same lengths, and a keyword is tested only against the
-titles that hold its anchor. Keywords are never paired with the whole catalog.
+The catalog is numbered in result order, and a narrow index lists the numbers of the titles that hold each
+substring that was asked for. Every distinct keyword picks one *anchor*: its substring that the fewest titles
+hold. It is tested against those titles in order, in growing ranges, and stops as soon as its page is full.
+So a common keyword costs about a page of tests however large the catalog is. Details are joined last.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import patterns
 from shelfrank.functions.ids import is_blank, nulls_last
 from shelfrank.operators.catalog import CARD
-from shelfrank.operators.ranking import PAGE_SIZE, top_k_per_key
+from shelfrank.operators.ranking import PAGE_SIZE, number_rows, rank_descending, top_k_per_key
 from shelfrank.operators.skew import spread_join, tasks_for
-from shelfrank.sources.scratch import materialize
+from shelfrank.session import concurrently
+from shelfrank.sources.scratch import materialize, measured
 
 # A keyword's anchor has the greatest of these lengths that fits between its wildcards.
 ANCHOR_LENGTHS = (1, 2, 4, 8)
+# A keyword is first tested against this many pages of titles, and then each time against this many times more.
+FIRST_PAGES = 8
+RANGE_GROWTH = 32
 
 
 def search_titles(requests: DataFrame, books: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
@@ -41,21 +47,20 @@ def answer_searches(requests: DataFrame, books: DataFrame, limit: int = PAGE_SIZ
     asked = requests.select("request_id", F.lower("keyword").alias("keyword"))
     longest_run = F.array_max(F.transform(patterns.literal_runs(F.col("keyword")), lambda run: F.length(run)))
     fitting = F.filter(F.lit(list(ANCHOR_LENGTHS)), lambda width: width <= longest_run)
-    keywords = materialize(asked.select("keyword").distinct().withColumn("width", F.array_max(fitting)))
-    widths = {row.width for row in keywords.select("width").distinct().collect()}
-
-    order = nulls_last(*books.columns)
-    titled = books.where(F.col("title").isNotNull()).withColumn("text", F.lower("title"))
-    matches = _anchored_matches(
-        keywords.where(F.col("width").isNotNull()),
-        titled.repartition(tasks_for(books)),
-        sorted(widths - {None}) or ANCHOR_LENGTHS[:1],
+    distinct = asked.select("keyword").distinct().withColumn("width", F.coalesce(F.array_max(fitting), F.lit(0)))
+    (keywords, (widths,)), numbered = concurrently(
+        books.sparkSession,
+        lambda: measured(distinct, F.collect_set("width")),
+        lambda: number_rows(books.where(F.col("title").isNotNull()), nulls_last(*books.columns), "number"),
     )
-    if None in widths:
-        wildcards_only = keywords.where(F.col("width").isNull())
-        matches = matches.unionByName(_length_matches(wildcards_only, titled, order, limit))
 
-    answers = top_k_per_key(matches.drop("text"), ["keyword"], order, limit, "position")
+    titles = numbered.select("number", F.lower("title").alias("text"))
+    matches = _anchored_matches(keywords.where("width > 0"), titles, sorted(set(widths) - {0}) or [1], limit)
+    if 0 in widths:
+        matches = matches.union(_length_matches(keywords.where("width = 0"), titles, limit))
+
+    pages = materialize(top_k_per_key(matches, ["keyword"], ["number"], limit, "position"))
+    answers = materialize(spread_join(pages, numbered, "number"))
     return spread_join(asked, answers, "keyword").select("request_id", "position", *books.columns)
 
 
@@ -66,30 +71,50 @@ def _with_substrings(rows: DataFrame, text: str) -> DataFrame:
     return starts.withColumn("anchor", F.substring(text, F.col("start"), F.col("width")))
 
 
-def _anchored_matches(keywords: DataFrame, titled: DataFrame, widths: Sequence[int]) -> DataFrame:
+def _anchored_matches(keywords: DataFrame, titles: DataFrame, widths: Sequence[int], limit: int) -> DataFrame:
+    """``keyword`` and ``number`` of matching titles, among them each keyword's first ``limit``."""
     runs = keywords.withColumn("run", F.explode(patterns.literal_runs(F.col("keyword"))))
     options = materialize(_with_substrings(runs, "run").select("keyword", "anchor"))
-    held = _with_substrings(titled.withColumn("width", F.explode(F.lit(list(widths)))), "text")
-
-    asked_for = spread_join(held.select("anchor"), options.select("anchor").distinct(), "anchor", "left_semi")
-    counted = spread_join(options, asked_for.groupBy("anchor").count(), "anchor", "left")
-    rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "anchor"))["anchor"]
-    chosen = counted.groupBy("keyword").agg(rarest.alias("anchor"))
-    anchors = materialize(chosen.withColumn("regex", patterns.wildcard_regex(F.col("keyword"))))
-
-    candidates = spread_join(held, anchors, "anchor", right_repeats=True)
-    # A title that holds its anchor twice must still be found only once.
-    is_first = F.position("anchor", "text") == F.col("start")
-    found = F.when(patterns.holds_keyword(F.col("text"), F.col("keyword"), F.col("regex")), is_first)
-    return candidates.where(found).select("keyword", *titled.columns)
-
+    dealt = titles.repartition(tasks_for(titles)).withColumn("width", F.explode(F.lit(list(widths))))
+    held = _with_substrings(dealt, "text").select("anchor", "number")
+    index = materialize(spread_join(held, options.select("anchor").distinct(), "anchor", "left_semi").distinct())
+
+    counted = spread_join(options, index.groupBy("anchor").count(), "anchor", "left").fillna(0, ["count"])
+    chosen = counted.groupBy("keyword").agg(F.min(F.struct("count", "anchor")).alias("rarest"))
+    searching = materialize(
+        chosen.select("keyword", "rarest.*", patterns.wildcard_regex(F.col("keyword")).alias("regex"))
+    )
 
-def _length_matches(keywords: DataFrame, titled: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
+    found, reach = [], FIRST_PAGES * limit
+    holders = top_k_per_key(index, ["anchor"], ["number"], reach)
+    while True:
+        is_match = patterns.holds_keyword(F.col("text"), F.col("keyword"), F.col("regex"))
+        found.append(
+            materialize(_candidates(holders, searching, titles, limit).where(is_match).select("keyword", "number"))
+        )
+        matches = reduce(DataFrame.union, found)
+        served = matches.groupBy("keyword").count().where(F.col("count") >= limit)
+        unserved = searching.where(F.col("count") > reach).join(served, "keyword", "left_anti")
+        searching, (n_left,) = measured(unserved, F.count("*"))
+        if not n_left:
+            return matches
+        needed = spread_join(index, searching.select("anchor").distinct(), "anchor", "left_semi")
+        in_order = rank_descending(needed.withColumn("earliness", -F.col("number")), "anchor", "earliness")
+        holders, reach = in_order.where(F.col("rank").between(reach + 1, reach * RANGE_GROWTH)), reach * RANGE_GROWTH
+
+
+def _candidates(holders: DataFrame, searching: DataFrame, titles: DataFrame, limit: int) -> DataFrame:
+    """The pairs of keyword and title to test. A keyword that is its own anchor needs only one page of holders."""
+    pairs = spread_join(holders, searching, "anchor", right_repeats=True)
+    return spread_join(pairs.where((F.col("keyword") != F.col("anchor")) | (F.col("rank") <= limit)), titles, "number")
+
+
+def _length_matches(keywords: DataFrame, titles: DataFrame, limit: int) -> DataFrame:
     """Enough matches for keywords made of wildcards alone, which only ask for a long enough title."""
     needs = keywords.select("keyword", patterns.fixed_length(F.col("keyword")).alias("length"))
     lengths = needs.agg(F.collect_set("length")).scalar()
-    reached = F.filter("lengths", lambda length: length <= F.length("text"))
-    per_length = top_k_per_key(titled.withColumn("length", F.length("text")), ["length"], order, limit)
-    long_enough = per_length.withColumn("lengths", lengths).select(*titled.columns, F.explode(reached).alias("length"))
-    firsts = top_k_per_key(long_enough, ["length"], order, limit)
-    return spread_join(needs, firsts, "length").select("keyword", *titled.columns)
+    reached = F.filter("lengths", lambda length: length <= F.col("length"))
+    per_length = top_k_per_key(titles.select("number", F.length("text").alias("length")), ["length"], ["number"], limit)
+    long_enough = per_length.withColumn("lengths", lengths).select("number", F.explode(reached).alias("length"))
+    firsts = top_k_per_key(long_enough, ["length"], ["number"], limit)
+    return spread_join(needs, firsts, "length").select("keyword", "number")

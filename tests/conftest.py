@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from shelfrank.operators import packed_lists, skew, top_sums
+from shelfrank.operators import packed_lists, search, skew, top_sums
 from shelfrank.recommenders import also_read, neighbors
 from shelfrank.recommenders.als import top_products, training
 from shelfrank.schemas import SOURCE_TABLES
@@ -16,6 +16,8 @@ TIGHT_LIMITS = [
     (skew, "MIN_PIECE_ROWS", 8),
     (packed_lists, "MAX_ROW_ENTRIES", 5),
     (packed_lists, "MAX_OWNER_ENTRIES", 40),
+    (search, "FIRST_PAGES", 2),
+    (search, "RANGE_GROWTH", 5),
     (top_sums, "FIRST_DEPTH", 2),
     (top_sums, "GROWTH", 3),
     (top_sums, "CONTENDERS_PER_PLACE", 1),
@@ -23,7 +25,8 @@ TIGHT_LIMITS = [
     (neighbors, "MAX_FLAGGED_BOOKS", 4),
     (also_read, "HEAVY_RATER_BOOKS", 10),
     (also_read, "FIRST_DEPTH", 2),
-    (training, "MAX_ROWS_PER_VECTOR", 150),
+    (training, "MAX_ROWS_IN_ONE_BLOCK", 40),
+    (training, "MAX_PAIRS_PER_BLOCK", 150),
     (top_products, "BOOKS_PER_SHARD", 7),
     (top_products, "USERS_PER_GROUP", 40),
     (top_products, "FIRST_IDS", 4),
@@ -52,6 +55,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The smallest folder of source tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the source tables in sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

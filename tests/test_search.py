@@ -60,5 +60,20 @@ def test_random_keywords_over_a_tiny_alphabet(table, tight_limits):
     assert run(table, search.answer_searches, keywords, books, 4) == bag(answers(keywords, books, 4))
 
 
+def test_common_keywords_are_not_tested_against_more_titles_in_a_larger_catalog(table, monkeypatch):
+    tested, candidates = [], search._candidates
+
+    def counting(*arguments):
+        tested.append(candidates(*arguments).count())
+        return candidates(*arguments)
+
+    monkeypatch.setattr(search, "_candidates", counting)
+    keywords = ["e", "the", "the book", "the%of", "book of _"]
+    for n_titles in (50, 5000):
+        books = [(f"{n:05d}", f"The Book of {n}") for n in range(n_titles)]
+        assert run(table, search.answer_searches, keywords, books, 3) == bag(answers(keywords, books, 3))
+    assert tested == [2 * 3 + 3 * 3 * search.FIRST_PAGES] * 2
+
+
 def test_no_requests_give_no_answers(table):
     assert not run(table, search.search_titles, [], BOOKS, 3)
