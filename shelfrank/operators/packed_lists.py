@@ -22,8 +22,7 @@ from shelfrank.kernels.lists import pack_runs, weighted_sums
 from shelfrank.operators.merge import delete_rows
 from shelfrank.operators.ranking import top_k_per_key
 from shelfrank.operators.skew import is_small, spread, spread_join, tasks_for
-from shelfrank.session import concurrently
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, measured
 
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -103,19 +102,12 @@ def _shuffle_to_owners(readings: DataFrame, lists: DataFrame) -> tuple[DataFrame
 
 
 def _loads(readings: DataFrame, lists: DataFrame) -> tuple[int, DataFrame | None]:
-    """About how many entries are read in all, and the owners that need ``n_slices``, if there are any."""
-    per_owner = readings.groupBy("owner").count().agg(F.max("count"), F.sum("count")).fillna(0)
-    per_list = list_lengths(lists).agg(F.max("length"), F.avg("length")).fillna(0)
-    (most_lists, n_readings), (longest, average) = concurrently(lists.sparkSession, per_owner.first, per_list.first)
-    # The true loads take a join, so they are worked out only if this rough bound leaves a doubt.
-    if most_lists * longest <= MAX_OWNER_ENTRIES:
-        return int(n_readings * average), None
-
+    """How many entries are read in all, and the owners that need ``n_slices``, if there are any."""
     sized = spread_join(readings, lists.select("list_id", "size"), "list_id")
-    loads = materialize(sized.groupBy("owner").agg(F.sum("size").alias("load")))
-    heaviest, total = loads.agg(F.max("load"), F.sum("load")).fillna(0).first()
-    if heaviest <= MAX_OWNER_ENTRIES:
-        return total, None
+    per_owner = sized.groupBy("owner").agg(F.sum("size").alias("load"))
+    loads, (heaviest, total) = measured(per_owner, F.max("load"), F.sum("load"))
+    if not total or heaviest <= MAX_OWNER_ENTRIES:
+        return total or 0, None
     n_slices = F.ceil(F.col("load") / MAX_OWNER_ENTRIES).alias("n_slices")
     return total, materialize(loads.select("owner", n_slices).where("n_slices > 1"))
 
@@ -170,6 +162,6 @@ def sum_lists(
     return merge_lists(readings, lists, kernel, f"values array<{kind}>", k)
 
 
-def tagged(rows: DataFrame, family: str) -> DataFrame:
-    """Prefix ``list_id``, so that lists of different families can share a table."""
-    return rows.withColumn("list_id", F.concat(F.lit(f"{family}:"), F.col("list_id").cast("string")))
+def tagged(rows: DataFrame, family: str, column: str = "list_id") -> DataFrame:
+    """Prefix the ids of lists, so that lists of different families can share a table."""
+    return rows.withColumn(column, F.concat(F.lit(f"{family}:"), F.col(column).cast("string")))

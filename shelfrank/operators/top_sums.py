@@ -10,16 +10,18 @@ Lotem and Naor, "Optimal aggregation algorithms for middleware", 2001):
    deeper lists, and in the end no list is cut at all.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.merge import delete_rows, matching_rows
 from shelfrank.operators.packed_lists import best_first, has_whole_values, list_lengths, pack, sum_lists, unpack
 from shelfrank.operators.ranking import top_k_per_key
 from shelfrank.operators.skew import spread_join
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, measured
 
 FIRST_DEPTH = 512
 # Each pass reads this much deeper than the last, and cuts only lists this much longer than its depth.
@@ -30,43 +32,101 @@ CONTENDERS_PER_PLACE = 4
 # the order of a list no longer tells which of two items would win a tie.
 _MIN_TELLING_WEIGHT = 1e-6
 
+# Given distinct items, returns ``list_id``, ``item`` and ``value`` of at least those in all cut lists.
+_LookUp = Callable[[DataFrame], DataFrame]
 
-def top_weighted_sums(
-    weights: DataFrame, lists: DataFrame, k: int, vetoes: DataFrame | None = None, *, positive_only: bool = False
-) -> DataFrame:
-    """Each owner's ``k`` best items as ``owner``, ``rank``, ``item`` and ``total``; ties go by item.
 
-    The inputs are those of :func:`~shelfrank.operators.packed_lists.sum_lists`, with positive weights.
-    ``weights`` is read several times.
+@dataclass(frozen=True)
+class TopSums:
+    """Finds each owner's ``k`` best items as ``owner``, ``rank``, ``item`` and ``total``; ties go by item.
+
+    ``vetoes`` is as in :func:`~shelfrank.operators.packed_lists.sum_lists`. With a ``quality`` below 1 an owner
+    is settled sooner, once each of their items is proved to reach that share of the sum of any other.
     """
-    wanted = F.col("total") > 0 if positive_only else F.lit(True)
-    order = [best_first(F.col("total"), has_whole_values(lists)), "item", "is_bound"]
-    depth, n_contenders = FIRST_DEPTH, CONTENDERS_PER_PLACE * k
-    settled = []
-    while True:
-        long_ids = materialize(list_lengths(lists).where(F.col("length") > GROWTH * depth))
-        if long_ids.isEmpty():
-            settled.append(_entries(sum_lists(weights, lists, k, vetoes)))
-            break
-
-        long_lists = matching_rows(lists, long_ids, ["list_id"])
-        long_entries = unpack(long_lists, "list_id", item="items", value="values").drop("rank")
-        cuts, excesses = _cut(long_entries, depth)
+
+    k: int
+    vetoes: DataFrame | None = None
+    positive_only: bool = False
+    quality: float = 1.0
+
+    def of_lists(self, weights: DataFrame, lists: DataFrame, n_passes: int = 0) -> DataFrame:
+        """The sums of packed ``lists`` under positive ``weights``, both of which are read several times."""
+        depth = FIRST_DEPTH * GROWTH**n_passes
+        long_ids, (n_long,) = measured(list_lengths(lists).where(F.col("length") > GROWTH * depth), F.count("*"))
+        if not n_long:
+            return self._of_whole_lists(weights, lists)
+
+        long_entries = unpack(matching_rows(lists, long_ids, ["list_id"]), "list_id", item="items", value="values")
+        cuts, excesses = _cut(long_entries.drop("rank"), depth)
         visible = delete_rows(lists, long_ids, ["list_id"]).unionByName(excesses)
-        estimates = materialize(sum_lists(weights, visible, n_contenders + 1, vetoes))
+        settled, rest = self._settle(weights, visible, cuts, lambda _: long_entries, n_passes)
+        return settled if rest is None else settled.unionByName(self.of_lists(rest, lists, n_passes + 1))
+
+    def of_summed_lists(self, weights: DataFrame, recipes: DataFrame, parts: DataFrame, depth: int) -> DataFrame:
+        """Like :meth:`of_lists`, where each list is itself a sum of ``parts`` under the weights in ``recipes``.
+
+        Of a long list only the first ``depth`` entries are ever stored. Contenders get their exact sums from the
+        parts, and whole lists are added up only for the owners who are not settled by that.
+        """
+        is_long = F.col("size") > GROWTH * depth
+        marks = {
+            "cut": F.when(is_long, F.greatest(F.get("values", depth - 1), F.lit(0))),
+            "last_item": F.when(is_long, F.get("items", depth - 1)),
+            "size": F.when(is_long, depth).otherwise(F.col("size")),
+        }
+        excess = F.transform(F.slice("values", 1, depth), lambda value: F.greatest(value - F.col("cut"), F.lit(0)))
+        arrays = {
+            "items": F.slice("items", 1, F.col("size")),
+            "values": F.when(F.col("cut").isNull(), F.col("values")).otherwise(excess),
+        }
+        best = sum_lists(recipes, parts, GROWTH * depth + 1).withColumnRenamed("owner", "list_id")
+        heads, (n_long,) = measured(best.withColumns(marks).withColumns(arrays), F.count("cut"))
+        visible, cuts = heads.drop("cut", "last_item"), heads.select("list_id", "cut", "last_item").where("cut >= 0")
+        if not n_long:
+            return self._of_whole_lists(weights, visible)
+
+        settled, rest = self._settle(weights, visible, cuts, partial(_summed_entries, recipes, parts, cuts), 0)
+        if rest is None:
+            return settled
+        needed = materialize(matching_rows(recipes, rest.select("list_id").distinct().toDF("owner"), ["owner"]))
+        lists = materialize(sum_lists(needed, parts).withColumnRenamed("owner", "list_id"))
+        return settled.unionByName(self.of_lists(rest, lists, n_passes=1))
+
+    def _is_wanted(self) -> Column:
+        return F.col("total") > 0 if self.positive_only else F.lit(True)
+
+    def _of_whole_lists(self, weights: DataFrame, lists: DataFrame) -> DataFrame:
+        return _entries(sum_lists(weights, lists, self.k, self.vetoes)).where(self._is_wanted())
+
+    def _settle(
+        self, weights: DataFrame, visible: DataFrame, cuts: DataFrame, look_up: _LookUp, n_passes: int
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """One pass: the results of the owners that it settles, and the weights of the others if there are any."""
+        n_contenders = CONTENDERS_PER_PLACE * self.k * GROWTH**n_passes
+        estimates = materialize(sum_lists(weights, visible, n_contenders + 1, self.vetoes))
         cut_weights = materialize(spread_join(weights, cuts, "list_id"))
-        whole = delete_rows(estimates, cut_weights.select("owner").distinct(), ["owner"])
-        settled.append(_entries(whole).where(F.col("rank") <= k))
-
-        field = _sums_and_bounds(estimates, cut_weights, long_entries, n_contenders)
-        ranked = materialize(top_k_per_key(field.where(wanted), ["owner"], order, k))
-        unsettled = ranked.where("is_bound").select("owner")
-        settled.append(ranked.join(unsettled, "owner", "left_anti").drop("is_bound"))
-        if unsettled.isEmpty():
-            break
-        weights = materialize(matching_rows(weights, unsettled.distinct(), ["owner"]))
-        depth, n_contenders = depth * GROWTH, n_contenders * GROWTH
-    return reduce(DataFrame.unionByName, settled).where(wanted)
+        uncut = _entries(estimates.join(cut_weights, "owner", "left_anti")).where(F.col("rank") <= self.k)
+
+        field = _sums_and_bounds(estimates, cut_weights, look_up, n_contenders).where(self._is_wanted())
+        value = F.col("total")
+        if self.quality < 1:
+            value = value * F.when(F.col("is_bound") & (value > 0), self.quality).otherwise(1)
+        order = [best_first(value, has_whole_values(visible)), "item", "is_bound"]
+        ranked, (n_open,) = measured(top_k_per_key(field, ["owner"], order, self.k), F.count_if("is_bound"))
+        settled = uncut.where(self._is_wanted()).unionByName(ranked.drop("is_bound"))
+        if not n_open:
+            return settled, None
+        unsettled = ranked.where("is_bound")
+        rest = materialize(matching_rows(weights, unsettled.select("owner").distinct(), ["owner"]))
+        return settled.join(unsettled, "owner", "left_anti"), rest
+
+
+def _summed_entries(recipes: DataFrame, parts: DataFrame, list_ids: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``value`` of the given items in the given lists, added up from their parts."""
+    used = matching_rows(recipes, list_ids.withColumnRenamed("list_id", "owner"), ["owner"])
+    entries = matching_rows(unpack(parts, "list_id", item="items", value="values"), materialize(items), ["item"])
+    terms = spread_join(used, entries, "list_id", right_repeats=True).groupBy(F.col("owner").alias("list_id"), "item")
+    return materialize(terms.agg(F.sum(F.col("weight") * F.col("value")).alias("value")))
 
 
 def _entries(sums: DataFrame) -> DataFrame:
@@ -84,9 +144,7 @@ def _cut(entries: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
     return cuts, pack(heads.withColumn("excess", excess), "list_id", "item", values="excess")
 
 
-def _sums_and_bounds(
-    estimates: DataFrame, cut_weights: DataFrame, long_entries: DataFrame, n_contenders: int
-) -> DataFrame:
+def _sums_and_bounds(estimates: DataFrame, cut_weights: DataFrame, look_up: _LookUp, n_contenders: int) -> DataFrame:
     """Exact sums for each owner's contenders, and two rows marked ``is_bound`` that cap all other items."""
     last_item = F.when(F.min("weight") >= _MIN_TELLING_WEIGHT, F.min("last_item"))
     slack = F.sum(F.col("weight") * F.col("cut"))
@@ -101,7 +159,8 @@ def _sums_and_bounds(
     contenders = seen.where(F.col("rank") <= n_contenders).drop("rank")
     lookups = spread_join(cut_weights, contenders.drop("total"), "owner")
     below_cut = F.col("weight") * F.least("value", "cut")
-    found = spread_join(lookups, long_entries, ["list_id", "item"]).select("owner", "item", below_cut)
+    values = look_up(contenders.select("item").distinct())
+    found = spread_join(lookups, values, ["list_id", "item"]).select("owner", "item", below_cut)
     exact = contenders.union(found).groupBy("owner", "item").agg(F.sum("total").alias("total"))
     bounds = unread.union(runner_up).withColumn("is_bound", F.lit(True))
     return exact.withColumn("is_bound", F.lit(False)).union(bounds)

@@ -20,7 +20,7 @@ def run(spark, weights, entries, k, vetoed=()):
     lists = pack(frame(spark, "id string, item string, value long", entries), "id", "item", values="value")
     vetoes = pack(frame(spark, "owner string, item string", vetoed), "owner", "item") if vetoed else None
     readings = frame(spark, "owner string, list_id string, weight long", weights)
-    return top_sums.top_weighted_sums(readings, lists, k, vetoes)
+    return top_sums.TopSums(k, vetoes).of_lists(readings, lists)
 
 
 def check_random_lists(spark, values):
