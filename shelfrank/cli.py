@@ -9,11 +9,14 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.ids import with_book_keys
-from shelfrank.operators.ratings import SAMPLE_SEED, SAMPLE_SIZE, complete_ratings
-from shelfrank.plans import changing, exporting, loading, modelling, publishing
+from shelfrank.operators.ranking import PAGE_SIZE, one_page
+from shelfrank.operators.ratings import SAMPLE_SEED, SAMPLE_SIZE
+from shelfrank.operators.search import search_titles
+from shelfrank.plans import changing, exporting, loading, modelling, publishing, serving
+from shelfrank.plans.events import apply_events
 from shelfrank.queries import all_queries
-from shelfrank.recommenders import als, user_cf
-from shelfrank.recommenders.als import serving
+from shelfrank.recommenders import als, also_read, user_cf
+from shelfrank.recommenders.als.serving import N_BOOKS
 from shelfrank.schemas import SOURCE_TABLES, TABLE_KEYS
 from shelfrank.session import build_session
 from shelfrank.sources.database import configured_database
@@ -28,6 +31,8 @@ T = TypeVar("T")
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 
+_SAMPLED_RECS = "sampled_recs_csv"
+
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
     """Register a subcommand. Its first parameter, if any, is the session or the warehouse named by ``--target``."""
@@ -45,6 +50,10 @@ def _read(spark: SparkSession, path: str, like: str) -> DataFrame:
     return with_book_keys(spark.read.schema(SOURCE_TABLES[like]).parquet(path))
 
 
+def _read_users(spark: SparkSession, path: str) -> DataFrame | None:
+    return spark.read.schema("user_id string").parquet(path) if path else None
+
+
 def _deliver(rows: DataFrame, output: str) -> None:
     if output:
         rows.write.parquet(output)
@@ -88,7 +97,7 @@ def check_dump(target: Warehouse, dump: str, encoding: str = "UTF-8") -> None:
 @command
 def refresh_recs(target: Warehouse, dump: str, encoding: str = "UTF-8") -> None:
     """Replace the stored recommendations with those of a dump."""
-    loading.refresh_recs(dump, target, encoding)
+    loading.refresh_recs(dump, target, encoding, cautious=True)
 
 
 @command
@@ -114,6 +123,13 @@ def change(target: Warehouse, name: str, feed: str, batch_name: str = "") -> Non
     chosen.apply(_read(target.spark, feed, chosen.feed), target, batch_name)
 
 
+@command
+def apply_feeds(target: Warehouse, actions: str, changes: str, batch_name: str = "") -> None:
+    """Apply Parquet batches of reader actions and catalog changes to all five tables, in the order they happened."""
+    feeds = _read(target.spark, actions, "reader_actions"), _read(target.spark, changes, "catalog_changes")
+    apply_events(*feeds, target, batch_name and f"apply-feeds-{batch_name}")
+
+
 @command
 def upsert_ratings(target: Warehouse, feed: str, batch_name: str = "") -> None:
     """Merge the star ratings in a Parquet batch of reader actions."""
@@ -132,11 +148,17 @@ def sample_recs(
     target: Warehouse, sample_size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED, list_length: int = user_cf.N_BOOKS
 ) -> None:
     """Write a recommendations file for a sample of raters, and print the folder."""
-    files = target.files("sampled_recs_csv")
+    files = target.files(_SAMPLED_RECS)
     publishing.write_sampled_batch(target.read("ratings"), files, sample_size, seed, list_length)
     print(files.latest())
 
 
+@command
+def publish_recs(target: Warehouse, files: str = "", keep_history: bool = False) -> None:
+    """Store a folder of recommendation files, by default the last one from sample-recs."""
+    publishing.publish_recs_file(files or target.files(_SAMPLED_RECS).latest(), target, keep_history=keep_history)
+
+
 @command
 def rebuild_recs(target: Warehouse, keep_history: bool = False) -> None:
     """Recompute everyone's recommendations, and replace the stored ones or merge into them."""
@@ -158,14 +180,20 @@ def train(
     reg: float = als.Settings.reg,
     seed: int = als.Settings.seed,
 ) -> None:
-    """Train the model on the warehouse's ratings and save it."""
-    modelling.train_model(target.read("ratings"), target, als.Settings(rank, iterations, reg, seed))
+    """Train the model on the warehouse's ratings, posted ones too, and save it."""
+    modelling.train_model(modelling.training_ratings(target), target, als.Settings(rank, iterations, reg, seed))
+
+
+@command
+def retrain(target: Warehouse) -> None:
+    """Train again on all present ratings, with the saved model's settings."""
+    modelling.retrain(target)
 
 
 @command
 def tune(target: Warehouse) -> None:
     """Choose rank and regularisation by held-out error, and save the best model."""
-    modelling.choose_settings(target.read("ratings"), target).show()
+    modelling.choose_settings(modelling.all_ratings(target), target).show()
 
 
 @command
@@ -176,25 +204,53 @@ def start_model(target: Warehouse, dump: str, output: str = "") -> None:
 
 @command
 def add_ratings(target: Warehouse, posts: str, batch_name: str = "") -> None:
-    """Append a Parquet batch of rating posts and retrain."""
-    modelling.start_training_ratings(target.read("ratings"), target)
-    posted = modelling.accept_posts(_read(target.spark, posts, "rating_posts"), target, batch_name)
-    modelling.append_and_retrain(posted, target, label=batch_name)
+    """Store a Parquet batch of rating posts and retrain with the saved model's settings."""
+    modelling.accept_posts(_read(target.spark, posts, "rating_posts"), target, batch_name)
+    modelling.retrain(target, batch_name)
 
 
 @command
 def fold_in(target: Warehouse, posts: str) -> None:
-    """Refit the saved vectors of the users in a Parquet batch of rating posts, without retraining."""
-    posted = modelling.accept_posts(_read(target.spark, posts, "rating_posts"), target)
-    appended = modelling.training_ratings(target)
-    modelling.fold_in_posts(posted, appended.read() if appended.exists() else target.read("ratings"), target)
+    """Store a Parquet batch of rating posts and refit only the posters' vectors."""
+    modelling.fold_in_posts(_read(target.spark, posts, "rating_posts"), target)
+
+
+@command
+def recommend(target: Warehouse, users: str = "", k: int = N_BOOKS, unseen: bool = False, output: str = "") -> None:
+    """The best books by the saved model, for every trained user or a Parquet table of user_id."""
+    _deliver(serving.learned_lists(target, _read_users(target.spark, users), k, unseen=unseen), output)
+
+
+@command
+def also_read_lists(target: Warehouse, users: str = "", k: int = also_read.N_BOOKS, output: str = "") -> None:
+    """The best books by browsing history, for every user or a Parquet table of user_id."""
+    _deliver(serving.also_read_lists(target, _read_users(target.spark, users), k), output)
+
+
+@command
+def refresh_also_read(target: Warehouse) -> None:
+    """Recompute the standing lists from which the also-read stream answers."""
+    recommendations.refresh_also_read_lists(target)
+
+
+@command
+def page(target: Warehouse, name: str, users: str = "", output: str = "") -> None:
+    """The history, cart or stored page, for every user or a Parquet table of user_id."""
+    _choose(serving.USER_PAGES, name)
+    _deliver(serving.user_page(target, name, _read_users(target.spark, users)), output)
+
+
+@command
+def search(target: Warehouse, requests: str, output: str = "") -> None:
+    """Search the warehouse's titles for each keyword in a Parquet table of requests."""
+    _deliver(search_titles(_read(target.spark, requests, "page_requests"), target.read("books")), output)
 
 
 @command
-def recommend(target: Warehouse, k: int = serving.N_BOOKS, unseen: bool = False, output: str = "") -> None:
-    """Every trained user's best books, from the saved model."""
-    rated = complete_ratings(target.read("ratings")) if unseen else None
-    _deliver(serving.best_books(modelling.saved_model(target), target.read("books"), k, exclude=rated), output)
+def browse(target: Warehouse, name: str, number: int = 0) -> None:
+    """Show one of the first pages of a table, in a stable order."""
+    _choose(TABLE_KEYS, name)
+    one_page(target.read(name), number).show(PAGE_SIZE, truncate=40)
 
 
 @command
@@ -208,29 +264,36 @@ def stream(
     target: Warehouse,
     name: str,
     feed: str,
+    second_feed: str = "",
     interval: str = "",
-    max_delay: str = "",
     files_per_batch: int = 0,
     state_partitions: int = 0,
 ) -> None:
-    """Follow a folder of feed files: until caught up, or for good with an interval such as "1 minute"."""
-    runner = Runner(target, interval or None, max_delay or None, state_partitions or None)
-    events, table = partial(read_feed, target.spark, feed, files_per_batch=files_per_batch), target.read
+    """Follow a folder of feed files: until caught up, or for good with an interval such as "1 minute".
+
+    The second feed holds the catalog changes for "site" and the page requests for "live-also-read".
+    """
+    runner = Runner(target, interval or None, state_partitions or None)
+    events, more = (
+        partial(read_feed, target.spark, path, files_per_batch=files_per_batch) for path in (feed, second_feed)
+    )
+    ratings = partial(target.read, "ratings")
     starters = {
-        "site": lambda: tables.follow_site(events("reader_actions"), table("books"), runner),
-        "views": lambda: [tables.follow_views(events("reader_actions"), table("books"), runner, whole_points=False)],
-        "accounts": lambda: [tables.follow_accounts(events("reader_actions"), runner)],
-        "catalog": lambda: [tables.follow_catalog(events("catalog_changes"), runner)],
-        "book-stats": lambda: [recommendations.follow_book_stats(events("rating_posts"), table("ratings"), runner)],
-        "popular": lambda: [recommendations.follow_popular_books(events("reader_actions"), table("ratings"), runner)],
-        "model": lambda: [recommendations.follow_model(events("rating_posts"), table("ratings"), runner)],
-        "also-read": lambda: [
-            recommendations.answer_also_read(
-                events("page_requests"), table("stored_recs"), table("ratings"), table("books"), runner
-            )
-        ],
+        "site": lambda: tables.follow_site(
+            events("reader_actions"), more("catalog_changes") if second_feed else None, runner
+        ),
+        "views": lambda: tables.follow_half_point_views(events("reader_actions"), runner),
+        "accounts": lambda: tables.follow_accounts(events("reader_actions"), runner),
+        "catalog": lambda: tables.follow_catalog(events("catalog_changes"), runner),
+        "book-stats": lambda: recommendations.follow_book_stats(events("rating_posts"), ratings(), runner),
+        "popular": lambda: recommendations.follow_popular_books(events("reader_actions"), ratings(), runner),
+        "model": lambda: recommendations.follow_model(events("rating_posts"), runner),
+        "also-read": lambda: recommendations.answer_also_read(events("page_requests"), runner),
+        "live-also-read": lambda: recommendations.follow_also_read(
+            events("reader_actions"), more("page_requests"), runner
+        ),
     }
-    wait_for(*_choose(starters, name)())
+    wait_for(_choose(starters, name)())
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -54,30 +54,24 @@ def remove_items(carts: DataFrame, actions: DataFrame) -> DataFrame:
     return delete_rows(carts, _cart_actions(actions, REMOVE).select(PAIR).distinct(), PAIR)
 
 
-def cart_outcomes(actions: DataFrame) -> DataFrame:
-    """All that matters of each pair's history: ``ever_removed`` and ``ends_added``. Also works on a stream."""
+def last_cart_actions(actions: DataFrame) -> DataFrame:
+    """All that matters of each pair's history: ``added_at`` and ``removed_at``. Two such tables merge by maximum."""
 
     def last(kind: str) -> Column:
         return F.max(F.when(F.col("action") == kind, stamp("event_id")))
 
-    return (
-        _cart_actions(actions, ADD, REMOVE)
-        .groupBy(PAIR)
-        .agg(
-            last(REMOVE).isNotNull().alias("ever_removed"),
-            happened_after(last(ADD), last(REMOVE)).alias("ends_added"),
-        )
-    )
+    changes = _cart_actions(actions, ADD, REMOVE)
+    return changes.groupBy(PAIR).agg(last(ADD).alias("added_at"), last(REMOVE).alias("removed_at"))
 
 
-def apply_outcomes(carts: DataFrame, outcomes: DataFrame) -> DataFrame:
+def apply_last_actions(carts: DataFrame, last_actions: DataFrame) -> DataFrame:
     """A removal clears the pair's old rows, and a final addition leaves it with at least one."""
-    cleared = delete_rows(carts, outcomes.where("ever_removed"), PAIR)
-    added = outcomes.where("ends_added")
-    never_removed = added.where(~F.col("ever_removed"))
-    return append_rows(cleared, added.where("ever_removed").union(absent_rows(carts, never_removed, PAIR)))
+    ever_removed = F.col("removed_at").isNotNull()
+    cleared = delete_rows(carts, last_actions.where(ever_removed), PAIR)
+    added = last_actions.where(happened_after(F.col("added_at"), F.col("removed_at")))
+    return append_rows(cleared, added.where(ever_removed).union(absent_rows(carts, added.where(~ever_removed), PAIR)))
 
 
 def replay_actions(carts: DataFrame, actions: DataFrame) -> DataFrame:
     """The carts after additions and removals, applied in the order they happened."""
-    return apply_outcomes(carts, cart_outcomes(actions))
+    return apply_last_actions(carts, last_cart_actions(actions))

@@ -61,6 +61,12 @@ def _changes_of(changes: DataFrame, action: str) -> DataFrame:
     return changes.where((F.col("action") == action) & F.col("book_id").isNotNull())
 
 
+def listing_events(changes: DataFrame) -> DataFrame:
+    """Each addition and deletion, and whether it leaves its book ``listed``."""
+    events = changes.where(F.col("action").isin("add_book", "delete_book") & F.col("book_id").isNotNull())
+    return events.select("book_id", "ts", "change_id", (F.col("action") == "add_book").alias("listed"))
+
+
 def new_books(changes: DataFrame, cover: str = PLACEHOLDER_COVER) -> DataFrame:
     """One catalog row for each distinct addition, with its stamp in ``added_at``."""
     added = _changes_of(changes, "add_book").withColumn("added_at", stamp("change_id"))

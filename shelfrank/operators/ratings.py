@@ -7,9 +7,9 @@ A rating of 0 means "read, but not scored". It counts everywhere unless a job as
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.ids import all_present, stamp
+from shelfrank.functions.ids import all_present, nulls_last, stamp
 from shelfrank.functions.scores import mean_to_hundredths, stars_to_rating
-from shelfrank.operators.merge import delete_rows, matching_rows, upsert_rows
+from shelfrank.operators.merge import upsert_rows
 from shelfrank.operators.ranking import number_rows, top_k
 from shelfrank.schemas import PAIR
 
@@ -32,14 +32,8 @@ def nonzero_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def earliest_ratings(ratings: DataFrame, n: int = WORKING_SET_ROWS) -> DataFrame:
-    """The first ``n`` non-zero ratings in load order."""
-    return nonzero_ratings(ratings).orderBy("seq").limit(n)
-
-
-def split_ratings(ratings: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of the given users, and the rows of everyone else."""
-    wanted = users.select("user_id").distinct()
-    return matching_rows(ratings, wanted, ["user_id"]), delete_rows(ratings, wanted, ["user_id"])
+    """The first ``n`` non-zero ratings in load order. Rows added since the load have no ``seq`` and come last."""
+    return nonzero_ratings(ratings).orderBy(*nulls_last("seq", *PAIR, "rating")).limit(n)
 
 
 def rating_counts(ratings: DataFrame, key: str) -> DataFrame:
@@ -129,10 +123,20 @@ def is_invalid_rating() -> Column:
     return (F.col("action") == "rate") & ~_is_valid_rating()
 
 
+def last_rate_actions(actions: DataFrame) -> DataFrame:
+    """The stamp and stars of each pair's ``last`` valid ``rate`` action. Two such tables merge by maximum."""
+    rated = actions.where((F.col("action") == "rate") & _is_valid_rating())
+    return rated.groupBy(PAIR).agg(F.max(F.struct(stamp("event_id").alias("at"), "stars")).alias("last"))
+
+
+def star_ratings(last_actions: DataFrame) -> DataFrame:
+    """The ``rating`` that each of :func:`last_rate_actions` gives its pair."""
+    return last_actions.select(*PAIR, stars_to_rating(F.col("last.stars")).alias("rating"))
+
+
 def latest_star_ratings(actions: DataFrame) -> DataFrame:
     """The ``rating`` from each pair's last valid ``rate`` action. Also works on a stream."""
-    rated = actions.where((F.col("action") == "rate") & _is_valid_rating())
-    return rated.groupBy(PAIR).agg(stars_to_rating(F.max_by("stars", stamp("event_id"))).alias("rating"))
+    return star_ratings(last_rate_actions(actions))
 
 
 def merge_star_ratings(ratings: DataFrame, actions: DataFrame) -> DataFrame:

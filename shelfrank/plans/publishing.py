@@ -29,6 +29,16 @@ def write_sampled_batch(
     return read_recs_csv(target.spark, target.latest())
 
 
+def publish_recs_file(folder: str, target: Warehouse, *, keep_history: bool = False) -> DataFrame:
+    """Store a recommendations file such as a sampled batch, scaled to a best of 10, and return the table.
+
+    It replaces the stored rows, or with ``keep_history`` is merged into them.
+    """
+    table, fresh = target.table("stored_recs"), with_book_keys(read_recs_csv(target.spark, folder))
+    table.replace(stored.merge_fresh(table.read(), fresh) if keep_history else stored.rescale(fresh))
+    return table.read()
+
+
 def rebuild_recs(ratings: DataFrame, target: Warehouse) -> DataFrame:
     """Replace the stored recommendations with everyone's fresh ones, scaled to a best of 10."""
     table = target.table("stored_recs")

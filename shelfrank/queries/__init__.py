@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.queries import also_read, changes, collaborative, learned, loading, pages, statistics, streams
+from shelfrank.queries import also_read, changes, collaborative, learned, live_site, loading, pages, statistics, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -20,7 +20,7 @@ def all_queries() -> dict[str, Query]:
     """Every query by name."""
     return {
         name: function
-        for module in (loading, pages, statistics, changes, also_read, collaborative, learned, streams)
+        for module in (loading, pages, statistics, changes, also_read, collaborative, learned, streams, live_site)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -44,12 +44,14 @@ merged_ratings AS (
     FROM all_ratings r FULL JOIN last_stars s USING (user_id, book_id)
 )"""
 
-# The stored recommendations after the views, scored in both ways.
-VIEWED_RECS = """
+
+def viewed_recs(counts: str) -> str:
+    """Defines the stored recommendations after each view ``a`` that ``counts``, scored in both ways."""
+    return f"""
 viewed AS (
     SELECT user_id, book_id, count(*) AS n_views,
            (SELECT coalesce(max(score), 0) FROM recs r WHERE r.user_id = a.user_id AND r.book_id = a.book_id) AS s
-    FROM pair_actions a WHERE action = 'view' AND book_id IN (SELECT book_id FROM listed) GROUP BY user_id, book_id
+    FROM pair_actions a WHERE action = 'view' AND {counts} GROUP BY user_id, book_id
 ),
 viewed_recs AS (
     SELECT user_id, book_id,
@@ -59,6 +61,9 @@ viewed_recs AS (
 )"""
 
 
+VIEWED_RECS = viewed_recs("book_id IN (SELECT book_id FROM listed)")
+
+
 def rescaled(source: str) -> str:
     """A subquery: ``source`` with its score in ``old_score``, and scaled to a best of 10 in ``score``."""
     return f"""(

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.operators.carts import ADD, REMOVE
 from shelfrank.operators.merge import stack
-from shelfrank.plans.modelling import saved_model
+from shelfrank.operators.skew import tasks_for
+from shelfrank.plans.modelling import posted_table, saved_model
 from shelfrank.queries.changes import (
     APPLY_VIEWS_HALF_POINT_SQL,
     REPLAY_ACCOUNT_ACTIONS_SQL,
@@ -21,16 +23,18 @@ from shelfrank.streaming import recommendations, tables
 from shelfrank.streaming.runner import Runner, wait_for
 
 
-def _runner(target: Warehouse) -> Runner:
-    return Runner(target, state_partitions=target.spark.sparkContext.defaultParallelism)
+def _stateful_runner(target: Warehouse, log: DataFrame) -> Runner:
+    """A runner whose state has as many partitions as the size of the logged feed calls for."""
+    return Runner(target, state_partitions=tasks_for(log))
 
 
 def stream_site_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings, browsing scores, carts and readers, kept current from the feed of reader actions."""
-    site = Site(spark, data_dir)
-    target = Warehouse.trial_copy(site, *tables.SITE_TABLES)
-    wait_for(*tables.follow_site(replay_feed(site, "reader_actions"), site["books"], _runner(target)))
-    written = [target.read(name).withColumn("table_name", F.lit(name)) for name in tables.SITE_TABLES]
+    """Ratings, browsing scores, carts and sign-ups, kept current from the feed of reader actions."""
+    site, kept = Site(spark, data_dir), ("ratings", "stored_recs", "carts", "readers")
+    target = Warehouse.trial_copy(site, *kept, "books")
+    actions = replay_feed(site, "reader_actions").where(F.col("action").isin("rate", "view", ADD, REMOVE, "register"))
+    wait_for(tables.follow_site(actions, None, Runner(target)))
+    written = [target.read(name).withColumn("table_name", F.lit(name)) for name in kept]
     return stack(*written).select("table_name", "user_id", "book_id", "rating", "score", "location", "age")
 
 
@@ -46,9 +50,9 @@ UNION ALL BY NAME SELECT 'readers' AS table_name, user_id, location, age FROM si
 def stream_view_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored scores that gain half a point per view as views arrive, each view exactly once."""
     site = Site(spark, data_dir)
-    target = Warehouse.trial_copy(site, "stored_recs")
-    actions = replay_feed(site, "reader_actions")
-    wait_for(tables.follow_views(actions, site["books"], _runner(target), whole_points=False))
+    target = Warehouse.trial_copy(site, "stored_recs", "books")
+    runner = _stateful_runner(target, site["reader_actions"])
+    wait_for(tables.follow_half_point_views(replay_feed(site, "reader_actions"), runner))
     return target.read("stored_recs")
 
 
@@ -59,7 +63,7 @@ def stream_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readers, kept current from sign-ups, edits and deletions that may arrive out of order."""
     site = Site(spark, data_dir)
     target = Warehouse.trial_copy(site, "readers")
-    wait_for(tables.follow_accounts(replay_feed(site, "reader_actions"), _runner(target)))
+    wait_for(tables.follow_accounts(replay_feed(site, "reader_actions"), Runner(target)))
     return target.read("readers")
 
 
@@ -70,7 +74,7 @@ def stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog, kept current from additions and deletions that may arrive out of order."""
     site = Site(spark, data_dir)
     target = Warehouse.trial_copy(site, "books")
-    wait_for(tables.follow_catalog(replay_feed(site, "catalog_changes"), _runner(target)))
+    wait_for(tables.follow_catalog(replay_feed(site, "catalog_changes"), Runner(target)))
     return target.read("books")
 
 
@@ -80,7 +84,8 @@ STREAM_CATALOG_SQL = REPLAY_CATALOG_CHANGES_SQL
 def stream_book_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's rating count, mean and eligibility, kept current as posted ratings arrive."""
     site, target = Site(spark, data_dir), Warehouse.in_scratch(spark)
-    wait_for(recommendations.follow_book_stats(replay_feed(site, "rating_posts"), site["ratings"], _runner(target)))
+    runner = _stateful_runner(target, site["rating_posts"])
+    wait_for(recommendations.follow_book_stats(replay_feed(site, "rating_posts"), site["ratings"], runner))
     return recommendations.book_stats(target).read().drop("rating_sum")
 
 
@@ -94,8 +99,8 @@ FROM (SELECT * FROM posted UNION ALL BY NAME SELECT * FROM rated) GROUP BY book_
 def stream_popular_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most popular books, kept current while star ratings arrive and overwrite earlier ones."""
     site, target = Site(spark, data_dir), Warehouse.in_scratch(spark)
-    actions = replay_feed(site, "reader_actions")
-    wait_for(recommendations.follow_popular_books(actions, site["ratings"], _runner(target)))
+    runner = _stateful_runner(target, site["reader_actions"])
+    wait_for(recommendations.follow_popular_books(replay_feed(site, "reader_actions"), site["ratings"], runner))
     return recommendations.popular_books(target).read()
 
 
@@ -109,9 +114,9 @@ GROUP BY book_id QUALIFY rank <= 10
 
 def stream_also_read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to a stream of requests for the also-read page."""
-    site, target = Site(spark, data_dir), Warehouse.in_scratch(spark)
-    standing = site["stored_recs"], site["ratings"], site["books"]
-    wait_for(recommendations.answer_also_read(replay_feed(site, "page_requests"), *standing, _runner(target)))
+    site = Site(spark, data_dir)
+    target = Warehouse.trial_copy(site, "stored_recs", "ratings", "books")
+    wait_for(recommendations.answer_also_read(replay_feed(site, "page_requests"), Runner(target)))
     return recommendations.also_read_answers(target).read()
 
 
@@ -123,9 +128,10 @@ WHERE route = 'guess' AND lists.book_id IN (SELECT book_id FROM listed)
 
 def stream_als_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five books for every poster, from a model that is retrained after each batch of posts."""
-    site, target = Site(spark, data_dir), Warehouse.in_scratch(spark)
-    wait_for(recommendations.follow_model(replay_feed(site, "rating_posts"), site["ratings"], _runner(target)))
+    site = Site(spark, data_dir)
+    target = Warehouse.trial_copy(site, "ratings")
+    wait_for(recommendations.follow_model(replay_feed(site, "rating_posts"), Runner(target)))
     model = saved_model(target)
-    best = best_books(model, site["books"], users=target.read("posters").distinct())
+    best = best_books(model, site["books"], users=posted_table(target).read().select("user_id").distinct())
     user_rows = model.users.select("user_id", F.col("n_ratings").alias("user_rows"))
     return best.join(user_rows, "user_id").select("user_id", "rank", "user_rows", "book_id", "prediction")

@@ -37,15 +37,13 @@ def fit_side(ratings: DataFrame, key: str, other_side: DataFrame, settings: Sett
     return systems.mapInArrow(solve, f"{key} string, n_ratings bigint, factors array<float>")
 
 
-def fold_in(model: TasteModel, trained_on: DataFrame, new_ratings: DataFrame) -> tuple[TasteModel, DataFrame]:
-    """Refit the users who have new ratings of trained books, newcomers too. Book vectors stay as they are.
+def fold_in(model: TasteModel, ratings: DataFrame, chosen: DataFrame) -> tuple[TasteModel, DataFrame]:
+    """Refit the distinct ``chosen`` users, newcomers too, to all their ratings of trained books.
 
-    Returns the updated model and the refitted users' rows of it.
+    Book vectors stay as they are. Returns the updated model and the refitted users' rows of it.
     """
-    columns = [*PAIR, (F.col("rating") - model.offset).alias("rating")]
-    fresh = materialize(matching_rows(new_ratings.select(columns), model.books, ["book_id"]))
-    posters = fresh.select("user_id").distinct()
-    earlier = matching_rows(complete_ratings(trained_on).select(columns), posters, ["user_id"])
-    refitted = materialize(fit_side(materialize(earlier.union(fresh)), "user_id", model.books, model.settings))
+    centred = complete_ratings(ratings).select(*PAIR, (F.col("rating") - model.offset).alias("rating"))
+    theirs = materialize(matching_rows(centred, chosen, ["user_id"]))
+    refitted = materialize(fit_side(theirs, "user_id", model.books, model.settings))
     users = model.users.join(refitted, "user_id", "left_anti").unionByName(refitted)
     return replace(model, users=users), refitted

@@ -36,23 +36,35 @@ class Database:
     connections: int = 8
     batch_size: int = 10_000
 
-    def write_table(self, name: str, rows: DataFrame, *, keep_definition: bool = False) -> None:
+    def write_table(self, name: str, rows: DataFrame, *, keep_definition: bool = False, sliced: bool = False) -> None:
         """Replace a table's content in batched inserts, creating the table if need be.
 
-        With ``keep_definition`` an existing table is truncated rather than dropped, so its indexes stay.
+        With ``keep_definition`` an existing table is truncated rather than dropped, so its indexes stay. Only
+        if ``sliced`` does the table get a further column, by which it can be read back in parallel.
         """
-        row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        sliced = rows.withColumn(SLICE_COLUMN, F.pmod(row_hash, F.lit(N_SLICES)).cast("int"))
-        writer = sliced.write.options(numPartitions=self.connections, batchsize=self.batch_size)
+        if sliced:
+            row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+            rows = rows.withColumn(SLICE_COLUMN, F.pmod(row_hash, F.lit(N_SLICES)).cast("int"))
+        writer = rows.write.options(numPartitions=self.connections, batchsize=self.batch_size)
         writer.option("truncate", keep_definition).jdbc(self.url, name, "overwrite", dict(self.options))
 
-    def read_table(self, name: str) -> DataFrame:
-        """A whole table, over several connections if :meth:`write_table` made it."""
+    def read_table(self, name: str, partition_column: str | None = None) -> DataFrame:
+        """A whole table, over several connections by ranges of a numeric, date or time ``partition_column``.
+
+        A sliced table needs none. Any other is read over one connection without it.
+        """
         table = self._reader().load(dbtable=name)
-        if SLICE_COLUMN not in table.columns:
+        if partition_column is not None:
+            ends = table.select(partition_column).dropna()
+            lowest, highest = (ends.orderBy(order(partition_column)).first() for order in (F.asc, F.desc))
+            if lowest is None:
+                return table
+            ranges = {"partitionColumn": partition_column, "lowerBound": lowest[0], "upperBound": highest[0]}
+        elif SLICE_COLUMN in table.columns:
+            ranges = {"partitionColumn": SLICE_COLUMN, "lowerBound": 0, "upperBound": N_SLICES}
+        else:
             return table
-        slices = {"partitionColumn": SLICE_COLUMN, "lowerBound": 0, "upperBound": N_SLICES}
-        return self._reader().load(dbtable=name, numPartitions=self.connections, **slices).drop(SLICE_COLUMN)
+        return self._reader().load(dbtable=name, numPartitions=self.connections, **ranges).drop(SLICE_COLUMN)
 
     def read_query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs, over one connection."""

@@ -1,5 +1,6 @@
 """The few file system calls that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -18,6 +19,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under the path."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small UTF-8 file. Fails if the file exists."""
     file_system, location = locate(spark, path)
@@ -25,6 +38,15 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like :func:`write_text`, but the file appears only with all of its content."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    file_system, location = locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
+        raise FileExistsError(f"another writer has published {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = locate(spark, path)

@@ -1,26 +1,27 @@
 """All-or-nothing output folders.
 
-Every write goes to a fresh subfolder and counts only once its marker file exists. Nothing is renamed,
-overwritten or deleted, so this is safe on object stores, readers never see half a write, and a job
-that stops leaves the previous version in place. A folder expects one writer at a time.
+Every write goes to a fresh subfolder and counts only once its numbered manifest exists. No data is renamed,
+overwritten or deleted, so this is safe on object stores, readers never see half a write, and a job that stops
+leaves the previous version in place. A manifest lists the versions in use, so the folder itself is never
+listed, however long its history. A folder expects one writer at a time.
 """
 
 import hashlib
+import json
 import re
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
 from shelfrank.sources import files
 
-MARKER = "_COMMITTED"
 FULL = "full"
 
 _LABEL = r"[A-Za-z0-9_.-]*"
-_FOLDER_NAME = re.compile(rf"v(?P<number>\d+)-(?P<kind>[a-z]+)-[0-9a-f]{{8}}-?(?P<label>{_LABEL})")
 
 
 def label_for(job: str, source: str) -> str:
@@ -28,14 +29,14 @@ def label_for(job: str, source: str) -> str:
     return f"{job}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Version:
     """One completed write. ``label`` names the change that made it, so a rerun can skip that change."""
 
-    number: int
+    subfolder: str
     kind: str
     label: str
-    path: str
+    n_buckets: int
 
 
 @dataclass(frozen=True)
@@ -45,37 +46,70 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
-    def versions(self) -> list[Version]:
-        """The completed versions, oldest first."""
-        found = []
-        for marker in files.glob(self.spark, f"{self.path}/v*/{MARKER}"):
-            folder = marker.removesuffix(f"/{MARKER}")
-            if name := _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]):
-                found.append(Version(int(name["number"]), name["kind"], name["label"], folder))
-        return sorted(found)
+    def live_versions(self) -> list[Version]:
+        """The versions that make up the present content, oldest first. Others serve only as history."""
+        beyond = 1
+        while self._is_complete(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self._is_complete(number)) - 1
+        return self._manifest(newest) if newest else []
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self.versions())
+        return self._is_complete(1)
 
     def has(self, label: str) -> bool:
         """Whether the change of this name has completed. A change without a name never has."""
-        return bool(label) and any(version.label == label for version in self.versions())
+        return bool(label and self._labelled(label))
 
     def latest(self, label: str = "") -> str:
         """The path of the newest completed version, or of the newest with the given label."""
-        paths = [version.path for version in self.versions() if label in ("", version.label)]
-        if not paths:
+        versions = self._labelled(label) if label else self.live_versions()
+        if not versions:
             raise FileNotFoundError(f"{self.path} holds no completely written version")
-        return paths[-1]
+        return self.path_of(versions[-1])
+
+    def path_of(self, version: Version) -> str:
+        """Where a version's files are."""
+        return f"{self.path}/{version.subfolder}"
 
     @contextmanager
-    def new_version(self, label: str = "", kind: str = FULL) -> Iterator[str]:
-        """Yield a fresh path to write to, and publish it if the block ends without an error."""
+    def new_version(
+        self, label: str = "", kind: str = FULL, on_top_of: Sequence[Version] = (), n_buckets: int = 1
+    ) -> Iterator[str]:
+        """Yield a fresh path to write to, and publish it if the block ends without an error.
+
+        It supersedes all earlier versions but those that it is ``on_top_of``.
+        """
+        attempts, live = self._attempts_folder(label), self.live_versions()
+        number = _number_of(live[-1].subfolder) + 1 if live else 1
+        name = "-".join(filter(None, [f"v{number:08d}", kind, uuid.uuid4().hex[:8], label]))
+        yield f"{self.path}/{name}"
+        if label:
+            files.write_text(self.spark, f"{attempts}/{name}")
+        manifest = [asdict(version) for version in (*on_top_of, Version(name, kind, label, n_buckets))]
+        files.publish_text(self.spark, self._manifest_path(number), json.dumps(manifest))
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number:08d}.json"
+
+    def _is_complete(self, number: int) -> bool:
+        return files.exists(self.spark, self._manifest_path(number))
+
+    def _manifest(self, number: int) -> list[Version]:
+        return [Version(**entry) for entry in json.loads(files.read_text(self.spark, self._manifest_path(number)))]
+
+    def _attempts_folder(self, label: str) -> str:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
-        number = max((version.number for version in self.versions()), default=0) + 1
-        parts = [f"v{number:08d}", kind, uuid.uuid4().hex[:8], label]
-        folder = f"{self.path}/{'-'.join(filter(None, parts))}"
-        yield folder
-        files.write_text(self.spark, f"{folder}/{MARKER}")
+        return f"{self.path}/_labels/label={label}"
+
+    def _labelled(self, label: str) -> list[Version]:
+        """A write notes its label just before it publishes, so the manifest of that number tells if it got there."""
+        names = [path.rpartition("/")[2] for path in files.glob(self.spark, f"{self._attempts_folder(label)}/v*")]
+        published = [self._manifest(number)[-1] for number in map(_number_of, names) if self._is_complete(number)]
+        return [version for version in published if version.label == label]
+
+
+def _number_of(subfolder: str) -> int:
+    return int(subfolder.partition("-")[0].removeprefix("v"))

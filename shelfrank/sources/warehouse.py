@@ -1,16 +1,18 @@
 """The Parquet tables that jobs write and keep up to date."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.operators.skew import spread_join
-from shelfrank.schemas import FLAG, SOURCE_TABLES, TABLE_KEYS, schema_of
-from shelfrank.session import concurrently
+from shelfrank.schemas import FLAG, SOURCE_TABLES, STAMP, TABLE_KEYS, schema_of
+from shelfrank.session import concurrently, local_rows
+from shelfrank.sources import files
 from shelfrank.sources.scratch import scratch_folder
 from shelfrank.sources.site import Site
 from shelfrank.sources.versions import FULL, Version, VersionedFolder
@@ -18,16 +20,22 @@ from shelfrank.sources.versions import FULL, Version, VersionedFolder
 APPEND = "append"
 PATCH = "patch"
 
-# Reading slows down with every patch, so this many are folded into a new full version.
-MAX_PATCHES = 32
+# Reading slows down with every append and patch, so this many are folded into one.
+MAX_CHANGES = 32
+# The base is rewritten only once the changes have grown to this share of its size.
+REWRITE_SHARE = 0.25
+BUCKET_BYTES = 128 << 20
+MAX_BUCKETS = 100_000
 
 
 @dataclass(frozen=True)
 class StoredTable(VersionedFolder):
-    """A table made of its newest full version and the appends and patches since.
+    """A table made of a base version and the appends and patches since.
 
     Each write is atomic. A write with a ``label`` happens at most once, which is what makes rerun jobs
-    and replayed stream batches harmless. ``schema`` and ``keys`` are needed only for patches.
+    and replayed stream batches harmless. ``schema`` and ``keys`` are needed only for work by key. Once a
+    large table with keys is changed in part, its base is bucketed by their hash, and reading some keys then
+    opens only their buckets.
     """
 
     schema: StructType | None = None
@@ -41,6 +49,11 @@ class StoredTable(VersionedFolder):
         """Add these rows."""
         self._write(rows, APPEND, label)
 
+    def append_new(self, rows: DataFrame, label: str = "") -> None:
+        """Add those of the rows whose key the table does not have yet."""
+        known = self.read_if_any(rows.select(*self.keys).distinct()).select(*self.keys)
+        self.append(rows.join(known, list(self.keys), "left_anti").select(rows.columns), label)
+
     def patch(self, touched: DataFrame, rows: DataFrame, label: str = "") -> None:
         """Let ``rows`` stand for all rows of the ``touched`` keys, without rewriting the other keys."""
         if not self.exists():
@@ -49,53 +62,96 @@ class StoredTable(VersionedFolder):
         marks = touched.select(*self.keys, F.lit(True).alias("_touched"))
         # Every later read opens these files, so they should be few.
         self._write(rows.unionByName(marks, allowMissingColumns=True).hint("rebalance"), PATCH, label)
-        if sum(version.kind == PATCH for version in self.live_versions()) >= MAX_PATCHES:
-            self.replace(self.read())
-
-    def live_versions(self) -> list[Version]:
-        """The versions that make up the present content. Older ones serve only as history."""
-        versions = self.versions()
-        start = max((index for index, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[start:]
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The present content, or its rows for the distinct keys in ``only``.
 
         Later writes do not affect the returned DataFrame.
         """
-        layers = self._layers()
+        live = self.live_versions()
+        if not live:
+            raise FileNotFoundError(f"{self.path} holds no completely written table")
+        return self._visible(self._base_paths(live[0], only), live[1:], only)
+
+    def read_if_any(self, only: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, but a table that was never written is empty."""
+        return self.read(only) if self.exists() else local_rows(self.spark, [], self.schema)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets)).alias("bucket")
+
+    def _base_paths(self, base: Version, only: DataFrame | None) -> list[str]:
+        if only is None or base.n_buckets == 1:
+            return [self.path_of(base)]
+        touched = {f"bucket={row.bucket}" for row in only.select(self._bucket(base.n_buckets)).distinct().collect()}
+        return [
+            path for path in files.glob(self.spark, f"{self.path_of(base)}/*") if path.rpartition("/")[2] in touched
+        ]
+
+    def _scan(self, paths: Sequence[str], schema: StructType | None) -> DataFrame:
+        if not paths:
+            return local_rows(self.spark, [], schema)
+        return self.spark.read.load(list(paths), "parquet", schema, recursiveFileLookup=True)
+
+    def _visible(self, base_paths: list[str], changes: Sequence[Version], only: DataFrame | None) -> DataFrame:
+        """Each patch starts a layer that hides its keys in the earlier ones."""
+        layers = [base_paths]
+        for version in changes:
+            if version.kind == PATCH:
+                layers.append([])
+            layers[-1].append(self.path_of(version))
         if len(layers) == 1:
-            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return self._restrict(reader.parquet(*layers[0]), only)
+            return self._restrict(self._scan(layers[0], self.schema), only)
 
-        reader = self.spark.read.schema(schema_of(self.schema, _touched=FLAG))
-        scans = [reader.parquet(*paths).withColumn("_layer", F.lit(n)) for n, paths in enumerate(layers)]
+        marked = schema_of(self.schema, _touched=FLAG)
+        scans = [self._scan(paths, marked).withColumn("_layer", F.lit(n)) for n, paths in enumerate(layers)]
         marks = reduce(DataFrame.union, scans[1:]).where("_touched")
         newest = marks.groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
         rows = self._restrict(reduce(DataFrame.union, scans).where(F.col("_touched").isNull()), only)
         visible = F.col("_newest").isNull() | (F.col("_layer") >= F.col("_newest"))
         return spread_join(rows, newest, self.keys, "left").where(visible).select(self.schema.names)
 
-    def _layers(self) -> list[list[str]]:
-        """Group the live folders: each patch starts a layer that hides its keys in the earlier ones."""
-        layers: list[list[str]] = []
-        for version in self.live_versions():
-            if version.kind == PATCH or not layers:
-                layers.append([])
-            layers[-1].append(version.path)
-        if not layers:
-            raise FileNotFoundError(f"{self.path} holds no completely written table")
-        return layers
-
     def _restrict(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
         if only is None:
             return rows
         return spread_join(rows, only.select(*self.keys), self.keys, "left_semi").select(rows.columns)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not self.has(label):
-            with self.new_version(label, kind) as folder:
-                rows.write.parquet(folder)
+        if self.has(label):
+            return
+        with self.new_version(label, kind, () if kind == FULL else self.live_versions()) as folder:
+            rows.write.parquet(folder)
+        if kind != FULL:
+            self._tidy()
+
+    def _tidy(self) -> None:
+        """Keep reads cheap, at a cost in proportion to the changes."""
+        base, *changes = self.live_versions()
+        is_cluttered, is_plain = len(changes) >= MAX_CHANGES, bool(self.keys) and base.n_buckets == 1
+        if not (is_cluttered or is_plain):
+            return
+        base_bytes = files.size(self.spark, self.path_of(base))
+        changed_bytes = sum(files.size(self.spark, self.path_of(version)) for version in changes) if is_cluttered else 0
+        if changed_bytes > REWRITE_SHARE * base_bytes or (is_plain and base_bytes > BUCKET_BYTES):
+            self._rewrite(min(math.ceil((base_bytes + changed_bytes) / BUCKET_BYTES), MAX_BUCKETS) if self.keys else 1)
+        elif is_cluttered:
+            self._fold(base, changes)
+
+    def _rewrite(self, n_buckets: int) -> None:
+        with self.new_version(n_buckets=n_buckets) as folder:
+            if n_buckets == 1:
+                self.read().hint("rebalance").write.parquet(folder)
+            else:
+                bucketed = self.read().select("*", self._bucket(n_buckets))
+                bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+
+    def _fold(self, base: Version, changes: Sequence[Version]) -> None:
+        rows = self._visible([], changes, None)
+        if patches := [self.path_of(version) for version in changes if version.kind == PATCH]:
+            marks = self._scan(patches, schema_of(self.schema, _touched=FLAG)).where("_touched")
+            rows = rows.unionByName(marks.distinct(), allowMissingColumns=True)
+        with self.new_version(kind=PATCH if patches else APPEND, on_top_of=[base]) as folder:
+            rows.hint("rebalance").write.parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -126,13 +182,17 @@ class Warehouse:
         schema, keys = schema or SOURCE_TABLES.get(name), keys or TABLE_KEYS.get(name, ())
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
+    def stamped_table(self, name: str) -> StoredTable:
+        """One of the site's tables together with ``added_at``, which rows added from a feed have."""
+        return self.table(name, schema_of(SOURCE_TABLES[name], added_at=STAMP))
+
     def read(self, name: str) -> DataFrame:
         """The present content of a table."""
         return self.table(name).read()
 
-    def quarantine(self, name: str) -> StoredTable:
+    def quarantine(self, name: str, schema: StructType | None = None, keys: Sequence[str] = ()) -> StoredTable:
         """Where a job sets aside the input that it cannot use."""
-        return StoredTable(self.spark, f"{self.folder}/quarantine/{name}")
+        return StoredTable(self.spark, f"{self.folder}/quarantine/{name}", schema, keys)
 
     def files(self, name: str) -> VersionedFolder:
         """A folder for output that is not a table, such as an export or a model."""

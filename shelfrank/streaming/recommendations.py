@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank.operators.as_of import with_latest_event
+from shelfrank.operators.browsing import reader_views
 from shelfrank.operators.catalog import listed_only
-from shelfrank.operators.merge import upsert_rows
+from shelfrank.operators.merge import matching_rows, stack, upsert_rows
 from shelfrank.operators.posts import payload_lines, posted_ratings
 from shelfrank.operators.ratings import book_totals, latest_star_ratings, with_mean_and_eligibility
 from shelfrank.operators.skew import spread_join
-from shelfrank.plans import modelling
-from shelfrank.recommenders import als, also_read, popular
-from shelfrank.schemas import DOUBLE, FLAG, INT, LONG, PAIR, TEXT, schema_of
+from shelfrank.plans import modelling, serving
+from shelfrank.recommenders import also_read, popular
+from shelfrank.schemas import DOUBLE, FLAG, INT, LONG, PAIR, TEXT, TIME, schema_of
 from shelfrank.session import concurrently, local_rows
 from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.warehouse import StoredTable, Warehouse
@@ -23,6 +25,8 @@ BOOK_TOTALS = schema_of(book_id=TEXT, n_ratings=LONG, rating_sum=LONG)
 BOOK_STATS = schema_of(book_id=TEXT, n_ratings=LONG, rating_sum=DOUBLE, n_posted=LONG, avg_rating=DOUBLE, eligible=FLAG)
 ANSWERS = schema_of(request_id=LONG, rank=INT, user_id=TEXT, book_id=TEXT, score=LONG)
 
+_STANDING_LISTS = "also_read_lists"
+
 
 def book_stats(target: Warehouse) -> StoredTable:
     """The table that :func:`follow_book_stats` keeps."""
@@ -35,8 +39,8 @@ def popular_books(target: Warehouse) -> StoredTable:
 
 
 def also_read_answers(target: Warehouse) -> StoredTable:
-    """The table that :func:`answer_also_read` appends to."""
-    return target.table("also_read_answers", ANSWERS)
+    """The table that :func:`answer_also_read` or :func:`follow_also_read` keeps."""
+    return target.table("also_read_answers", ANSWERS, ["request_id"])
 
 
 def _added_up(present: DataFrame, increments: DataFrame) -> DataFrame:
@@ -86,39 +90,92 @@ def follow_popular_books(
     return runner.start("popular_books", latest_star_ratings(actions), rerank)
 
 
-def follow_model(
-    posts: DataFrame, ratings: DataFrame, runner: Runner, settings: als.Settings = als.Settings()
-) -> StreamingQuery:
-    """Append each batch of posted ratings to ``ratings`` and save a model retrained on everything.
+def follow_model(posts: DataFrame, runner: Runner) -> StreamingQuery:
+    """Store each batch of posted ratings and save a model retrained on all ratings that the warehouse then has.
 
-    The last complete model stays in service meanwhile. Table ``posters`` records who has posted.
+    The last complete model stays in service meanwhile, and its settings carry over.
     """
-    target = runner.target
-    modelling.start_training_ratings(ratings, target)
 
     def retrain(batch: DataFrame, label: str) -> None:
-        posted = modelling.accept_posts(batch, target, label)
-        target.table("posters").append(posted.select("user_id").distinct(), label)
-        modelling.append_and_retrain(posted, target, settings, label)
+        modelling.accept_posts(batch, runner.target, label)
+        modelling.retrain(runner.target, label)
 
-    return runner.start("model", runner.each_once(posts, "post_id"), retrain)
+    return runner.start("model", posts, retrain)
 
 
-def answer_also_read(
-    requests: DataFrame, history: DataFrame, ratings: DataFrame, books: DataFrame, runner: Runner
-) -> StreamingQuery:
-    """Answer each request for the also-read page with the listed books among the user's ten best.
+def refresh_also_read_lists(target: Warehouse) -> None:
+    """Recompute everyone's list from the present tables. A running :func:`answer_also_read` uses it at once."""
+    with scratch_scope(target.spark):
+        target.table(_STANDING_LISTS).replace(serving.also_read_lists(target))
+
+
+def answer_also_read(requests: DataFrame, runner: Runner) -> StreamingQuery:
+    """Answer each request for the also-read page from standing lists, so that a batch costs one join.
 
-    The lists are computed once, on the first start, so a batch costs one join.
+    The lists are computed on the first start, and again by :func:`refresh_also_read_lists`.
     """
-    lists, answers = runner.target.table("also_read_lists"), also_read_answers(runner.target)
-    if not answers.exists():
-        with scratch_scope(lists.spark):
-            lists.replace(listed_only(also_read.recommend(history, ratings), books))
-        answers.replace(local_rows(answers.spark, [], ANSWERS))
+    lists, answers = runner.target.table(_STANDING_LISTS), _started_answers(runner.target)
+    if not lists.exists():
+        refresh_also_read_lists(runner.target)
 
     def answer(batch: DataFrame, label: str) -> None:
-        answers.append(spread_join(batch, lists.read(), "user_id").select(ANSWERS.names), label)
+        answers.append_new(
+            materialize(spread_join(batch.distinct(), lists.read(), "user_id").select(ANSWERS.names)), label
+        )
+
+    return runner.start("also_read", _guesses(requests), answer)
+
+
+def follow_also_read(actions: DataFrame, requests: DataFrame, runner: Runner) -> StreamingQuery:
+    """Answer each request for the also-read page from the stored history and all its user's views until then.
 
-    asked = requests.where((F.col("route") == "guess") & F.col("user_id").isNotNull())
-    return runner.start("also_read", asked.select("request_id", "user_id"), answer)
+    Views and requests are logged. When a view arrives late, the user's requests since then are answered again.
+    """
+    target, answers = runner.target, _started_answers(runner.target)
+    viewed = target.table("browsing_history", schema_of(user_id=TEXT, book_id=TEXT, ts=TIME), ["user_id"])
+    asked = target.table("also_read_requests", schema_of(request_id=LONG, user_id=TEXT, ts=TIME), ["user_id"])
+
+    def answer(batches: list[DataFrame], label: str) -> None:
+        views, fresh = batches
+        views = materialize(_first_views(listed_only(views, target.read("books"))))
+        concurrently(target.spark, partial(viewed.append, views, label), partial(asked.append, fresh, label))
+        earliest = materialize(views.groupBy("user_id").agg(F.min("ts").alias("since")))
+        outdated = spread_join(asked.read(earliest), earliest, "user_id").where("ts >= since").drop("since")
+        due = materialize(fresh.unionByName(outdated).distinct())
+        answers.patch(due, _answers_as_of(due, viewed, target), label)
+
+    return runner.start_together("live_also_read", [reader_views(actions), _guesses(requests)], answer)
+
+
+def _guesses(requests: DataFrame) -> DataFrame:
+    return requests.where("route = 'guess' AND user_id IS NOT NULL").select("request_id", "user_id", "ts")
+
+
+def _started_answers(target: Warehouse) -> StoredTable:
+    answers = also_read_answers(target)
+    if not answers.exists():
+        answers.replace(local_rows(target.spark, [], ANSWERS))
+    return answers
+
+
+def _first_views(views: DataFrame) -> DataFrame:
+    return views.groupBy(PAIR).agg(F.min("ts").alias("ts"))
+
+
+def _answers_as_of(requests: DataFrame, viewed: StoredTable, source: Warehouse) -> DataFrame:
+    """A user's requests between two first views see the same history. Each such ``visit`` gets one list."""
+    users = materialize(requests.select("user_id").distinct())
+    stored = matching_rows(source.read("stored_recs").select(PAIR), users, ["user_id"])
+    further = materialize(_first_views(viewed.read(users)).join(stored, PAIR, "left_anti"))
+
+    dated = with_latest_event(requests, further.drop("book_id"), "user_id").withColumn("until", F.col("latest.ts"))
+    dated = materialize(dated.withColumn("visit", F.to_json(F.struct("user_id", F.unix_micros("until")))))
+    visits = materialize(dated.select("visit", "user_id", "until").distinct())
+    history = spread_join(stack(stored, further), visits, "user_id", right_repeats=True)
+    lists = also_read.recommend(
+        history.where("ts IS NULL OR ts <= until").select("visit", "book_id").toDF(*PAIR),
+        source.read("ratings"),
+        targets=visits.select(F.col("visit").alias("user_id")),
+    )
+    shown = listed_only(lists, source.read("books")).withColumnRenamed("user_id", "visit")
+    return spread_join(dated, shown, "visit").select(ANSWERS.names)

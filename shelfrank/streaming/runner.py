@@ -5,12 +5,14 @@ label made of the stream's id and the batch number, and tables skip a label that
 lasts as long as the stream's checkpoint, which lies in the warehouse beside the tables.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank.operators.merge import stack
 from shelfrank.session import session_settings
 from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.versions import label_for
@@ -22,21 +24,17 @@ class Runner:
     """Where and how streams run.
 
     With an ``interval`` such as ``"1 minute"`` they keep running; without one they stop when they have
-    caught up. ``max_delay`` is a promise about how late an event can arrive. It lets Spark forget old event
-    ids, but events that break the promise are dropped, so by default no promise is made.
-    ``state_partitions`` replaces the session's number of shuffle partitions for a stream's first start.
+    caught up. No stream has a watermark, so an event counts however late it arrives. ``state_partitions``
+    replaces the session's number of shuffle partitions for a stream's first start.
     """
 
     target: Warehouse
     interval: str | None = None
-    max_delay: str | None = None
     state_partitions: int | None = None
 
     def each_once(self, feed: DataFrame, id_column: str) -> DataFrame:
         """Drop repeated deliveries, in whatever batch they come."""
-        if self.max_delay is None:
-            return feed.dropDuplicates([id_column])
-        return feed.withWatermark("ts", self.max_delay).dropDuplicates([id_column, "ts"])
+        return feed.dropDuplicates([id_column])
 
     def start(self, name: str, updates: DataFrame, apply: Callable[[DataFrame, str], object]) -> StreamingQuery:
         """Call ``apply(rows, label)`` with the new or changed rows of each batch."""
@@ -54,6 +52,16 @@ class Runner:
         with session_settings(spark, sizing):
             return writer.start(checkpointLocation=f"{self.target.folder}/checkpoints/{name}")
 
+    def start_together(
+        self, name: str, feeds: Sequence[DataFrame], apply: Callable[[list[DataFrame], str], object]
+    ) -> StreamingQuery:
+        """Follow several feeds as one stream. ``apply`` gets each feed's part of the batch."""
+
+        def split(batch: DataFrame, label: str) -> None:
+            apply([batch.where(F.col("_feed") == n).select(feed.columns) for n, feed in enumerate(feeds)], label)
+
+        return self.start(name, stack(*(feed.withColumn("_feed", F.lit(n)) for n, feed in enumerate(feeds))), split)
+
 
 def wait_for(*streams: StreamingQuery) -> None:
     """Block until all streams have ended. If one fails, stop the others and raise its error."""

@@ -1,129 +1,57 @@
 """Streams that keep the site's own tables current.
 
-Each one ends in the table that applying its feed in (``ts``, id) order would give, whatever the batching
-and however late or often an event arrives. A batch rewrites only the keys that it touches, with the same
-operators as the batch jobs.
+Each one ends in the tables that applying its events in the order they happened would give, whatever the
+batching and however late or often an event arrives; see :mod:`shelfrank.plans.events`.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.functions.ids import all_present
-from shelfrank.operators import accounts, browsing, carts, catalog, ratings
-from shelfrank.operators.merge import append_rows, upsert_rows
-from shelfrank.schemas import PAIR, READERS, SOURCE_TABLES, STAMP, schema_of
+from shelfrank.operators import accounts, browsing
+from shelfrank.plans import events
+from shelfrank.schemas import CATALOG_CHANGES
+from shelfrank.session import local_rows
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.warehouse import StoredTable, Warehouse
 from shelfrank.streaming.runner import Runner
 
-BatchHandler = Callable[[DataFrame, str], None]
-
-# The tables that `follow_site` keeps.
-SITE_TABLES = ("ratings", "stored_recs", "carts", "readers")
-
 
-def follow_site(actions: DataFrame, books: DataFrame, runner: Runner) -> list[StreamingQuery]:
-    """Apply ratings, views, cart changes and sign-ups to their four tables, and quarantine bad actions.
+def follow_site(actions: DataFrame, changes: DataFrame | None, runner: Runner) -> StreamingQuery:
+    """Keep all five tables current from reader actions and, if given, catalog changes.
 
-    No table depends on another's actions, so each has a stream of its own and they run side by side.
+    One stream reads each feed once, and a batch reaches every table before the next begins.
     """
-    return [
-        follow_ratings(actions, runner),
-        follow_views(actions, books, runner),
-        follow_carts(actions, runner),
-        follow_signups(actions, runner),
-        quarantine_actions(actions, runner),
-    ]
-
-
-def follow_ratings(actions: DataFrame, runner: Runner) -> StreamingQuery:
-    """Merge star ratings. The state holds each pair's last rating, so a late, older one changes nothing."""
-    merge = _patching(runner.target.table("ratings"), lambda rows, latest: upsert_rows(rows, latest, PAIR))
-    return runner.start("ratings", ratings.latest_star_ratings(actions), merge)
-
-
-def follow_carts(actions: DataFrame, runner: Runner) -> StreamingQuery:
-    """Apply cart changes. The state holds each pair's last addition and last removal."""
-    merge = _patching(runner.target.table("carts"), carts.apply_outcomes)
-    return runner.start("carts", carts.cart_outcomes(actions), merge)
-
-
-def follow_views(actions: DataFrame, books: DataFrame, runner: Runner, *, whole_points: bool = True) -> StreamingQuery:
-    """Record views of listed books; see :func:`~shelfrank.operators.browsing.record_views`."""
+    target = runner.target
+    if changes is None:
+        no_changes = local_rows(target.spark, [], CATALOG_CHANGES)
+        return runner.start(
+            "actions", actions, lambda batch, label: events.apply_events(batch, no_changes, target, label)
+        )
+    return runner.start_together(
+        "site", [actions, changes], lambda both, label: events.apply_events(*both, target, label)
+    )
+
+
+def follow_half_point_views(actions: DataFrame, runner: Runner) -> StreamingQuery:
+    """Add half a point per view, each once, of a book that is in the warehouse's catalog when the view arrives."""
     table = runner.target.table("stored_recs")
 
     def record(views: DataFrame, label: str) -> None:
-        viewed = materialize(browsing.view_counts(views, books))
-        table.patch(viewed, browsing.record_views(table.read(viewed), viewed, whole_points=whole_points), label)
-
-    views = browsing.reader_views(actions)
-    if whole_points:
-        # Cutting gives the same score when done twice, so it needs no memory of event ids.
-        return runner.start("views", views, record)
-    return runner.start("half_point_views", runner.each_once(views, "event_id"), record)
-
-
-def follow_signups(actions: DataFrame, runner: Runner) -> StreamingQuery:
-    """Append an account for every sign-up, ignoring edits and deletions."""
+        viewed = materialize(browsing.view_counts(views, runner.target.read("books")))
+        table.patch(viewed, browsing.record_views(table.read(viewed), viewed, whole_points=False), label)
 
-    def register(signups: DataFrame, label: str) -> None:
-        runner.target.table("readers").append(accounts.new_accounts(signups).select(READERS.names), label)
-
-    return runner.start("signups", runner.each_once(accounts.actions_of(actions, "register"), "event_id"), register)
-
-
-def quarantine_actions(actions: DataFrame, runner: Runner) -> StreamingQuery:
-    """Set aside the actions that lack an id that they need, or a valid number of stars."""
-    action = F.col("action")
-    lacks_pair = action.isin("view", carts.ADD, carts.REMOVE) & ~all_present(*PAIR)
-    lacks_account = action.isin(*accounts.ACCOUNT_ACTIONS) & F.col("user_id").isNull()
-    refused = runner.each_once(actions.where(lacks_pair | lacks_account | ratings.is_invalid_rating()), "event_id")
-    return runner.start("quarantine", refused, runner.target.quarantine("reader_actions").append)
+    return runner.start("half_point_views", runner.each_once(browsing.reader_views(actions), "event_id"), record)
 
 
 def follow_accounts(actions: DataFrame, runner: Runner) -> StreamingQuery:
-    """Apply sign-ups, edits and deletions. A change never touches a row that was registered after it."""
-    changes = runner.each_once(accounts.actions_of(actions, *accounts.ACCOUNT_ACTIONS), "event_id")
-    steps = accounts.new_accounts, accounts.last_account_changes, accounts.surviving_accounts
-    return runner.start("accounts", changes, _replaying(runner.target, "readers", *steps))
+    """The part of :func:`follow_site` that keeps the readers. A sign-up that both have seen counts once."""
+    changes = accounts.actions_of(actions, *accounts.ACCOUNT_ACTIONS)
+    return runner.start(
+        "accounts", changes, lambda batch, label: events.apply_account_actions(batch, runner.target, label)
+    )
 
 
 def follow_catalog(changes: DataFrame, runner: Runner) -> StreamingQuery:
-    """Apply additions and deletions of books. An addition survives every deletion that happened before it."""
-    named = runner.each_once(changes.where(F.col("book_id").isNotNull()), "change_id")
-    steps = catalog.new_books, catalog.last_deletions, catalog.surviving_books
-    return runner.start("catalog", named, _replaying(runner.target, "books", *steps))
-
-
-def _patching(table: StoredTable, change: Callable[[DataFrame, DataFrame], DataFrame]) -> BatchHandler:
-    return lambda updates, label: table.patch(updates, change(table.read(updates), updates), label)
-
-
-def _replaying(
-    target: Warehouse,
-    name: str,
-    additions: Callable[[DataFrame], DataFrame],
-    last_changes: Callable[[DataFrame], DataFrame],
-    survivors: Callable[[DataFrame, DataFrame], DataFrame],
-) -> BatchHandler:
-    """Handle a feed whose additions and changes matter in their order but arrive in any.
-
-    Added rows keep their stamp in ``added_at``, and a side table keeps each key's last changes. Whichever of
-    an addition and a change arrives second, the two stamps are there to be compared.
-    """
-    table = target.table(name, schema_of(SOURCE_TABLES[name], added_at=STAMP))
-
-    def replay(events: DataFrame, label: str) -> None:
-        touched, latest = events.select(*table.keys).distinct(), last_changes(events)
-        memory = target.table(f"{name}_last_changes", latest.schema, table.keys)
-        if memory.exists():
-            maxima = [F.max(column).alias(column) for column in latest.columns if column not in table.keys]
-            latest = memory.read(touched).unionByName(latest).groupBy(*table.keys).agg(*maxima)
-        latest = materialize(latest)
-        table.patch(touched, survivors(append_rows(table.read(touched), additions(events)), latest), label)
-        memory.patch(latest, latest, label)
-
-    return replay
+    """The part of :func:`follow_site` that keeps the books."""
+    return runner.start(
+        "catalog", changes, lambda batch, label: events.apply_catalog_changes(batch, runner.target, label)
+    )

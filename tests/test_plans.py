@@ -1,5 +1,6 @@
 """Jobs that write: what they leave after a stop, and after a rerun."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from shelfrank.cli import main
 from shelfrank.plans import changing, loading, modelling, publishing
 from shelfrank.recommenders import als, user_cf
+from shelfrank.recommenders.als import tuning
 from shelfrank.sources import files
 from shelfrank.sources.warehouse import StoredTable
 from tests import brute_force
@@ -126,6 +128,51 @@ def test_the_command_line_loads_changes_trains_and_scores(spark, table, dump, ta
     assert tuples(spark.read.parquet(scores).drop("prediction")) == [("1", "1", 1)]
 
 
+def test_no_rating_or_setting_is_lost_over_a_models_life(spark, table, target, tmp_path, monkeypatch):
+    monkeypatch.setattr(tuning, "Settings", partial(als.Settings, iterations=1))
+    monkeypatch.setattr(tuning, "search_settings", partial(tuning.search_settings, ranks=[3], regs=[0.2, 0.4]))
+    ratings = [(3 * n + place, str(n), book, 4 + n % 5) for n in range(40) for place, book in enumerate("ABC")]
+    target.table("ratings").replace(table("ratings", ratings))
+    target.table("books").replace(table("books", EXAMPLE_BOOKS))
+
+    def run(*command):
+        main([*command, "--target", target.folder])
+
+    def batch(name, feed, row):
+        table(feed, [row]).write.parquet(str(tmp_path / name))
+        return str(tmp_path / name)
+
+    def row_counts():
+        return dict(tuples(modelling.saved_model(target).users.where("user_id > 'a'").drop("factors")))
+
+    run("tune")
+    tuned, posts = modelling.saved_model(target).settings, batch("posts", "rating_posts", (1, at(0), "poster", "A,7.5"))
+    run("add-ratings", "--posts", posts)
+    run("upsert-ratings", "--feed", batch("stars", "reader_actions", (1, at(0), "starrer", "B", "rate", 4)))
+    run("fold-in", "--posts", batch("two", "rating_posts", (2, at(0), "folded", "A,3\nB,4")))
+    run("fold-in", "--posts", batch("one", "rating_posts", (3, at(0), "folded", "B,5")))
+    assert row_counts() == {"poster": 1, "folded": 3}
+    run("add-ratings", "--posts", posts)
+    assert row_counts() == {"poster": 1, "folded": 3, "starrer": 1}
+    assert modelling.saved_model(target).settings == tuned and tuned.centered
+
+    run("recommend", "--unseen", "--output", str(tmp_path / "best"))
+    run("score", "--pairs", str(tmp_path / "best"), "--output", str(tmp_path / "scores"))
+    best, scores = (spark.read.parquet(str(tmp_path / name)) for name in ("best", "scores"))
+    assert_same_rows(best.select(scores.columns), scores)
+    assert tuples(best.where("user_id = 'folded'").select("book_id")) == [("C",)]
+    run("train", "--rank", "2", "--iterations", "1")
+    assert row_counts() == {"poster": 1, "folded": 3, "starrer": 1}
+
+
+def test_files_of_another_kind_do_not_empty_the_stored_recommendations(dump, table, target):
+    target.table("stored_recs").replace(table("stored_recs", EXAMPLE_RECS))
+    Path(dump, "recs", "part.csv").write_text("UserID,BookID,score\n1,A,2\n")
+    with pytest.raises(SystemExit, match="no readable"):
+        main(["refresh-recs", "--dump", dump, "--target", target.folder])
+    assert bag(target.read("stored_recs")) == bag(EXAMPLE_RECS)
+
+
 def test_the_command_line_lists_the_queries_for_a_wrong_name(spark, data_dir):
     with pytest.raises(SystemExit, match="popular_books"):
         main(["query", "--name", "unheard_of", "--data", data_dir])

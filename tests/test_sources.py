@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shelfrank.plans import exporting
 from shelfrank.schemas import READERS
 from shelfrank.session import session_settings
-from shelfrank.sources import csv_files, dumps, scratch, warehouse
+from shelfrank.sources import csv_files, dumps, files, scratch, warehouse
 from shelfrank.sources.database import configured_database
 from tests.support import bag, frame, tuples
 
@@ -62,6 +62,17 @@ def test_an_archived_file_is_restored_in_pieces(spark, table, tmp_path, monkeypa
     assert dumps.read_dataset(spark, str(tmp_path / "dump"), "books").rows.count() == 0
 
 
+def test_ratings_are_numbered_in_file_order_however_files_are_split(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(dumps, "LINES_PER_PIECE", 5)
+    lines = ["user;book;rating", *(f"{n};B;5" if n % 7 else "cut off" for n in range(60))]
+    archive = [(0, "ratings", name, n, line.replace("B", name)) for name in "ZA" for n, line in enumerate(lines, 1)]
+    dumps.restore_dump(table("dump_lines", archive[::-1]), str(tmp_path / "dump"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "30"}):
+        rows = sorted(tuples(dumps.read_dataset(spark, str(tmp_path / "dump"), "ratings").rows))
+    in_order = [(str(n), name, 5) for name in "AZ" for n in range(60) if n % 7]
+    assert rows == [(seq, *row) for seq, row in enumerate(in_order, 1)]
+
+
 def test_recommendation_columns_are_found_by_each_files_header(spark, tmp_path):
     (tmp_path / "recs").mkdir()
     (tmp_path / "recs" / "a.csv").write_text(",UserID,BookID,score\n0,1,0x,2.5\n")
@@ -97,8 +108,15 @@ def test_database_copies_are_exact_and_never_doubled(spark, table):
         exporting.copy_to_database(readers, database)
         assert bag(exporting.copy_to_database(readers, database)["readers"]) == bag(AWKWARD_READERS)
         assert tuples(database.read_query('SELECT "location" FROM readers WHERE "age" = 4')) == [("007",)]
-        database.write_table("readers", table("readers", [("only",)]), keep_definition=True)
-        assert tuples(database.read_table("readers")) == [("only", None, None)]
+
+
+def test_a_table_of_someone_elses_is_refilled_and_read_by_a_column_of_its_own(spark, table):
+    with configured_database(spark) as database:
+        table("readers", [("old",)]).write.jdbc(database.url, "theirs")
+        database.write_table("theirs", table("readers", AWKWARD_READERS), keep_definition=True)
+        copy = database.read_table("theirs", partition_column="age")
+        assert bag(copy) == bag(AWKWARD_READERS)
+        assert copy.select(F.spark_partition_id()).distinct().count() == database.connections
 
 
 class TestStoredTable:
@@ -123,16 +141,44 @@ class TestStoredTable:
         with pytest.raises(ValueError):
             readers.append(readers.read(), "../elsewhere")
 
-    @pytest.mark.parametrize("max_patches", [2, 32])
-    def test_patches_and_appends_apply_in_order(self, spark, table, readers, monkeypatch, max_patches):
-        monkeypatch.setattr(warehouse, "MAX_PATCHES", max_patches)
+    def test_a_write_that_stops_just_before_publishing_does_not_count(self, table, readers, monkeypatch):
+        with monkeypatch.context() as broken, pytest.raises(TypeError):
+            broken.setattr(files, "publish_text", None)
+            readers.append(table("readers", [("c",)]), "batch-1")
+        readers.append(table("readers", [("d",)]), "batch-2")
+        assert (readers.has("batch-1"), readers.has("batch-2"), readers.read().count()) == (False, True, 5)
+
+    def test_a_second_writer_is_refused(self, readers):
+        with pytest.raises(FileExistsError), readers.new_version():
+            readers.append(readers.read())
+
+    def test_reading_some_keys_of_a_large_table_opens_only_their_buckets(self, spark, table, readers, monkeypatch):
+        monkeypatch.setattr(warehouse, "BUCKET_BYTES", 1000)
+        readers.replace(table("readers", [(str(n), "old") for n in range(2000)]))
+        readers.patch(frame(spark, "user_id string", ["7"]), table("readers", [("7", "new")]))
+        one = readers.read(frame(spark, "user_id string", ["7"]))
+        assert tuples(one) == [("7", "new", None)]
+        assert len(one.inputFiles()) == 1 < 5 < len(readers.read().inputFiles())
+        assert readers.read().count() == 2000
+
+    def test_appends_alone_are_folded_too(self, spark, target, monkeypatch):
+        monkeypatch.setattr(warehouse, "MAX_CHANGES", 2)
+        log = target.table("log")
+        for number in range(3):
+            log.append(spark.range(number, number + 1), f"batch-{number}")
+        assert (len(log.live_versions()), log.has("batch-1"), bag(log.read())) == (1, True, bag(spark.range(3)))
+
+    @pytest.mark.parametrize(("max_changes", "rewrite_share", "n_live"), [(32, 1, 4), (3, 0, 1), (2, 100, 2)])
+    def test_changes_apply_in_order(self, spark, table, readers, monkeypatch, max_changes, rewrite_share, n_live):
+        monkeypatch.setattr(warehouse, "MAX_CHANGES", max_changes)
+        monkeypatch.setattr(warehouse, "REWRITE_SHARE", rewrite_share)
         readers.patch(frame(spark, "user_id string", ["a", "b"]), table("readers", [("a", "patched")]))
         readers.append(table("readers", [("a", "appended"), ("c", "appended")]))
         readers.patch(frame(spark, "user_id string", ["c"]), table("readers", [("c", "patched")]))
         expected = [("a", "patched"), ("a", "appended"), ("c", "patched"), (None, "old")]
         assert bag(readers.read().drop("age")) == bag(expected)
         assert tuples(readers.read(frame(spark, "user_id string", ["b", "c"]))) == [("c", "patched", None)]
-        assert len(readers.live_versions()) == (1 if max_patches == 2 else 4)
+        assert len(readers.live_versions()) == n_live
 
 
 def test_a_scope_removes_only_its_own_scratch_folders(spark):

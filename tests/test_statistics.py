@@ -8,7 +8,7 @@ from shelfrank.operators import components, ratings, sketches
 from shelfrank.queries import statistics
 from shelfrank.sources.site import Site
 from tests import brute_force
-from tests.support import EXAMPLE_RATINGS, bag, frame, skewed_ratings, tuples
+from tests.support import EXAMPLE_RATINGS, bag, skewed_ratings, tuples
 
 
 @pytest.fixture(scope="module")
@@ -27,9 +27,9 @@ def test_candidate_set_sizes_equal_those_of_the_sets(table):
     assert bag(ratings.candidate_set_sizes(table("ratings", rows))) == bag(expected)
 
 
-def test_splitting_by_user_loses_no_row(spark, table):
-    own, others = ratings.split_ratings(table("ratings", EXAMPLE_RATINGS), frame(spark, "user_id string", ["1", "1"]))
-    assert (bag(own), bag(others)) == (bag(EXAMPLE_RATINGS[:3]), bag(EXAMPLE_RATINGS[3:]))
+def test_ratings_added_since_the_load_are_not_the_earliest(table):
+    rows = [(None, "9", "B", 5), (None, "9", "A", 5), *EXAMPLE_RATINGS[:3]]
+    assert tuples(ratings.earliest_ratings(table("ratings", rows), 3)) == [rows[2], rows[4], rows[1]]
 
 
 def test_samples_and_dictionaries_ignore_row_order(table):
