@@ -8,7 +8,7 @@ were. Two minima are never adjacent, so chunks have at least two lines, and thre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.corpus import WORD, carrying, one_row_per_id, staged
+from shelfrank.llm.corpus import WORD, carrying, one_row_per_id, partitioned, staged
 from shelfrank.operators.skew import spread_join
 from shelfrank.sources.scratch import self_cleaning
 
@@ -27,7 +27,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2)
         raise ValueError("window must be between 1 and 64")
     rows = carrying(one_row_per_id(docs), "text", replaced=("n_lines", "n_removed_lines"))
     repeats = _repeated_chunks(rows.select("doc_id", "text"), window, min_lines)
-    joined = rows.join(repeats, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
+    joined = rows.join(partitioned(repeats), "doc_id", "left").withColumn("lines", F.split("text", "\n"))
 
     kept_from = F.concat(F.array(F.lit(0)), F.col("repeats.end"))
     kept_until = F.concat(F.col("repeats.start"), F.array(F.size("lines")))
@@ -91,8 +91,9 @@ def _repeated_chunks(texts: DataFrame, window: int, min_lines: int) -> DataFrame
     """For each document that loses chunks, their line ranges in order."""
     chunks = line_chunks(texts, window).where(F.col("n_filled") >= min_lines)
     chunks = chunks.select("doc_id", "start", "end", "content", _fingerprint("content").alias("hash"))
-    recurring = staged(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = staged(spread_join(chunks, recurring, "hash", "left_semi"))
+    hashes = staged(chunks.select("hash"))
+    recurring = staged(hashes.groupBy("hash").count().where("count > 1").select("hash"))
+    suspects = staged(spread_join(chunks, partitioned(recurring), "hash", "left_semi", skew_of=hashes))
 
     # From here on the content is part of every key, so equal hashes alone remove nothing.
     place = F.struct("doc_id", "start")
