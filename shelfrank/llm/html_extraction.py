@@ -57,7 +57,7 @@ def decode(forest: Forest, odds: np.ndarray) -> np.ndarray:
     return has_text & (forest.above(np.logaddexp(0, -odds)) < np.log(2))
 
 
-def train(pages: DataFrame, max_nodes: int = 100_000, n_trees: int = 150, depth: int = 6) -> Extractor:
+def train(pages: DataFrame, max_nodes: int = 100_000, n_trees: int = 250, depth: int = 6) -> Extractor:
     """Fit an extractor to pages in whose ``html`` the main text's elements have the attribute ``data-main``.
 
     Features are computed on the cluster. At most ``max_nodes`` nodes, chosen by hash, are collected.

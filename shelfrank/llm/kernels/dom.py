@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
 from html.parser import HTMLParser
+from operator import or_
 
 # Marks the elements of a training page whose text is main text. It is never a feature.
 LABEL_ATTRIBUTE = "data-main"
@@ -38,6 +40,8 @@ CUES = {
     "links": "related recommended share sharing social tags trending popular",
     "hidden": "",
 }
+# A name with one of these words, such as "has-sidebar", describes an element's state and not its purpose.
+STATE_WORDS = frozenset("has with without no is open opened closed enabled disabled".split())
 CUE_BITS = {name: 1 << bit for bit, name in enumerate(CUES)}
 
 _KIND_OF_TAG = {tag: kind for kind, tags in enumerate(KINDS.values()) for tag in tags.split()}
@@ -93,8 +97,10 @@ def _cues(tag: str, attributes: list[tuple[str, str | None]]) -> int:
     cues = _CUE_OF_WORD.get(tag, 0)
     for name, value in attributes:
         if name in ("class", "id", "role", "itemprop", "aria-label"):
-            for word in _NAME_PARTS.findall(value or ""):
-                cues |= _CUE_OF_WORD.get(word.lower(), 0)
+            for one in (value or "").split():
+                words = [word.lower() for word in _NAME_PARTS.findall(one)]
+                if STATE_WORDS.isdisjoint(words):
+                    cues = reduce(or_, (_CUE_OF_WORD.get(word, 0) for word in words), cues)
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             cues |= CUE_BITS["hidden"]
     return cues

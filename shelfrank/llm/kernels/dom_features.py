@@ -43,7 +43,7 @@ class Forest:
         own_prose = self.chars - self.column("link_chars")
         prose = self.below(own_prose)
 
-        # A cue on an element that wraps the whole page, such as "has-sidebar", says nothing about its parts.
+        # A cue on an element that wraps the whole page, such as one big form, says nothing about its parts.
         is_part = self.below(is_kind["text"]) < self.below(is_kind["text"])[self.root]
         in_clutter = self.above(is_clutter & is_part) > 0
         clean_prose = self.below(own_prose * ~in_clutter)

@@ -14,7 +14,7 @@ from shelfrank.llm.kernels.dom import CUES, LABEL_ATTRIBUTE
 from shelfrank.session import local_rows
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
-_WRAPPER_NAMES = ("page", "wrap", "container", "row", "has-sidebar", "site-content", "main", "menu-closed", "with-ads")
+_WRAPPER_NAMES = ("page", "wrap", "container", "row", "site-content", "main", "has-sidebar") * 3 + ("sidebar-layout",)
 
 
 def composed_pages(spark: SparkSession, n_pages: int = 1500, seed: int = 0) -> DataFrame:
@@ -66,7 +66,8 @@ class _Composer:
 
     def box(self, purpose: str, inner: str, plain_ok: bool = True) -> str:
         """An element that shows its purpose by its tag, by a name or, if ``plain_ok``, perhaps not at all."""
-        name = self.pick("{}", "{}", "site-{}", "{}-box", "post-{}", "{}-content").format(self.pick(*CUES[purpose].split()))
+        cue = self.pick(*CUES[purpose].split())
+        name = self.pick("{}", "{}", "site-{}", "{}-box", "post-{}", "{}-content").format(cue)
         if purpose in _SEMANTIC_TAGS and self.chance(self.semantic):
             tag, naming = _SEMANTIC_TAGS[purpose], self.pick("", "", f' class="{name}"')
         else:
@@ -106,7 +107,9 @@ class _Composer:
         return self.box("links", self.heading() + self.links(self.pick(1, 8)))
 
     def sidebar(self, plain_ok: bool = True) -> str:
-        widgets = self.several(lambda: self.wrapped(self.heading() + self.pick(self.links(6), self.blurb(50)), 0.3), 1, 3)
+        widgets = self.several(
+            lambda: self.wrapped(self.heading() + self.pick(self.links(6), self.blurb(50)), 0.3), 1, 3
+        )
         return self.box("sidebar", widgets, plain_ok)
 
     def hidden(self) -> str:
@@ -131,8 +134,9 @@ class _Composer:
         return f"<{tag} {LABEL_ATTRIBUTE}>{text}{' &copy;' if self.chance(0.02) else ''}</{tag}>"
 
     def article_part(self, paragraph: str) -> str:
+        most = self.verbosity
         if self.chance(0.72):
-            return self.main(paragraph, self.pick(3, self.verbosity, self.verbosity, self.verbosity))
+            return self.main(paragraph, self.pick(3, most, most, most))
         return self.pick(
             lambda: self.main(self.pick("h2", "h3"), 8),
             lambda: self.main(self.pick("h2", "pre", "blockquote"), 30),
@@ -140,7 +144,7 @@ class _Composer:
             lambda: f"<figure><img>{self.main('figcaption', 10)}</figure>",
             lambda: f"<ul>{self.several(lambda: self.main('li', self.pick(4, 20)), 1, 6)}</ul>",
             lambda: f"<table>{self.several(lambda: '<tr>' + self.main('td', 4) + self.main('td', 9), 1, 4)}</table>",
-            lambda: f"<section>{self.main('h2', 6)}{self.several(lambda: self.main('p', self.verbosity), 1, 3)}</section>",
+            lambda: f"<section>{self.main('h2', 6)}{self.several(lambda: self.main('p', most), 1, 3)}</section>",
             lambda: self.pick(self.advert, self.advert, self.notice, self.sidebar)(plain_ok=False),
             lambda: self.pick(self.related, self.form, self.hidden, self.menu)(),
         )()
@@ -151,7 +155,9 @@ class _Composer:
             body = self.main("div", 600)
         else:
             size = self.pick(0, 1, 3, 8, 20) if 1 in (self.named, self.semantic) else self.pick(2, 4, 8, 20)
-            body = self.main(paragraph, self.verbosity) + self.several(lambda: self.article_part(paragraph), size // 2, size)
+            body = self.main(paragraph, self.verbosity) + self.several(
+                lambda: self.article_part(paragraph), size // 2, size
+            )
         title = self.maybe(0.85, lambda: self.main(self.pick("h1", "h1", "h1", "h2"), 10))
         outside = self.chance(0.1)
         if title and not outside and self.chance(0.2):
@@ -170,7 +176,9 @@ class _Composer:
 
     def page(self) -> str:
         top = [self.maybe(0.6, self.header), self.maybe(0.7, self.menu), self.maybe(0.3, self.notice)]
-        after = [self.maybe(0.25, part) for part in (self.related, self.advert, self.form, self.comments, self.comments)]
+        after = [
+            self.maybe(0.25, part) for part in (self.related, self.advert, self.form, self.comments, self.comments)
+        ]
         self.random.shuffle(top)
         self.random.shuffle(after)
         cut = self.random.randint(0, len(after))
