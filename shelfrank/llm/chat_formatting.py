@@ -40,7 +40,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     # Wrapped in a struct, the null thread joins like any other.
     parsed = staged(_parse(numbered).withColumn("thread", F.struct("conv_id")))
 
-    previous = parsed.select("thread", (F.col("message_id") + 1).alias("message_id"), F.col("message_id").alias("before"))
+    previous = parsed.select(
+        "thread", (F.col("message_id") + 1).alias("message_id"), F.col("message_id").alias("before")
+    )
     linked = parsed.join(_quoted_parents(parsed), "message_id", "left").join(previous, ["message_id", "thread"], "left")
     parent = F.coalesce("original", "before").alias("parent_id")
     return linked.select("message_id", "conv_id", "turn", "role", "text", parent, "quote_level")
@@ -57,7 +59,8 @@ def format_conversations(replies: DataFrame, messages_per_row: int = 128) -> Dat
     placed = replies.join(_places_in_branches(replies), "message_id")
     message = F.struct("place", "message_id", "parent_id", "turn", "role", "text")
     part = F.expr(f"place div {messages_per_row:d}").alias("part")
-    rows = placed.groupBy("conv_id", "branch", "forks_from", part).agg(F.sort_array(F.collect_list(message)).alias("all"))
+    in_order = F.sort_array(F.collect_list(message)).alias("all")
+    rows = placed.groupBy("conv_id", "branch", "forks_from", part).agg(in_order)
 
     def rendered(one: Column) -> Column:
         content = F.concat_ws("\n", F.coalesce(one["role"], F.lit("unknown")), one["text"])
@@ -79,7 +82,9 @@ def _parse(messages: DataFrame) -> DataFrame:
     def parse_line(line: Column, is_code: Column) -> Column:
         marks = F.when(is_code, "").otherwise(F.regexp_extract(line, QUOTE_MARKS, 0))
         body = F.substr(line, F.length(marks) + 1)
-        return F.struct(F.regexp_count(marks, F.lit(">")).alias("level"), body.alias("body"), body.rlike(WORD).alias("filled"))
+        return F.struct(
+            F.regexp_count(marks, F.lit(">")).alias("level"), body.alias("body"), body.rlike(WORD).alias("filled")
+        )
 
     def mark_attribution(line: Column, index: Column) -> Column:
         after = F.get("raw", index + 1)
@@ -113,14 +118,16 @@ def _parse(messages: DataFrame) -> DataFrame:
 
 
 def _fragments(passages: DataFrame) -> DataFrame:
-    """The ``hash`` and ``size`` of each passage and of its lines and sentences, for quotes that were trimmed or rewrapped."""
+    """The ``hash`` and ``size`` of each passage, and of its lines and sentences in case a quote was trimmed."""
 
     def normalised(text: Column) -> Column:
         return F.lower(F.trim(F.regexp_replace(text, f"{WHITE_SPACE}+", " ")))
 
     lined = passages.withColumn("lines", F.transform("lines", normalised))
     whole = F.array_join("lines", " ")
-    parts = F.filter(F.concat("lines", F.split(whole, "(?<=[.!?]) ")), lambda part: F.length(part) >= MIN_FRAGMENT_CHARS)
+    parts = F.filter(
+        F.concat("lines", F.split(whole, "(?<=[.!?]) ")), lambda part: F.length(part) >= MIN_FRAGMENT_CHARS
+    )
     fragments = lined.withColumn("fragment", F.explode_outer(F.array_union(F.array(whole), parts)))
     return fragments.select(
         "thread", "message_id", "level", F.xxhash64("fragment").alias("hash"), F.length("fragment").alias("size")
@@ -135,7 +142,9 @@ def _quoted_parents(parsed: DataFrame) -> DataFrame:
     quotes = staged(_fragments(passages.where("level > 0")))
     traced = spread_join(quotes, originals, key).where("original < message_id")
     evidence = traced.groupBy("message_id", "original", "level").agg(F.sum("size").alias("size"))
-    best = evidence.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "size", "original", "level")).alias("best"))
+    best = evidence.groupBy("message_id").agg(
+        F.max(F.struct(-F.col("level"), "size", "original", "level")).alias("best")
+    )
     return best.select("message_id", "best.original", F.col("best.level").alias("quote_level"))
 
 

@@ -47,7 +47,9 @@ def fit_trees(columns: np.ndarray, labels: np.ndarray, n_trees: int, depth: int,
         splits = _splits(bins[np.ix_(offered, rows)], (errors / chances)[rows], (curvatures / chances)[rows], depth)
 
         features = [int(offered[feature]) for feature, _ in splits]
-        tree = Tree(features, [edges[feature, cut] for feature, (_, cut) in zip(features, splits)], np.zeros(1 << depth))
+        tree = Tree(
+            features, [edges[feature, cut] for feature, (_, cut) in zip(features, splits)], np.zeros(1 << depth)
+        )
         leaf = tree.leaf_of(columns)
         pull, resistance = (np.bincount(leaf, values, 1 << depth) for values in (errors, curvatures))
         tree.leaves[:] = rate * pull / (resistance + LEAF_PENALTY)

@@ -73,7 +73,9 @@ class Field(NamedTuple):
     def potentials(self, chains: Chains) -> np.ndarray:
         """How well each word fits each language by itself, scaled to at most 1."""
         by_byte = sum(self.gram_weights.take(features, axis=0) for features in chains.grams)
-        scores = np.add.reduceat(by_byte, chains.gram_bounds[:-1]) + self.lexicon_features(chains) @ self.lexicon_weights
+        scores = np.add.reduceat(
+            by_byte, chains.gram_bounds[:-1]
+        ) + self.lexicon_features(chains) @ self.lexicon_weights
         scores = np.ascontiguousarray(scores.T, np.float64)
         return np.exp(scores - scores.max(axis=0)).take(chains.words, axis=1)
 
@@ -103,7 +105,9 @@ def _messages(potentials: np.ndarray, begins: np.ndarray, transfer: np.ndarray)
     padding = LANE_WORDS - n_words % LANE_WORDS
     lanes = np.pad(potentials, ((0, 0), (0, padding)), constant_values=1).reshape(n_labels, -1, LANE_WORDS)
     lanes = np.ascontiguousarray(lanes.transpose(2, 0, 1))
-    fresh = [np.flatnonzero(step) for step in np.pad(begins, (0, padding), constant_values=True).reshape(-1, LANE_WORDS).T]
+    fresh = [
+        np.flatnonzero(step) for step in np.pad(begins, (0, padding), constant_values=True).reshape(-1, LANE_WORDS).T
+    ]
     messages = np.ones((LANE_WORDS + 1, *lanes.shape[1:]))
     while True:
         for step in range(LANE_WORDS):

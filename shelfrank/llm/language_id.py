@@ -94,7 +94,9 @@ def train(labelled: DataFrame, max_documents: int = 2000, max_words: int = 100,
     languages, quota = tuple(sorted(counts)), max(1, max_documents // len(counts))
     chances = F.map_from_arrays(F.lit(list(counts)), F.lit([2 * (quota + 10) / count for count in counts.values()]))
     thinned = rows.where(F.col("draw") / 2.0**63 < chances[F.col("lang")])
-    excerpts = thinned.select("lang", "draw", _excerpt(F.col("text"), F.col("draw"), max_words).alias("text")).distinct()
+    excerpts = thinned.select(
+        "lang", "draw", _excerpt(F.col("text"), F.col("draw"), max_words).alias("text")
+    ).distinct()
     sample = top_k_per_key(excerpts, ["lang"], ["draw"], quota).withColumn("draw", F.xxhash64("draw")).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("lang", "ascending")])
 

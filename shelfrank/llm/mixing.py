@@ -36,7 +36,9 @@ class Curriculum:
     depends on ``seed`` but not on partitioning.
     """
 
-    def __init__(self, docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: float = 3, seed: int = 0):
+    def __init__(
+        self, docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: float = 3, seed: int = 0
+    ):
         if budget < 0 or max_epochs < 0:
             raise ValueError("budget and max_epochs must not be negative")
         self._docs = one_row_per_id(docs)
@@ -116,7 +118,9 @@ def _with_offsets(sizes: DataFrame) -> DataFrame:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
     totals = sliced.groupBy("source", "slice").agg(F.sum("size").alias("size"))
-    starts = totals.select("source", "slice", words_before(Window.partitionBy("source").orderBy("slice")).alias("start"))
+    starts = totals.select(
+        "source", "slice", words_before(Window.partitionBy("source").orderBy("slice")).alias("start")
+    )
     within = words_before(Window.partitionBy("source", "slice").orderBy("draw", "doc_id"))
     return sliced.join(starts, ["source", "slice"]).withColumn("offset", F.col("start") + within)
 

@@ -73,7 +73,9 @@ def group_near_copies(
     labels = component_labels(_links(_stars(originals), texts, similarity)).toDF("doc_id", "label")
     names = staged(labels.groupBy("label").agg(F.min("doc_id").alias("component_id")))
     component = F.coalesce("component_id", "doc_id").alias("component_id")
-    by_digest = staged(originals.join(spread_join(labels, names, "label"), "doc_id", "left").select("digest", component))
+    by_digest = staged(
+        originals.join(spread_join(labels, names, "label"), "doc_id", "left").select("digest", component)
+    )
     result = spread_join(summaries, by_digest, "digest", "left").select("doc_id", "n_shingles", component)
     return result.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
@@ -107,7 +109,9 @@ def _stars(originals: DataFrame) -> DataFrame:
 
     members = colliding.select("doc_id", "n_words", "collisions", F.explode("buckets").alias("bucket"))
     pivots = staged(members.groupBy("bucket").agg(F.max(F.struct("collisions", "doc_id"))["doc_id"].alias("star")))
-    load = F.least(F.greatest(F.col("n_words") / BLOCK_WORDS, F.lit(1 / BLOCK_DOCUMENTS)), F.lit(1 / MIN_BLOCK_DOCUMENTS))
+    load = F.least(
+        F.greatest(F.col("n_words") / BLOCK_WORDS, F.lit(1 / BLOCK_DOCUMENTS)), F.lit(1 / MIN_BLOCK_DOCUMENTS)
+    )
     return staged(spread_join(members, pivots, "bucket").select("star", "doc_id", load.alias("load")).distinct())
 
 
@@ -151,7 +155,9 @@ def _all_of(count: str) -> Column:
 
 def _link_tiles(members: DataFrame, tile: Column, wants_telltales: Column, similarity: _Similarity) -> DataFrame:
     """Link the members of each tile. Each gets a ``root``, and is a ``stray`` unless the pivot has the same."""
-    rows = members.select(tile.alias("tile"), wants_telltales.alias("wanted"), "star", "block", "doc_id", "load", "text")
+    rows = members.select(
+        tile.alias("tile"), wants_telltales.alias("wanted"), "star", "block", "doc_id", "load", "text"
+    )
     # A fixed number of tasks, since the work is heavy for the bytes that it reads.
     dealt = rows.repartition(task_count(rows.sparkSession), "tile")
     return dealt.sortWithinPartitions("tile", F.col("doc_id") != F.col("star"), "doc_id").mapInArrow(

@@ -26,7 +26,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = language_id.train(docs.where("NOT held_out"))
     judged = docs.select("doc_id", "held_out", model.identify("text").alias("verdict"))
-    return judged.select("doc_id", "held_out", F.col("verdict.lang").alias("lang_pred"), "verdict.score", "verdict.spans")
+    return judged.select(
+        "doc_id", "held_out", F.col("verdict.lang").alias("lang_pred"), "verdict.score", "verdict.spans"
+    )
 
 
 REPEATED_PASSAGES_SQL = r"""

@@ -15,7 +15,9 @@ def test_leaks_equal_an_edit_distance_search_of_every_pair(spark, small_batches)
     texts = [" ".join(rng.choices("ab", k=40)) for _ in range(20)]
     for item in items:
         for n_edits in (0, len(item.split()) // 5, len(item.split()) // 5 + 1) * 3:
-            texts.append(f"{prose(rng, rng.choice([0, 9]))} {edited(rng, item, n_edits)} {prose(rng, rng.choice([0, 9]))}")
+            texts.append(
+                f"{prose(rng, rng.choice([0, 9]))} {edited(rng, item, n_edits)} {prose(rng, rng.choice([0, 9]))}"
+            )
 
     expected = [
         (doc_id, item_id, distance)

@@ -16,7 +16,9 @@ def test_overfull_buckets_are_partitioned_again_until_they_fit(spark, small_batc
     monkeypatch.setattr(exact_dedup, "_resolve", recorded)
     rng = random.Random(1)
     huge = prose(rng, 30_000)
-    texts = [prose(rng, 1) for _ in range(400)] + ["the same"] * 2000 + [None, "", " ", "A", "a", huge, huge, huge + "."]
+    texts = [prose(rng, 1) for _ in range(400)] + ["the same"] * 2000 + [
+        None, "", " ", "A", "a", huge, huge, huge + "."
+    ]
     rng.shuffle(texts)
 
     found = by_id(exact_dedup.group_copies(documents(spark, texts), 3000), "keep_id", "group_size", "kept")
@@ -30,9 +32,8 @@ def test_one_row_is_kept_among_null_and_repeated_ids(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (1, "b"), (2, "b"), (None, "c")]
     groups = exact_dedup.group_copies(with_clashing_columns(frame(spark, "doc_id long, text string", rows), "kept"))
     assert groups.columns == ["doc_id", *CLASHING, "keep_id", "group_size", "kept"]
-    assert bag(groups.drop(*CLASHING)) == bag(
-        [(1, 1, 3, True), (1, 1, 3, False), (None, 1, 3, False), (1, 2, 2, False), (2, 2, 2, True), (None, None, 1, True)]
-    )
+    kept = [(1, 1, 3, True), (2, 2, 2, True), (None, None, 1, True)]
+    assert bag(groups.drop(*CLASHING)) == bag([*kept, (1, 1, 3, False), (None, 1, 3, False), (1, 2, 2, False)])
 
 
 def test_dropping_copies_leaves_whole_rows(spark):

@@ -47,7 +47,9 @@ def test_a_repeat_is_found_at_the_end_of_very_long_texts(spark):
 
 
 def test_white_space_other_columns_and_odd_ids(spark):
-    rows = [(-5, "a b c a b c"), (2, " é\n\na  b\tc  d\n"), (2, " é\n\na  b\tc  d\n"), (2, None), (None, "d"), (3, None)]
+    rows = [
+        (-5, "a b c a b c"), (2, " é\n\na  b\tc  d\n"), (2, " é\n\na  b\tc  d\n"), (2, None), (None, "d"), (3, None)
+    ]
     cut = remove_repeated_passages(with_clashing_columns(frame(spark, "doc_id long, text string", rows), "n_words"), 3)
     assert cut.columns == ["doc_id", *CLASHING, "text", "n_words", "n_removed", "removed"]
     assert sorted(cut.select("doc_id", "text", "n_words", "removed", "spans").collect()) == [

@@ -45,7 +45,9 @@ def test_odd_pages_read_back_exactly(spark, tmp_path, compress):
     tricky = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
     huge = prose(random.Random(2), 200_000)
     rows = [(1, "u", tricky), (1, "u", tricky), (2, "a b\r\nX: 1", huge), (None, None, None), (3, "ü", "")]
-    written = write_archives(with_clashing_columns(pages(spark, rows)), str(tmp_path), DATE, compress, 100_000).collect()
+    written = write_archives(
+        with_clashing_columns(pages(spark, rows)), str(tmp_path), DATE, compress, 100_000
+    ).collect()
     records = read_records(spark, str(tmp_path)).collect()
 
     expected = [("u", tricky), ("u", tricky), ("a%20b%0D%0AX:%201", huge), ("about:blank", ""), ("ü", "")]
@@ -82,7 +84,9 @@ def test_three_replicas_outvote_a_sound_looking_change(spark, replicate):
         flip(file, records[6].offset - 10)
 
     faults = FixityTrees(spark, folders, range_bytes=4000).faults().select("offset", "replica", "fault", "repair_from")
-    expected = [(11, "a", "diverged", "b"), (78, "b", "corrupt", "a"), (79, "b", "missing", "a"), (20, "c", "corrupt", "a")]
+    expected = [
+        (11, "a", "diverged", "b"), (78, "b", "corrupt", "a"), (79, "b", "missing", "a"), (20, "c", "corrupt", "a")
+    ]
     expected += [(5, replica, "corrupt", None) for replica in "abc"]
     assert bag(faults) == bag((records[number].offset, *rest) for number, *rest in expected)
 
