@@ -20,7 +20,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut blocks of lines that occur earlier in the corpus, update ``n_chars`` and drop documents cut to nothing."""
     # Packed away, columns that are named like the operator's results come through unchanged.
-    cut = line_dedup.remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
+    cut = line_dedup.remove_repeated_chunks(
+        docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
+    )
     left = cut.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)).select("row.*", "text")
     return left.withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
 
