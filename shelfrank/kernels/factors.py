@@ -1,8 +1,8 @@
 """One block's share of a half-step of alternating least squares.
 
-A block holds the ratings of some ids of the side being fitted, sorted by ``own`` id. Each entry stands for
-the ``n_rows`` ratings of one pair, whose ratings add up to ``total``. It names the ``other`` id, and the
-``next_block``, which holds the same entry in the next half-step and so needs the new vector.
+A block holds the ratings of some ids of the side being fitted. Each entry stands for the ``n_rows`` ratings of
+one pair, which add up to ``total``. It names the pair's ``own`` and ``other`` id, and the ``next_block``, which
+holds the same entry in the next half-step and so needs the new vector.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 RESULT_BLOCK = -1
 ENTRIES_PER_CHUNK = 32_768
 
+_ENTRY_FIELDS = ("own", "other", "n_rows", "total", "next_block", "split")
+
 # A message carries finished ``factors``, or for one split id a partial ``system`` and the blocks that await it.
 MESSAGE = pa.schema(
     {
@@ -30,9 +32,9 @@ MESSAGE = pa.schema(
 
 def fit_block(ratings: pa.Table, messages: pa.Table | None, rank: int, reg: float, seed: int) -> pa.Table:
     """Messages with the best vectors given the other side's, which start at random if there are no ``messages``."""
-    own, other, n_rows, totals, next_blocks, split = (
-        pc.list_flatten(ratings[name]).to_numpy() for name in ("own", "other", "n_rows", "total", "next_block", "split")
-    )
+    columns = [pc.list_flatten(ratings[name]).to_numpy() for name in _ENTRY_FIELDS]
+    order = np.argsort(columns[0].astype(np.int64) << 32 | columns[1])
+    own, other, n_rows, totals, next_blocks, split = (column[order] for column in columns)
     if messages is None:
         known = np.unique(other)
         vectors = _random_vectors(known, rank, seed)

@@ -4,7 +4,7 @@ Input rows are sorted by ``owner`` and ``slice`` and hold ``size`` entries each,
 parallel arrays. Output rows are packed in the same way.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -40,17 +40,6 @@ class Merged(NamedTuple):
         return np.add.reduceat(values[self.order], self.starts)
 
 
-def pack_runs(batches: Batches, max_size: int) -> Batches:
-    """Turn each run of rows with one ``list_id`` into rows of arrays, none longer than ``max_size``."""
-    for rows in filter(len, batches):
-        is_first = np.zeros(len(rows), dtype=bool)
-        is_first[_first_rows(rows, ["list_id"])] = True
-        starts = np.flatnonzero(_places(np.cumsum(is_first)) % max_size == 0)
-        offsets = np.append(starts, len(rows)).astype(np.int32)
-        arrays = {name: pa.ListArray.from_arrays(offsets, rows[name]) for name in rows.schema.names[1:]}
-        yield pa.record_batch({"list_id": rows["list_id"].take(starts), "size": np.diff(offsets), **arrays})
-
-
 def weighted_sums(batches: Batches, k: int | None, max_size: int, scale: float) -> Batches:
     """Each owner's sum of ``weight * value`` per item, without the items of its ``veto`` rows.
 
@@ -126,8 +115,8 @@ def _first_owner(rows: pa.RecordBatch) -> tuple[pa.Scalar, pa.Scalar]:
     return rows["owner"][0], rows["slice"][0]
 
 
-def _first_rows(rows: pa.RecordBatch, keys: Sequence[str] = ("owner", "slice")) -> np.ndarray:
-    changes = reduce(pc.or_, (pc.not_equal(rows[name][1:], rows[name][:-1]) for name in keys))
+def _first_rows(rows: pa.RecordBatch) -> np.ndarray:
+    changes = reduce(pc.or_, (pc.not_equal(rows[name][1:], rows[name][:-1]) for name in ("owner", "slice")))
     return np.flatnonzero(np.append(True, changes.to_numpy(zero_copy_only=False)))
 
 

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType
 
 from shelfrank.functions.scores import RANKING_SCALE, ranking_value
-from shelfrank.kernels.lists import pack_runs, weighted_sums
+from shelfrank.kernels.lists import weighted_sums
 from shelfrank.operators.merge import delete_rows
 from shelfrank.operators.ranking import top_k_per_key
-from shelfrank.operators.skew import is_small, spread, spread_join, tasks_for
+from shelfrank.operators.skew import in_one_task_if_small, is_small, salted, spread_join, tasks_for
 from shelfrank.sources.scratch import materialize, measured
 
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -31,17 +31,20 @@ MAX_OWNER_ENTRIES = 1_000_000
 ENTRIES_PER_TASK = 8_000_000
 
 
-def pack(entries: DataFrame, list_id: str, items: str, **arrays: str) -> DataFrame:
-    """Pack rows into lists. Each keyword names an array and the column that fills it.
+def pack(entries: DataFrame, list_id: str, items: str, skew_of: DataFrame | None = None, **arrays: str) -> DataFrame:
+    """Pack rows into lists. Each further keyword names an array and the column that fills it.
 
-    A long list is dealt among several tasks and into several rows, so it is never held whole.
+    A long list is dealt among several tasks and into several rows, so it is never held whole. ``skew_of`` is as
+    in :func:`~shelfrank.operators.skew.spread_join`.
     """
-    sources = {"list_id": list_id, "items": items, **arrays}
-    rows = entries.select(*sources.values()).toDF(*sources)
-    (_, id_type), *members = rows.dtypes
-    schema = ", ".join([f"list_id {id_type}, size int", *(f"{name} array<{kind}>" for name, kind in members)])
-    runs = spread(rows, ["list_id"]).sortWithinPartitions("list_id")
-    return materialize(runs.mapInArrow(partial(pack_runs, max_size=MAX_ROW_ENTRIES), schema))
+    sources = {"items": items, **arrays}
+    rows = salted(entries.select(list_id, *sources.values()), [list_id], skew_of=skew_of)
+    entry = F.struct(*(F.col(column).alias(name) for name, column in sources.items()))
+    pieces = rows.groupBy(list_id, "_salt").agg(F.collect_list(entry).alias("piece"))
+    starts = F.sequence(F.lit(1), F.size("piece"), F.lit(MAX_ROW_ENTRIES))
+    parts = F.explode_outer(F.transform(starts, lambda start: F.slice("piece", start, MAX_ROW_ENTRIES)))
+    cut = pieces.select(F.col(list_id).alias("list_id"), parts.alias("part"))
+    return materialize(cut.select("list_id", F.size("part").alias("size"), *(f"part.{name}" for name in sources)))
 
 
 def unpack(packed: DataFrame, key: str, **columns: str) -> DataFrame:
@@ -53,7 +56,7 @@ def unpack(packed: DataFrame, key: str, **columns: str) -> DataFrame:
 
 def list_lengths(lists: DataFrame) -> DataFrame:
     """The ``length`` of each list, over all of its rows."""
-    return lists.groupBy("list_id").agg(F.sum("size").alias("length"))
+    return in_one_task_if_small(lists.select("list_id", "size")).groupBy("list_id").agg(F.sum("size").alias("length"))
 
 
 def best_first(value: Column, is_whole: bool) -> Column:
@@ -76,7 +79,7 @@ def merge_lists(readings: DataFrame, lists: DataFrame, kernel: Kernel, arrays: s
     An owner with too many entries is cut into slices by item. Equal items share a slice, so the slices
     can be reduced apart.
     """
-    if is_small(lists) and (lists.agg(F.sum("size")).first()[0] or 0) <= MAX_OWNER_ENTRIES:
+    if is_small(lists) and (lists.coalesce(1).agg(F.sum("size")).first()[0] or 0) <= MAX_OWNER_ENTRIES:
         # So few entries can go to every task, and then no array has to be shuffled.
         owners = readings.repartition(tasks_for(readings), "owner")
         gathered, is_sliced = _unsliced(owners.join(F.broadcast(lists), "list_id")), False
@@ -103,7 +106,7 @@ def _shuffle_to_owners(readings: DataFrame, lists: DataFrame) -> tuple[DataFrame
 
 def _loads(readings: DataFrame, lists: DataFrame) -> tuple[int, DataFrame | None]:
     """How many entries are read in all, and the owners that need ``n_slices``, if there are any."""
-    sized = spread_join(readings, lists.select("list_id", "size"), "list_id")
+    sized = spread_join(in_one_task_if_small(readings), lists.select("list_id", "size"), "list_id")
     per_owner = sized.groupBy("owner").agg(F.sum("size").alias("load"))
     loads, (heaviest, total) = measured(per_owner, F.max("load"), F.sum("load"))
     if not total or heaviest <= MAX_OWNER_ENTRIES:

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.ids import nulls_last
-from shelfrank.operators.skew import hot_keys, spread_join
-from shelfrank.sources.scratch import materialize
+from shelfrank.operators.skew import hot_keys, in_one_task_if_small, spread_join
+from shelfrank.sources.scratch import measured
 
 PAGE_SIZE = 30
 
@@ -55,9 +55,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     sort key, so that a long run of equal rows can span several ranges.
     """
     in_order = rows.withColumn("_task", F.spark_partition_id()).orderBy(*order, "_task")
-    placed = materialize(in_order.select(*rows.columns, F.monotonically_increasing_id().alias("_place")))
     partition = F.shiftright("_place", _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
+    place = F.monotonically_increasing_id().alias("_place")
+    placed, (last_partition,) = measured(in_order.select(*rows.columns, place), F.max(partition))
+    sizes = dict(in_one_task_if_small(placed).groupBy(partition).count().collect()) if last_partition else {}
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[partition]
     return placed.select(*rows.columns, (start + F.col("_place") % (1 << _PLACE_BITS)).alias(name))

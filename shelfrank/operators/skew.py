@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only when both sides come straight from
 not so after an aggregation on the join key. These helpers salt the hot keys themselves.
 """
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -11,15 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.ids import all_present
-from shelfrank.schemas import LONG, schema_of
-from shelfrank.session import local_rows, task_count
+from shelfrank.session import task_count
 
 # A key is split into pieces of a quarter of a task's fair share, but no smaller than this.
 MIN_PIECE_ROWS = 20_000
 PIECES_PER_TASK = 4
 SAMPLED_ROWS_PER_PIECE = 200
-# Any key beyond the hottest thousand holds under 0.1% of the rows and is joined as it is.
-MAX_HOT_KEYS = 1000
+# No more keys than pieces can each exceed a piece, so tracking this many per piece finds them all.
+TRACKED_KEYS_PER_PIECE = 8
+MIN_TRACKED_KEYS, MAX_TRACKED_KEYS = 10_000, 1_000_000
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -34,6 +35,11 @@ def tasks_for(rows: DataFrame) -> int:
     return spark.sparkContext.defaultParallelism if is_small(rows) else task_count(spark)
 
 
+def in_one_task_if_small(rows: DataFrame) -> DataFrame:
+    """Let a table that is small enough to broadcast be aggregated or sorted without a shuffle."""
+    return rows.coalesce(1) if is_small(rows) else rows
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each overloaded key to the number of pieces it needs.
 
@@ -44,19 +50,25 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         return {}
     fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / MIN_PIECE_ROWS)
     hashes = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
-    frequent, total = hashes.agg(F.expr(f"approx_top_k(key, {MAX_HOT_KEYS})"), F.count("*")).first()
-    piece = max(MIN_PIECE_ROWS * fraction, total / (PIECES_PER_TASK * task_count(rows.sparkSession)))
+    n_pieces = min(PIECES_PER_TASK * task_count(rows.sparkSession), MAX_TRACKED_KEYS // TRACKED_KEYS_PER_PIECE)
+    n_tracked = max(MIN_TRACKED_KEYS, n_pieces * TRACKED_KEYS_PER_PIECE)
+    frequent, total = hashes.agg(F.expr(f"approx_top_k(key, {n_pieces}, {n_tracked})"), F.count("*")).first()
+    piece = max(MIN_PIECE_ROWS * fraction, total / n_pieces)
     return {key: math.ceil(count / piece) for key, count in frequent if count > piece}
 
 
-def spread(rows: DataFrame, keys: Sequence[str], *, skew_of: DataFrame | None = None) -> DataFrame:
-    """Bring the rows of each key together, except that a hot key is shared among several tasks."""
+def salted(rows: DataFrame, keys: Sequence[str], *, skew_of: DataFrame | None = None) -> DataFrame:
+    """Partition the rows by their keys and a new column ``_salt``, which varies only within a hot key."""
     hot = hot_keys(rows if skew_of is None else skew_of, keys)
     if not hot:
-        return rows.repartition(*keys)
-    pieces = _piece_table(rows.sparkSession, hot, {})
-    salted = _with_pieces(rows, keys, pieces).withColumn("_salt", _salt(rows, "_left"))
-    return salted.repartition(*keys, "_salt").select(rows.columns)
+        return rows.withColumn("_salt", F.lit(0)).repartition(*keys)
+    marked = _with_pieces(rows, keys, _piece_table(rows.sparkSession, hot, {}))
+    return marked.select(*rows.columns, _salt(rows, "_left").alias("_salt")).repartition(*keys, "_salt")
+
+
+def spread(rows: DataFrame, keys: Sequence[str], *, skew_of: DataFrame | None = None) -> DataFrame:
+    """Bring the rows of each key together, except that a hot key is shared among several tasks."""
+    return salted(rows, keys, skew_of=skew_of).drop("_salt")
 
 
 def spread_join(
@@ -106,12 +118,13 @@ def spread_join(
 
 
 def _piece_table(spark: SparkSession, left: dict[int, int], right: dict[int, int]) -> DataFrame:
-    rows = [(key, left.get(key, 1), right.get(key, 1)) for key in left | right]
-    return local_rows(spark, rows, schema_of(_key=LONG, _left=LONG, _right=LONG))
+    rows = json.dumps([{"_key": key, "_left": left.get(key, 1), "_right": right.get(key, 1)} for key in left | right])
+    pieces = F.from_json(F.lit(rows), "array<struct<_key: long, _left: long, _right: long>>")
+    return spark.range(1, numPartitions=1).select(F.inline(pieces))
 
 
 def _with_pieces(rows: DataFrame, keys: Sequence[str], pieces: DataFrame) -> DataFrame:
-    # The piece table has at most 2 * MAX_HOT_KEYS rows.
+    # The piece table has at most 2 * PIECES_PER_TASK rows for each task.
     marked = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(pieces), "_key", "left")
     return marked.fillna(1, ["_left", "_right"])
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.merge import delete_rows, matching_rows
 from shelfrank.operators.packed_lists import best_first, has_whole_values, list_lengths, pack, sum_lists, unpack
 from shelfrank.operators.ranking import top_k_per_key
-from shelfrank.operators.skew import spread_join
+from shelfrank.operators.skew import in_one_task_if_small, spread_join
 from shelfrank.sources.scratch import materialize, measured
 
 FIRST_DEPTH = 512
@@ -104,16 +104,15 @@ class TopSums:
         """One pass: the results of the owners that it settles, and the weights of the others if there are any."""
         n_contenders = CONTENDERS_PER_PLACE * self.k * GROWTH**n_passes
         estimates = materialize(sum_lists(weights, visible, n_contenders + 1, self.vetoes))
+        values = look_up(in_one_task_if_small(estimates).select(F.explode("items").alias("item")).distinct())
         cut_weights = materialize(spread_join(weights, cuts, "list_id"))
-        uncut = _entries(estimates.join(cut_weights, "owner", "left_anti")).where(F.col("rank") <= self.k)
-
-        field = _sums_and_bounds(estimates, cut_weights, look_up, n_contenders).where(self._is_wanted())
+        field = _sums_and_bounds(estimates, cut_weights, values, self.k, n_contenders).where(self._is_wanted())
         value = F.col("total")
         if self.quality < 1:
             value = value * F.when(F.col("is_bound") & (value > 0), self.quality).otherwise(1)
         order = [best_first(value, has_whole_values(visible)), "item", "is_bound"]
         ranked, (n_open,) = measured(top_k_per_key(field, ["owner"], order, self.k), F.count_if("is_bound"))
-        settled = uncut.where(self._is_wanted()).unionByName(ranked.drop("is_bound"))
+        settled = ranked.select("owner", "rank", "item", "total")
         if not n_open:
             return settled, None
         unsettled = ranked.where("is_bound")
@@ -124,7 +123,7 @@ class TopSums:
 def _summed_entries(recipes: DataFrame, parts: DataFrame, list_ids: DataFrame, items: DataFrame) -> DataFrame:
     """The ``value`` of the given items in the given lists, added up from their parts."""
     used = matching_rows(recipes, list_ids.withColumnRenamed("list_id", "owner"), ["owner"])
-    entries = matching_rows(unpack(parts, "list_id", item="items", value="values"), materialize(items), ["item"])
+    entries = matching_rows(unpack(parts, "list_id", item="items", value="values"), items, ["item"])
     terms = spread_join(used, entries, "list_id", right_repeats=True).groupBy(F.col("owner").alias("list_id"), "item")
     return materialize(terms.agg(F.sum(F.col("weight") * F.col("value")).alias("value")))
 
@@ -144,23 +143,29 @@ def _cut(entries: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
     return cuts, pack(heads.withColumn("excess", excess), "list_id", "item", values="excess")
 
 
-def _sums_and_bounds(estimates: DataFrame, cut_weights: DataFrame, look_up: _LookUp, n_contenders: int) -> DataFrame:
-    """Exact sums for each owner's contenders, and two rows marked ``is_bound`` that cap all other items."""
+def _sums_and_bounds(
+    estimates: DataFrame, cut_weights: DataFrame, values: DataFrame, k: int, n_contenders: int
+) -> DataFrame:
+    """Exact sums for each owner's contenders and, if any of their lists is cut, two bounds on all other items."""
     last_item = F.when(F.min("weight") >= _MIN_TELLING_WEIGHT, F.min("last_item"))
     slack = F.sum(F.col("weight") * F.col("cut"))
-    unread = cut_weights.groupBy("owner").agg(last_item.alias("item"), slack.alias("total"))
-    seen = _entries(estimates.join(unread, "owner", "left_semi"))
-    runner_up = (
-        seen.where(F.col("rank") > n_contenders)
-        .join(unread.select("owner", F.col("total").alias("slack")), "owner")
-        .select("owner", "item", (F.col("total") + F.col("slack")).alias("total"))
-    )
-
-    contenders = seen.where(F.col("rank") <= n_contenders).drop("rank")
-    lookups = spread_join(cut_weights, contenders.drop("total"), "owner")
-    below_cut = F.col("weight") * F.least("value", "cut")
-    values = look_up(contenders.select("item").distinct())
-    found = spread_join(lookups, values, ["list_id", "item"]).select("owner", "item", below_cut)
-    exact = contenders.union(found).groupBy("owner", "item").agg(F.sum("total").alias("total"))
-    bounds = unread.union(runner_up).withColumn("is_bound", F.lit(True))
-    return exact.withColumn("is_bound", F.lit(False)).union(bounds)
+    unread = in_one_task_if_small(cut_weights).groupBy("owner").agg(last_item.alias("last_item"), slack.alias("slack"))
+
+    def entry(item: Column, total: Column, is_bound: bool) -> Column:
+        return F.struct(item.alias("item"), total.alias("total"), F.lit(is_bound).alias("is_bound"))
+
+    seen = F.zip_with("items", "values", lambda item, total: entry(item, total, False))
+    runner_up = entry(F.get("items", n_contenders), F.get("values", n_contenders) + F.col("slack"), True)
+    field = F.array_append(F.slice(seen, 1, n_contenders), runner_up)
+    field = F.when(F.col("slack").isNull(), F.slice(seen, 1, k)).otherwise(field)
+    above_cut = estimates.join(unread, "owner", "left").select(
+        "owner", F.inline_outer(field)
+    ).where("total IS NOT NULL")
+
+    contenders = estimates.select("owner", F.slice("items", 1, n_contenders).alias("items"))
+    lookups = spread_join(cut_weights, contenders, "owner").withColumn("item", F.explode("items"))
+    term = entry(F.col("item"), F.col("weight") * F.least("value", "cut"), False).alias("term")
+    below_cut = spread_join(lookups, values, ["list_id", "item"]).select("owner", term).select("owner", "term.*")
+    unseen = unread.select("owner", "last_item", "slack", F.lit(True))
+    terms = above_cut.unionByName(below_cut).union(unseen).groupBy("owner", "item", "is_bound")
+    return terms.agg(F.when(F.col("is_bound"), F.max("total")).otherwise(F.sum("total")).alias("total"))

@@ -30,7 +30,7 @@ MAX_PAIRS_PER_BLOCK = 2_000_000
 # An id with more rows than this is spread over all blocks.
 MAX_ROWS_IN_ONE_BLOCK = 200_000
 # The vectors are written out this often, which bounds the work that a lost executor can undo.
-ITERATIONS_PER_CHECKPOINT = 2
+ITERATIONS_PER_CHECKPOINT = 5
 
 _MESSAGE = from_arrow_schema(MESSAGE)
 
@@ -129,7 +129,7 @@ class TrainingSet:
 
     def _layout(self, own: str, other: str, offset: float) -> _Layout:
         n_cores = self.pairs.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(min(n_cores, self.n_pairs // MIN_PAIRS_PER_BLOCK), self.n_pairs // MAX_PAIRS_PER_BLOCK + 1)
+        n_blocks = max(min(n_cores, self.n_pairs // MIN_PAIRS_PER_BLOCK), self.n_pairs // MAX_PAIRS_PER_BLOCK + 2)
         is_split = {side: F.col(f"{side}_rows") > MAX_ROWS_IN_ONE_BLOCK for side in (own, other)}
         block, next_block = (
             F.pmod(F.when(is_split[side], F.hash("user", "book")).otherwise(F.hash(side)), F.lit(n_blocks))
@@ -143,7 +143,7 @@ class TrainingSet:
             "next_block": next_block,
             "split": is_split[own],
         }
-        entries = F.sort_array(F.collect_list(F.struct(*(value.alias(name) for name, value in fields.items()))))
+        entries = F.collect_list(F.struct(*(value.alias(name) for name, value in fields.items())))
         blocks = self.pairs.groupBy(block.alias("block")).agg(entries.alias("entries"))
         arrays = blocks.select("block", *(f"entries.{name}" for name in fields))
         return _Layout(materialize(arrays), n_blocks, self.most_rows[own] > MAX_ROWS_IN_ONE_BLOCK)

@@ -2,11 +2,16 @@
 
 import pytest
 
-from shelfrank.queries import pages, statistics
+from shelfrank.queries import also_read, collaborative, learned, pages, statistics
+from shelfrank.sources import scratch
 
 
 @pytest.fixture
-def plan(spark, data_dir, capsys):
+def plan(spark, data_dir, capsys, monkeypatch):
+    """The plans of a query's result and of every intermediate table that it writes."""
+    write = scratch._written
+    monkeypatch.setattr(scratch, "_written", lambda rows, *rest: rows.explain("formatted") or write(rows, *rest))
+
     def explain(query):
         query(spark, data_dir).explain("formatted")
         return capsys.readouterr().out
@@ -33,12 +38,15 @@ def test_pages_need_no_window(plan):
 @pytest.mark.parametrize(
     "query",
     [
+        also_read.also_read,
+        collaborative.user_cf_all_readers,
+        learned.als_top_books,
         pages.search_books,
         pages.recs_with_popular_fallback,
         statistics.candidate_counts,
         statistics.rescale_stored_scores,
     ],
 )
-def test_nothing_is_crossed(plan, query):
+def test_nothing_is_crossed_or_run_row_by_row_in_python(plan, query):
     text = plan(query)
-    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text and "BatchEvalPython" not in text

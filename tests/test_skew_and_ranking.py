@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.ids import nulls_last
 from shelfrank.operators import ranking, skew
+from shelfrank.operators.as_of import with_latest_event
 from shelfrank.session import session_settings
-from tests.support import bag, frame, tuples
+from tests.support import at, bag, frame, tuples
 
 
 @pytest.fixture
@@ -59,6 +60,22 @@ def test_no_rows_get_no_numbers(lopsided):
     assert ranking.number_rows(lopsided.limit(0), ["key"], "n").count() == 0
 
 
+def test_the_latest_event_is_found_across_hours_and_at_the_same_instant(spark):
+    rng = random.Random(1)
+    events = [("a", None, -1), *((rng.choice("ab"), at(900 * rng.randrange(40)), n) for n in range(12))]
+    asked = [(key, at(900 * step)) for key in "abc" for step in range(40)]
+    found = with_latest_event(
+        frame(spark, "key string, ts timestamp", asked), frame(spark, "key string, ts timestamp, n int", events), "key"
+    )
+
+    def latest(key, moment):
+        earlier = [(ts or at(-1), n) for own, ts, n in events if own == key and (ts is None or ts <= moment)]
+        return max(earlier, default=(None, None))[1]
+
+    expected = [(key, moment.timestamp(), latest(key, moment)) for key, moment in asked]
+    assert bag(found.select("key", F.unix_seconds("ts"), "latest.n")) == bag(expected)
+
+
 def test_one_page_agrees_with_all_pages(lopsided):
     page = ranking.all_pages(lopsided).where("page = 2").orderBy("position")
     assert tuples(page) == [(2, n, *row) for n, row in enumerate(tuples(ranking.one_page(lopsided, 2)), 1)]
