@@ -52,9 +52,10 @@ def find_leaks(
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
+    text = F.make_valid_utf8("text").alias("text")
+    items = benchmark.select(F.col("item_id").cast("long"), text).distinct()
     n_shards = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), text)
     schema = ", ".join(f"{name} long" for name in _MATCH_COLUMNS)
 
     def search_shard(shard: int) -> DataFrame:

@@ -32,14 +32,14 @@ class Extractor:
         """The blocks of main text in page order, joined by single spaces.
 
         Character references are decoded and white space is collapsed. Scripts, styles and form controls are
-        never text. A page of any size or depth is read whole, broken markup is repaired, and null or a page
-        without main text gives the empty string. Each row is handled by itself, without a shuffle.
+        never text. A page of any size or depth is read whole, broken markup and encoding are repaired, and null
+        or a page without main text gives the empty string. Each row is handled by itself, without a shuffle.
         """
 
         def extract(pages: pa.Array) -> pa.Array:
             return pa.array([text for rows in text_slices(pages) for text in self._extract(pages[rows])], pa.string())
 
-        return F.arrow_udf(extract, "string")(html)
+        return F.arrow_udf(extract, "string")(F.make_valid_utf8(html))
 
     def _extract(self, pages: pa.Array) -> list[str]:
         forest = Forest([parse(page) for page in pages.to_pylist()])

@@ -50,6 +50,8 @@ _CUE_OF_WORD = {word: CUE_BITS[name] for name, words in CUES.items() for word in
 _ASIDE_EVEN_INLINE = CUE_BITS["advert"] | CUE_BITS["notice"] | CUE_BITS["hidden"]
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read very long numbers, and no character has one.
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # Element categories of the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -88,7 +90,7 @@ class Node:
 def parse(html: str | None) -> list[Node]:
     """The nodes of a page, starting with its root. Markup of any depth or state of repair is accepted."""
     parser = _Parser()
-    parser.feed(html or "")
+    parser.feed(_ABSURD_REFERENCE.sub("\ufffd", html or ""))
     parser.close()
     return parser.nodes
 

@@ -39,13 +39,14 @@ class LanguageModel:
         ``lang`` is the language with the greatest expected share of the words, on a tie the first by name,
         and ``score`` is that share. ``spans`` are the half-open word ranges of one most likely language.
         A null text or one without a letter gives ``und``, 0 and no spans, as does a model without languages.
+        Bytes that are not UTF-8 are no letters.
         """
 
         def judge(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._judge(texts[rows]) for rows in text_slices(texts)])
 
         # Marked so that a filter on the verdict does not compute it a second time.
-        return F.arrow_udf(judge, _VERDICT).asNondeterministic()(text)
+        return F.arrow_udf(judge, _VERDICT).asNondeterministic()(F.make_valid_utf8(text))
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """The rows, unchanged, in whose ``text`` one known language has at least ``min_score`` of the words."""

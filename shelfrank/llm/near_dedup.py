@@ -117,11 +117,9 @@ def _stars(originals: DataFrame) -> DataFrame:
 
 def _links(stars: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
     """Edges ``a``, ``b`` that connect the same documents as all the links within the stars do."""
-    is_pivot = F.col("doc_id") == F.col("star")
     sizes = staged(stars.groupBy("star").agg(F.ceil(F.sum("load")).alias("n_blocks")).where("n_blocks > 1"))
     members = texts.join(partitioned(spread_join(stars, sizes, "star", "left").fillna(1, ["n_blocks"])), "doc_id")
-    blocks = F.when(is_pivot, _all_of("n_blocks")).otherwise(F.array(_one_of("n_blocks", "star")))
-    residents = staged(members).withColumn("block", F.explode(blocks))
+    residents = _in_blocks(staged(members))
     linked = staged(_link_tiles(residents, F.xxhash64("star", "block"), F.col("n_blocks") > 1, similarity))
     edges = linked.select("doc_id", "root")
     if not sizes.isEmpty():
@@ -129,6 +127,19 @@ def _links(stars: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataF
     return edges.toDF("a", "b")
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Put each member into one ``block`` of its star, and the pivot into all. Many tasks share the copying."""
+    is_copied = (F.col("doc_id") == F.col("star")) & (F.col("n_blocks") > 1)
+    n_tasks, last = task_count(members.sparkSession), F.col("n_blocks") - 1
+    firsts = members.where(is_copied).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(n_tasks - 1))))
+    )
+    pivots = firsts.repartition(n_tasks, "block").withColumn(
+        "block", F.explode(F.sequence("block", last, F.lit(n_tasks)))
+    )
+    return members.where(~is_copied).withColumn("block", _one_of("n_blocks", "star")).unionByName(pivots)
+
+
 def _link_across_blocks(residents: DataFrame, linked: DataFrame, similarity: _Similarity) -> DataFrame:
     """Send each document that is not connected to its pivot to the blocks that share one of its telltales."""
     clues = linked.withColumn("telltale", F.explode("telltales"))
@@ -139,9 +150,10 @@ def _link_across_blocks(residents: DataFrame, linked: DataFrame, similarity: _Si
 
     # The visitors of a block come in parties no larger than a block.
     parties = staged(visits.groupBy("star", "block").agg(F.ceil(F.sum("load")).alias("n_parties")))
-    hosts = residents.join(parties, ["star", "block"]).withColumn("party", F.explode(_all_of("n_parties")))
+    every_party = F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1))
+    hosts = residents.join(parties, ["star", "block"]).withColumn("party", every_party)
     guests = spread_join(visits, parties, ["star", "block"]).withColumn("party", _one_of("n_parties", "star", "block"))
-    guests = guests.join(residents.drop("block", "load"), ["star", "doc_id"])
+    guests = guests.join(residents.where("doc_id != star").drop("block", "load"), ["star", "doc_id"])
     return _link_tiles(hosts.unionByName(guests), F.xxhash64("star", "block", "party"), F.lit(False), similarity)
 
 
@@ -149,10 +161,6 @@ def _one_of(count: str, *salts: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", *salts), count)
 
 
-def _all_of(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
-
-
 def _link_tiles(members: DataFrame, tile: Column, wants_telltales: Column, similarity: _Similarity) -> DataFrame:
     """Link the members of each tile. Each gets a ``root``, and is a ``stray`` unless the pivot has the same."""
     rows = members.select(

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from shelfrank.llm.corpus import staged
 from tests.llm.support import DOCUMENTS, edited, prose, with_clashing_columns
@@ -34,6 +36,15 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert abs(sum(row.taken for row in order) - sum(len(row.text.split()) for row in kept)) <= 1
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
+    rng = random.Random(2)
+    docs = frame(spark, DOCUMENTS, [(doc_id, prose(rng, 30), "aa", "web", 0) for doc_id in range(5)])
+    corrupted = docs.withColumn("text", F.concat("text", F.lit(b" \xff\xc3").cast("string")))
+    corrupted.write.parquet(f"{tmp_path}/documents.parquet")
+    write_benchmark(spark, tmp_path, "a")
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()) == list(range(5))
+
+
 def test_no_documents_give_an_empty_training_order(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     write_benchmark(spark, tmp_path, "a")
