@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm import decontamination, language_id, line_dedup, mixing, near_dedup
-from shelfrank.llm.corpus import WORD, read_table, staged
+from shelfrank.llm.corpus import WORD, read_table
+from shelfrank.sources.scratch import self_cleaning
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +55,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    return _after_stages(read_table(spark, sf_dir, "documents"), len(STAGES), sf_dir)
+
+
+@self_cleaning
+def _after_stages(docs: DataFrame, n_stages: int, sf_dir: str) -> DataFrame:
+    """A stage's input is removed as soon as its result is written, so at most two copies of the corpus are kept."""
+    _, stage = STAGES[n_stages - 1]
+    return stage(docs.sparkSession, _after_stages(docs, n_stages - 1, sf_dir) if n_stages > 1 else docs, sf_dir)
