@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.corpus import carrying, one_row_per_id, staged
-from shelfrank.llm.kernels.batches import bounded, merged_ranges, ranges, text_slices
+from shelfrank.llm.corpus import carrying, one_row_per_id, partitioned, staged
+from shelfrank.llm.kernels.batches import bounded, merged_ranges, ranges, run_bounds, text_slices
 from shelfrank.llm.kernels.recompression import MAX_WINDOW, anchored_stretches
 from shelfrank.llm.kernels.words import RangeHasher, combine, exact_ids, row_ids, split_words, window_starts
 from shelfrank.operators.skew import spread_join
@@ -46,14 +46,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     spans = _repeated_spans(rows.select("doc_id", "text"), window)
     result = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
     cut = F.arrow_udf(_cut_spans, result)("text", "spans")
-    return rows.join(spans, "doc_id", "left").select("carried", cut.alias("cut")).select("carried.*", "cut.*")
+    joined = rows.join(partitioned(spans), "doc_id", "left")
+    return joined.select("carried", cut.alias("cut")).select("carried.*", "cut.*")
 
 
 @self_cleaning
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """For each document with repeated windows, the word ranges that they cover, possibly overlapping."""
-    suspects = texts.join(_shared_stretches(texts, window), "doc_id")
-    routed = suspects.mapInArrow(partial(_route, window=window), "key long, doc_id long, start int, n int, words binary")
+    suspects = staged(texts.join(partitioned(_shared_stretches(texts, window)), "doc_id"))
+    columns = "key long, doc_id long, starts array<int>, n int, words binary"
+    routed = suspects.mapInArrow(partial(_route, window=window), columns)
     in_order = routed.repartition("key").sortWithinPartitions("key", "doc_id")
     spans = in_order.mapInArrow(partial(_compare, window=window), "doc_id long, start int, end int")
     return staged(_listed(spans, "spans"))
@@ -87,8 +89,9 @@ def _anchor(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
 def _route(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
     """Attach each stretch's words and the key at which it meets its possible copies.
 
-    A stretch that an earlier document of the same batch has too is known to be a repeat. It goes on without
-    words under a scattered key, so a passage that is everywhere sends its key one row per batch.
+    Equal stretches of one document share a row. One that an earlier document of the batch has too is known to
+    be a repeat, and goes on without words under a scattered key. So a passage that is everywhere sends its key
+    one row per batch.
     """
     for batch in bounded(batches):
         words = split_words(batch["text"])
@@ -101,10 +104,17 @@ def _route(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
             keys[hot] = RangeHasher(words.hashes())(positions[hot], window).view(np.int64)
 
         passages = words.joined(positions, counts + window - 1).cast(pa.binary())
-        known = _has_earlier_copy(exact_ids(passages), doc_ids)
+        ids = exact_ids(passages)
+        known = _has_earlier_copy(ids, doc_ids)
         keys[known] = combine(doc_ids[known].view(np.uint64), starts[known]).view(np.int64)
-        columns = [keys, doc_ids, starts.astype(np.int32), counts.astype(np.int32), pc.if_else(known, None, passages)]
-        yield pa.record_batch(columns, ["key", "doc_id", "start", "n", "words"])
+
+        order = np.argsort(texts << 32 | ids)
+        groups = run_bounds(texts[order], ids[order])
+        rows = {
+            "key": keys, "doc_id": doc_ids, "n": counts.astype(np.int32), "words": pc.if_else(known, None, passages)
+        }
+        all_starts = pa.ListArray.from_arrays(groups, starts[order].astype(np.int32))
+        yield pa.record_batch(rows).take(order[groups[:-1]]).add_column(2, "starts", all_starts)
 
 
 def _compare(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
@@ -115,8 +125,7 @@ def _compare(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
     remembered: list[pa.RecordBatch] = []
     for batch in bounded(batches, "words"):
         known = batch.filter(batch["words"].is_null())
-        doc_ids, starts, counts = (known[name].to_numpy() for name in ("doc_id", "start", "n"))
-        yield _spans(doc_ids, starts, starts + counts + window - 1)
+        yield _spans(known, np.zeros(len(known), np.int32), known["n"].to_numpy() + window - 1)
 
         rows = pa.concat_batches([*remembered, batch.drop_null()])
         if not len(rows):
@@ -127,8 +136,8 @@ def _compare(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
         repeated = positions[_has_earlier_copy(row_ids(windows), doc_ids[owners])]
         firsts, ends = merged_ranges(repeated, repeated + 1) if window > 1 else (repeated, repeated + 1)
         owners = words.text_of(firsts)
-        shift = rows["start"].to_numpy()[owners] - words.bounds[owners]
-        yield _spans(doc_ids[owners], firsts + shift, ends + shift + window - 1)
+        origins = words.bounds[owners]
+        yield _spans(rows.drop_columns("words").take(owners), firsts - origins, ends - origins + window - 1)
 
         last_key = rows.filter(pc.equal(rows["key"], rows["key"][-1]))
         remembered = [last_key.take(np.unique(exact_ids(last_key["words"]), return_index=True)[1])]
@@ -140,8 +149,12 @@ def _has_earlier_copy(ids: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return doc_ids > earliest[ids]
 
 
-def _spans(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([doc_ids, starts.astype(np.int32), ends.astype(np.int32)], ["doc_id", "start", "end"])
+def _spans(stretches: pa.RecordBatch, firsts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Turn a range of words within each stretch into a range of its document, once for each of its starts."""
+    rows = np.repeat(np.arange(len(stretches)), stretches["starts"].value_lengths())
+    starts = stretches["starts"].flatten().to_numpy()
+    bounds = [(starts + within[rows]).astype(np.int32) for within in (firsts, ends)]
+    return pa.record_batch([stretches["doc_id"].take(rows), *bounds], ["doc_id", "start", "end"])
 
 
 def _entries(lists: pa.Array, *fields: str) -> tuple[np.ndarray, list[np.ndarray]]:
