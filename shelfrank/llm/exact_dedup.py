@@ -76,9 +76,11 @@ def _resolve(records: DataFrame, bucket_bytes: int, level: int) -> DataFrame:
         return settled
     pending = spilled.where(F.col("partial_group").isNotNull())
     survivors = pending.where("kept").select(
-        F.col(
-            "partial_group"
-        ).alias("origin"), "text", "keep_id", "group_size", F.xxhash64("partial_group").alias("salt")
+        F.col("partial_group").alias("origin"),
+        "text",
+        "keep_id",
+        "group_size",
+        F.xxhash64("partial_group").alias("salt"),
     )
     outcomes = staged(_resolve(survivors, bucket_bytes, level + 1).withColumnRenamed("origin", "partial_group"))
     members = spread_join(

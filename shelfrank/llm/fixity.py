@@ -71,9 +71,8 @@ class FixityTrees:
         first, second = F.get("versions", 0), F.get("versions", 1)
         trusted = F.when(first["votes"] > F.coalesce(second["votes"], F.lit(0)), first)
         held = F.get(F.filter("versions", lambda one: F.array_contains(one["holders"], F.col("replica"))), 0)
-        rows = places.withColumn(
-            "replica", F.explode(F.lit(self.replicas))
-        ).withColumns({"trusted": trusted, "held": held})
+        rows = places.withColumn("replica", F.explode(F.lit(self.replicas)))
+        rows = rows.withColumns({"trusted": trusted, "held": held})
         fault = F.when(F.col("held").isNull(), "missing").when(F.col("held.intact"), "diverged").otherwise("corrupt")
         return rows.where(~F.coalesce(F.col("held") == F.col("trusted"), F.lit(False))).select(
             "archive",

@@ -73,9 +73,8 @@ class Field(NamedTuple):
     def potentials(self, chains: Chains) -> np.ndarray:
         """How well each word fits each language by itself, scaled to at most 1."""
         by_byte = sum(self.gram_weights.take(features, axis=0) for features in chains.grams)
-        scores = np.add.reduceat(
-            by_byte, chains.gram_bounds[:-1]
-        ) + self.lexicon_features(chains) @ self.lexicon_weights
+        scores = np.add.reduceat(by_byte, chains.gram_bounds[:-1])
+        scores += self.lexicon_features(chains) @ self.lexicon_weights
         scores = np.ascontiguousarray(scores.T, np.float64)
         return np.exp(scores - scores.max(axis=0)).take(chains.words, axis=1)
 

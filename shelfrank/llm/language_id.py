@@ -23,7 +23,7 @@ EXCERPTS_PER_CHAIN = 4
 # Limits the size of a training excerpt in scripts that are written without spaces.
 EXCERPT_CHARS_PER_WORD = 16
 
-_VERDICT = "lang string, score double, spans array<struct<start: long, end: long, lang: string>>"
+_PREDICTION = "lang string, score double, spans array<struct<start: long, end: long, lang: string>>"
 
 
 @dataclass(frozen=True)
@@ -42,18 +42,19 @@ class LanguageModel:
         Bytes that are not UTF-8 are no letters.
         """
 
-        def judge(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._judge(texts[rows]) for rows in text_slices(texts)])
+        def predict(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([self._predict(texts[rows]) for rows in text_slices(texts)])
 
-        # Marked so that a filter on the verdict does not compute it a second time.
-        return F.arrow_udf(judge, _VERDICT).asNondeterministic()(F.make_valid_utf8(text))
+        # Marked so that a filter on the prediction does not compute it a second time.
+        return F.arrow_udf(predict, _PREDICTION).asNondeterministic()(F.make_valid_utf8(text))
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """The rows, unchanged, in whose ``text`` one known language has at least ``min_score`` of the words."""
-        judged = docs.select(F.struct("*").alias("row"), self.identify("text").alias("verdict"))
-        return judged.where((F.col("verdict.score") > 0) & (F.col("verdict.score") >= min_score)).select("row.*")
+        predicted = docs.select(F.struct("*").alias("row"), self.identify("text").alias("prediction"))
+        score = F.col("prediction.score")
+        return predicted.where((score > 0) & (score >= min_score)).select("row.*")
 
-    def _judge(self, texts: pa.Array) -> pa.Array:
+    def _predict(self, texts: pa.Array) -> pa.Array:
         chains = read_chains(texts if self.field else pa.nulls(len(texts), pa.string()))
         marginals = self.field.marginals(chains) if len(chains.words) else np.zeros((1, 0))
         sizes = np.diff(chains.bounds)
@@ -95,9 +96,7 @@ def train(labelled: DataFrame, max_documents: int = 2000, max_words: int = 100,
     languages, quota = tuple(sorted(counts)), max(1, max_documents // len(counts))
     chances = F.map_from_arrays(F.lit(list(counts)), F.lit([2 * (quota + 10) / count for count in counts.values()]))
     thinned = rows.where(F.col("draw") / 2.0**63 < chances[F.col("lang")])
-    excerpts = thinned.select(
-        "lang", "draw", _excerpt(F.col("text"), F.col("draw"), max_words).alias("text")
-    ).distinct()
+    excerpts = thinned.withColumn("text", _excerpt(F.col("text"), F.col("draw"), max_words)).distinct()
     sample = top_k_per_key(excerpts, ["lang"], ["draw"], quota).withColumn("draw", F.xxhash64("draw")).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("lang", "ascending")])
 

@@ -155,9 +155,8 @@ class _Composer:
             body = self.main("div", 600)
         else:
             size = self.pick(0, 1, 3, 8, 20) if 1 in (self.named, self.semantic) else self.pick(2, 4, 8, 20)
-            body = self.main(paragraph, self.verbosity) + self.several(
-                lambda: self.article_part(paragraph), size // 2, size
-            )
+            body = self.main(paragraph, self.verbosity)
+            body += self.several(lambda: self.article_part(paragraph), size // 2, size)
         title = self.maybe(0.85, lambda: self.main(self.pick("h1", "h1", "h1", "h2"), 10))
         outside = self.chance(0.1)
         if title and not outside and self.chance(0.2):

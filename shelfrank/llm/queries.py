@@ -25,9 +25,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = language_id.train(docs.where("NOT held_out"))
-    judged = docs.select("doc_id", "held_out", model.identify("text").alias("verdict"))
-    return judged.select(
-        "doc_id", "held_out", F.col("verdict.lang").alias("lang_pred"), "verdict.score", "verdict.spans"
+    labelled = docs.select("doc_id", "held_out", model.identify("text").alias("guess"))
+    return labelled.select(
+        "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.spans"
     )
 
 
@@ -39,10 +39,10 @@ WITH texts AS (
 ), windows AS (
     SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead AS width FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
-), judged AS (
+), marked AS (
     SELECT *, width = 13 AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeated FROM windows
 ), covered AS (
-    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed FROM judged
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed FROM marked
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256

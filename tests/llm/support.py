@@ -8,7 +8,7 @@ from tests.support import frame
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for their own intermediate columns.
-CLASHING = ("row", "carried", "hash", "bucket", "spans", "repeats", "lines", "size", "rank", "verdict", "a.b", "c`d")
+CLASHING = ("row", "carried", "hash", "bucket", "spans", "repeats", "lines", "size", "rank", "prediction", "a.b", "c`d")
 
 _SYLLABLES = {
     "aa": "ka ki ku ta ti tu ma mi na wa".split(),

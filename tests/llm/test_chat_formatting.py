@@ -19,9 +19,8 @@ def messages(spark, rows):
 
 
 def test_quotes_show_the_parent_and_are_removed(spark):
-    rows = [
-        (1, turn, "user", text) for turn, text in enumerate(THREAD)
-    ] + [(2, 0, "user", "> At the old mill.\nWhere?")]
+    rows = [(1, turn, "user", text) for turn, text in enumerate(THREAD)]
+    rows.append((2, 0, "user", "> At the old mill.\nWhere?"))
     replies = link_replies(messages(spark, rows))
     assert sorted(replies.select("message_id", "parent_id", "quote_level", "text").collect()) == [
         (0, None, None, THREAD[0]),

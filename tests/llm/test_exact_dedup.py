@@ -16,9 +16,8 @@ def test_overfull_buckets_are_partitioned_again_until_they_fit(spark, small_batc
     monkeypatch.setattr(exact_dedup, "_resolve", recorded)
     rng = random.Random(1)
     huge = prose(rng, 30_000)
-    texts = [prose(rng, 1) for _ in range(400)] + ["the same"] * 2000 + [
-        None, "", " ", "A", "a", huge, huge, huge + "."
-    ]
+    texts = [prose(rng, 1) for _ in range(400)] + ["the same"] * 2000
+    texts += [None, "", " ", "A", "a", huge, huge, huge + "."]
     rng.shuffle(texts)
 
     found = by_id(exact_dedup.group_copies(documents(spark, texts), 3000), "keep_id", "group_size", "kept")

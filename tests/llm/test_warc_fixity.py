@@ -45,9 +45,8 @@ def test_odd_pages_read_back_exactly(spark, tmp_path, compress):
     tricky = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
     huge = prose(random.Random(2), 200_000)
     rows = [(1, "u", tricky), (1, "u", tricky), (2, "a b\r\nX: 1", huge), (None, None, None), (3, "ü", "")]
-    written = write_archives(
-        with_clashing_columns(pages(spark, rows)), str(tmp_path), DATE, compress, 100_000
-    ).collect()
+    odd_pages = with_clashing_columns(pages(spark, rows))
+    written = write_archives(odd_pages, str(tmp_path), DATE, compress, 100_000).collect()
     records = read_records(spark, str(tmp_path)).collect()
 
     expected = [("u", tricky), ("u", tricky), ("a%20b%0D%0AX:%201", huge), ("about:blank", ""), ("ü", "")]
