@@ -31,7 +31,12 @@ MAX_OWNER_ENTRIES = 1_000_000
 ENTRIES_PER_TASK = 8_000_000
 
 
-def pack(entries: DataFrame, list_id: str, items: str, skew_of: DataFrame | None = None, **arrays: str) -> DataFrame:
+def pack(entries: DataFrame, list_id: str, items: str, **arrays: str) -> DataFrame:
+    """The materialised form of :func:`packed`."""
+    return materialize(packed(entries, list_id, items, **arrays))
+
+
+def packed(entries: DataFrame, list_id: str, items: str, skew_of: DataFrame | None = None, **arrays: str) -> DataFrame:
     """Pack rows into lists. Each further keyword names an array and the column that fills it.
 
     A long list is dealt among several tasks and into several rows, so it is never held whole. ``skew_of`` is as
@@ -44,12 +49,17 @@ def pack(entries: DataFrame, list_id: str, items: str, skew_of: DataFrame | None
     starts = F.sequence(F.lit(1), F.size("piece"), F.lit(MAX_ROW_ENTRIES))
     parts = F.explode_outer(F.transform(starts, lambda start: F.slice("piece", start, MAX_ROW_ENTRIES)))
     cut = pieces.select(F.col(list_id).alias("list_id"), parts.alias("part"))
-    return materialize(cut.select("list_id", F.size("part").alias("size"), *(f"part.{name}" for name in sources)))
+    return cut.select("list_id", F.size("part").alias("size"), *(f"part.{name}" for name in sources))
+
+
+def may_be_longer_than(length: int) -> Column:
+    """Whether a packed row is longer than that, or is full and so may be just one part of its list."""
+    return F.col("size") >= min(length + 1, MAX_ROW_ENTRIES)
 
 
-def unpack(packed: DataFrame, key: str, **columns: str) -> DataFrame:
+def unpack(lists: DataFrame, key: str, **columns: str) -> DataFrame:
     """One row per entry, with its ``rank`` within the packed row. Keywords name columns and their arrays."""
-    entries = packed.select(key, F.posexplode(F.arrays_zip(*columns.values())))
+    entries = lists.select(key, F.posexplode(F.arrays_zip(*columns.values())))
     values = [F.col("col")[array].alias(name) for name, array in columns.items()]
     return entries.select(key, (F.col("pos") + 1).alias("rank"), *values)
 
@@ -106,7 +116,7 @@ def _shuffle_to_owners(readings: DataFrame, lists: DataFrame) -> tuple[DataFrame
 
 def _loads(readings: DataFrame, lists: DataFrame) -> tuple[int, DataFrame | None]:
     """How many entries are read in all, and the owners that need ``n_slices``, if there are any."""
-    sized = spread_join(in_one_task_if_small(readings), lists.select("list_id", "size"), "list_id")
+    sized = spread_join(readings, lists.select("list_id", "size"), "list_id")
     per_owner = sized.groupBy("owner").agg(F.sum("size").alias("load"))
     loads, (heaviest, total) = measured(per_owner, F.max("load"), F.sum("load"))
     if not total or heaviest <= MAX_OWNER_ENTRIES:
@@ -115,8 +125,8 @@ def _loads(readings: DataFrame, lists: DataFrame) -> tuple[int, DataFrame | None
     return total, materialize(loads.select("owner", n_slices).where("n_slices > 1"))
 
 
-def _array_names(packed: DataFrame) -> list[str]:
-    return [field.name for field in packed.schema if isinstance(field.dataType, ArrayType)]
+def _array_names(lists: DataFrame) -> list[str]:
+    return [field.name for field in lists.schema if isinstance(field.dataType, ArrayType)]
 
 
 def _unsliced(gathered: DataFrame) -> DataFrame:

@@ -123,8 +123,9 @@ class TopSums:
 def _summed_entries(recipes: DataFrame, parts: DataFrame, list_ids: DataFrame, items: DataFrame) -> DataFrame:
     """The ``value`` of the given items in the given lists, added up from their parts."""
     used = matching_rows(recipes, list_ids.withColumnRenamed("list_id", "owner"), ["owner"])
-    entries = matching_rows(unpack(parts, "list_id", item="items", value="values"), items, ["item"])
-    terms = spread_join(used, entries, "list_id", right_repeats=True).groupBy(F.col("owner").alias("list_id"), "item")
+    entries = unpack(parts, "list_id", item="items", value="values")
+    terms = spread_join(used, matching_rows(entries, items, ["item"]), "list_id", right_repeats=True)
+    terms = terms.groupBy(F.col("owner").alias("list_id"), "item")
     return materialize(terms.agg(F.sum(F.col("weight") * F.col("value")).alias("value")))
 
 
@@ -158,9 +159,8 @@ def _sums_and_bounds(
     runner_up = entry(F.get("items", n_contenders), F.get("values", n_contenders) + F.col("slack"), True)
     field = F.array_append(F.slice(seen, 1, n_contenders), runner_up)
     field = F.when(F.col("slack").isNull(), F.slice(seen, 1, k)).otherwise(field)
-    above_cut = estimates.join(unread, "owner", "left").select(
-        "owner", F.inline_outer(field)
-    ).where("total IS NOT NULL")
+    entries = estimates.join(unread, "owner", "left").select("owner", F.inline_outer(field))
+    above_cut = entries.where("total IS NOT NULL")
 
     contenders = estimates.select("owner", F.slice("items", 1, n_contenders).alias("items"))
     lookups = spread_join(cut_weights, contenders, "owner").withColumn("item", F.explode("items"))

@@ -49,9 +49,8 @@ def apply_account_actions(actions: DataFrame, target: Warehouse, label: str = ""
 
 def apply_catalog_changes(changes: DataFrame, target: Warehouse, label: str = "") -> None:
     """Apply additions and deletions of books. An addition survives every deletion that happened before it."""
-    _replay(
-        target, "books", catalog.new_books(changes), catalog.last_deletions(changes), catalog.surviving_books, label
-    )
+    additions, deletions = catalog.new_books(changes), catalog.last_deletions(changes)
+    _replay(target, "books", additions, deletions, catalog.surviving_books, label)
 
 
 def _replay(
@@ -97,7 +96,7 @@ def _apply_views(actions: DataFrame, changes: DataFrame, target: Warehouse, labe
     """Record the views of books that were listed at the time.
 
     A catalog change that arrives late can make an earlier view count after all, or cease to. So the logged
-    views of every changed book are judged again, and a pair left without any gets its old rows back.
+    views of every changed book are looked at again, and a pair left without any gets its old rows back.
     """
     recs, log = target.table("stored_recs"), target.table("view_log", _VIEWS, ["book_id"])
     scores_before = target.table("scores_before_views", _SCORES_BEFORE, PAIR)
@@ -105,12 +104,12 @@ def _apply_views(actions: DataFrame, changes: DataFrame, target: Warehouse, labe
     changed = listings.select("book_id").distinct()
 
     timeline = _listing_timeline(fresh, listings, target, label)
-    judged = with_latest_event(fresh.unionByName(log.read_if_any(changed)).distinct(), timeline, "book_id")
-    pairs = materialize(judged.groupBy(PAIR).agg(F.count_if("latest.listed").alias("n_views")))
+    dated = with_latest_event(fresh.unionByName(log.read_if_any(changed)).distinct(), timeline, "book_id")
+    pairs = materialize(dated.groupBy(PAIR).agg(F.count_if("latest.listed").alias("n_views")))
     present, saved = concurrently(
-        target.spark, lambda: materialize(recs.read_if_any(pairs)), lambda: materialize(
-            scores_before.read_if_any(pairs)
-        )
+        target.spark,
+        lambda: materialize(recs.read_if_any(pairs)),
+        lambda: materialize(scores_before.read_if_any(pairs)),
     )
 
     counted = pairs.where("n_views > 0")
