@@ -2,7 +2,8 @@
 
 What a message quotes shows what it answers. Quoted passages are normalised, hashed and joined to the message
 that first said them. The quotes are then dropped, and the replies are laid out as linear dialogues. Everything
-is done with DataFrame functions, and no step gathers a whole thread.
+is done with DataFrame functions, and no step gathers a whole thread. Messages are parsed where they are read,
+so quoted text is never shuffled, and linking works on hashes alone.
 """
 
 from functools import reduce
@@ -10,18 +11,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.corpus import WHITE_SPACE, WORD, staged
+from shelfrank.llm.corpus import WHITE_SPACE, WORD, partitioned, staged, staged_job
 from shelfrank.operators.ranking import number_rows
 from shelfrank.operators.skew import spread_join
-from shelfrank.sources.scratch import self_cleaning
 
 QUOTE_MARKS = r"^ {0,3}>[> \t]*"
 ATTRIBUTION = r"\b(wrote|writes|said):\s*$"
 # A line or sentence of a longer passage identifies its message only if it has this many characters.
 MIN_FRAGMENT_CHARS = 16
 
+_MESSAGE_ORDER = ["conv_id", "turn", "role", "digest"]
 
-@self_cleaning
+
+@staged_job
 def link_replies(messages: DataFrame) -> DataFrame:
     """Find what each message (``conv_id``, ``turn``, ``role``, ``text``) answers, and remove its quotes.
 
@@ -31,21 +33,16 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     Returns ``message_id``, ``conv_id``, ``turn``, ``role``, ``text`` without quotes and their "... wrote:" lines,
     ``parent_id`` (null for the first of a thread) and the ``quote_level`` that gave the link (null if none did).
-    Repeated rows count once. Messages with one turn are ordered by role and text, and null turns come last.
-    Null is a thread like any other, a null text is empty, texts of any length are read whole, other columns
-    are ignored, and no rows give no rows.
+    Repeated rows count once. Messages with one turn are ordered by role and the SHA-256 of their text, and null
+    turns come last. Null is a thread like any other, a null text is empty, texts of any length are read whole,
+    other columns are ignored, and no rows give no rows.
     """
-    distinct = messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text")).distinct()
-    numbered = number_rows(distinct, [F.asc_nulls_last(name) for name in distinct.columns], "message_id")
-    # Wrapped in a struct, the null thread joins like any other.
-    parsed = staged(_parse(numbered).withColumn("thread", F.struct("conv_id")))
-
-    previous = parsed.select(
-        "thread", (F.col("message_id") + 1).alias("message_id"), F.col("message_id").alias("before")
-    )
-    linked = parsed.join(_quoted_parents(parsed), "message_id", "left").join(previous, ["message_id", "thread"], "left")
-    parent = F.coalesce("original", "before").alias("parent_id")
-    return linked.select("message_id", "conv_id", "turn", "role", "text", parent, "quote_level")
+    text = F.coalesce("text", F.lit(""))
+    rows = messages.select("conv_id", "turn", "role", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    # Row numbers are read only from the written table, so a retried task cannot change them.
+    parsed = staged(_hash_passages(_parse(rows)).withColumn("row", F.monotonically_increasing_id()))
+    linked = parsed.join(partitioned(_links(parsed)), "row")
+    return linked.select("message_id", "conv_id", "turn", "role", "text", "parent_id", "quote_level")
 
 
 def format_conversations(replies: DataFrame, messages_per_row: int = 128) -> DataFrame:
@@ -117,29 +114,56 @@ def _parse(messages: DataFrame) -> DataFrame:
     return cut.withColumns({"text": own_text, "passages": passages}).drop("raw", "lines", "ends")
 
 
-def _fragments(passages: DataFrame) -> DataFrame:
-    """The ``hash`` and ``size`` of each passage, and of its lines and sentences in case a quote was trimmed."""
+def _hash_passages(messages: DataFrame) -> DataFrame:
+    """Replace ``passages`` by the fragments that a message ``said`` itself and those that it ``quoted``.
 
-    def normalised(text: Column) -> Column:
-        return F.lower(F.trim(F.regexp_replace(text, f"{WHITE_SPACE}+", " ")))
+    A fragment is a passage or, in case a quote was trimmed, one of its lines or sentences. Only its ``level``,
+    ``hash`` and ``size`` are kept.
+    """
 
-    lined = passages.withColumn("lines", F.transform("lines", normalised))
-    whole = F.array_join("lines", " ")
-    parts = F.filter(
-        F.concat("lines", F.split(whole, "(?<=[.!?]) ")), lambda part: F.length(part) >= MIN_FRAGMENT_CHARS
-    )
-    fragments = lined.withColumn("fragment", F.explode_outer(F.array_union(F.array(whole), parts)))
-    return fragments.select(
-        "thread", "message_id", "level", F.xxhash64("fragment").alias("hash"), F.length("fragment").alias("size")
-    )
+    def normalised(line: Column) -> Column:
+        return F.lower(F.trim(F.regexp_replace(line, rf"{WHITE_SPACE}{{2,}}|[\x09-\x0D]", " ")))
+
+    def fragments(passage: Column) -> Column:
+        def hashed(text: Column) -> Column:
+            level = passage["level"].alias("level")
+            return F.struct(level, F.xxhash64(text).alias("hash"), F.length(text).alias("size"))
+
+        whole = F.array_join(passage["lines"], " ")
+        # Normalised text has no line feed, so one can mark the end of each sentence.
+        sentences = reduce(lambda text, stop: F.replace(text, F.lit(f"{stop} "), F.lit(f"{stop}\n")), ".!?", whole)
+        parts = F.concat(passage["lines"], F.split(sentences, "\n"))
+        telling = F.filter(parts, lambda part: F.length(part) >= MIN_FRAGMENT_CHARS)
+        return F.transform(F.array_union(F.array(whole), telling), hashed)
+
+    def of_passages(are_quotes: bool) -> Column:
+        chosen = F.filter("passages", lambda one: (one["level"] > 0) == are_quotes)
+        plain = F.transform(chosen, lambda one: one.withField("lines", F.transform(one["lines"], normalised)))
+        return F.flatten(F.transform(plain, fragments))
+
+    return messages.withColumns({"said": of_passages(False), "quoted": of_passages(True)}).drop("passages")
+
+
+@staged_job
+def _links(parsed: DataFrame) -> DataFrame:
+    """One ``row`` for each distinct message, with its ``message_id``, ``parent_id`` and ``quote_level``."""
+    distinct = parsed.groupBy(_MESSAGE_ORDER).agg(F.min("row").alias("row"))
+    numbered = number_rows(distinct, [F.asc_nulls_last(name) for name in _MESSAGE_ORDER], "message_id")
+    # Wrapped in a struct, the null thread joins like any other.
+    ids = numbered.select("row", "message_id", F.struct("conv_id").alias("thread"))
+
+    previous = ids.select("thread", (F.col("message_id") + 1).alias("message_id"), F.col("message_id").alias("before"))
+    linked = ids.join(_quoted_parents(parsed.join(ids, "row")), "message_id", "left")
+    linked = linked.join(previous, ["message_id", "thread"], "left")
+    return linked.select("row", "message_id", F.coalesce("original", "before").alias("parent_id"), "quote_level")
 
 
-def _quoted_parents(parsed: DataFrame) -> DataFrame:
+def _quoted_parents(messages: DataFrame) -> DataFrame:
     """For each message with a quote that can be traced, the ``original`` that it answers and the ``quote_level``."""
     key = ["thread", "hash", "size"]
-    passages = parsed.select("thread", "message_id", F.inline("passages"))
-    originals = staged(_fragments(passages.where("level = 0")).groupBy(key).agg(F.min("message_id").alias("original")))
-    quotes = staged(_fragments(passages.where("level > 0")))
+    said = messages.select("thread", "message_id", F.inline("said"))
+    originals = staged(said.groupBy(key).agg(F.min("message_id").alias("original")))
+    quotes = staged(messages.select("thread", "message_id", F.inline("quoted")))
     traced = spread_join(quotes, originals, key).where("original < message_id")
     evidence = traced.groupBy("message_id", "original", "level").agg(F.sum("size").alias("size"))
     best = evidence.groupBy("message_id").agg(

@@ -1,15 +1,19 @@
 """What the operators share: the meaning of a word and of a document, and stage-by-stage execution."""
 
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.ranking import top_k_per_key
 from shelfrank.session import session_settings
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import Job, P, materialize, self_cleaning
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a corpus folder."""
@@ -23,10 +27,21 @@ def word_count(text: Column | str) -> Column:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, free the shuffle files that led to them, and continue from the table."""
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return materialize(rows)
 
 
+def staged_job(job: Job[P]) -> Job[P]:
+    """Decorate a job so that only its written result stays on disk, without its intermediates or shuffle files."""
+
+    @wraps(job)
+    def run(first: DataFrame, /, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with session_settings(first.sparkSession, _FREE_SHUFFLE_FILES):
+            return self_cleaning(job)(first, *args, **kwargs)
+
+    return run
+
+
 def partitioned(facts: DataFrame) -> DataFrame:
     """Mark the narrow side of a join with texts, if it grows with the corpus.
 

@@ -66,5 +66,12 @@ def test_nulls_ties_repeats_huge_texts_and_other_columns(spark):
     assert fork == "<|im_start|>unknown\n<|im_end|>\n"
 
 
+def test_messages_that_differ_only_in_their_quotes_stay_apart(spark):
+    rows = [(1, 0, "a", "Tea?"), (1, 1, "b", "Coffee?"), (1, 2, "c", "> Tea?\nYes.")]
+    rows += [(1, 2, "c", "> Coffee?\nYes.")] * 50
+    answers = link_replies(messages(spark, rows)).where("turn = 2")
+    assert sorted(answers.select("parent_id", "text").collect()) == [(0, "Yes."), (1, "Yes.")]
+
+
 def test_no_rows_give_no_rows(spark):
     assert format_conversations(link_replies(messages(spark, []))).collect() == []
