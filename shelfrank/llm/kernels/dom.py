@@ -1,10 +1,12 @@
 """A forgiving HTML parser that keeps a page's block structure, with each run of text as a leaf."""
 
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 from html.parser import HTMLParser
+from itertools import product
 from operator import or_
 
 # Marks the elements of a training page whose text is main text. It is never a feature.
@@ -36,17 +38,26 @@ CUES = {
     "notice": "cookie cookies consent gdpr notice alert popup modal dialog overlay disclaimer paywall",
     "advert": "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner",
     "form": "form search newsletter subscribe signup login",
-    "comments": "comment comments reply replies respond responses discussion feedback",
+    "comments": "comment comments reply replies respond responses discussion disqus feedback",
     "links": "related recommended share sharing social tags trending popular",
     "hidden": "",
 }
-# A name with one of these words, such as "has-sidebar", describes an element's state and not its purpose.
-STATE_WORDS = frozenset("has with without no is open opened closed enabled disabled".split())
+# A name with one of these words, such as "has-sidebar" or "category-social", tells a state or topic, not a purpose.
+STATE_WORDS = frozenset("has with without no is open opened closed enabled disabled category tag".split())
+# Words that are often run together with a cue, as in "topnav" or "commentlist".
+NEUTRAL_WORDS = frozenset(
+    "area bar block body bottom box container left list page reader right section site slot sub top unit user wrap "
+    "wrapper".split()
+)
 CUE_BITS = {name: 1 << bit for bit, name in enumerate(CUES)}
 
 _KIND_OF_TAG = {tag: kind for kind, tags in enumerate(KINDS.values()) for tag in tags.split()}
 _TEXT, _BOX, _PAGE = range(3)
 _CUE_OF_WORD = {word: CUE_BITS[name] for name, words in CUES.items() for word in words.split()}
+_NAME_WORDS = dict.fromkeys(NEUTRAL_WORDS, 0) | _CUE_OF_WORD
+_CUE_OF_NAME = {
+    first + second: _NAME_WORDS[first] | _NAME_WORDS[second] for first, second in product(sorted(_NAME_WORDS), repeat=2)
+} | _CUE_OF_WORD
 _ASIDE_EVEN_INLINE = CUE_BITS["advert"] | CUE_BITS["notice"] | CUE_BITS["hidden"]
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -75,7 +86,10 @@ _ENDED_BY = {
 
 @dataclass(slots=True)
 class Node:
-    """A block element or a run of text. Nodes are numbered in page order, and a subtree stops before ``end``."""
+    """A block element or a run of text. Nodes are numbered in page order, and a subtree stops before ``end``.
+
+    ``signature`` is a checksum of an element's tag and class, or 0 if it has no class.
+    """
 
     parent: int
     kind: int
@@ -85,6 +99,7 @@ class Node:
     controls: int = 0
     text: str = ""
     link_chars: int = 0
+    signature: int = 0
 
 
 def parse(html: str | None) -> list[Node]:
@@ -102,12 +117,17 @@ def _cues(tag: str, attributes: list[tuple[str, str | None]]) -> int:
             for one in (value or "").split():
                 words = [word.lower() for word in _NAME_PARTS.findall(one)]
                 if STATE_WORDS.isdisjoint(words):
-                    cues = reduce(or_, (_CUE_OF_WORD.get(word, 0) for word in words), cues)
+                    cues = reduce(or_, (_CUE_OF_NAME.get(word, 0) for word in words), cues)
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             cues |= CUE_BITS["hidden"]
     return cues
 
 
+def _signature(tag: str, attributes: list[tuple[str, str | None]]) -> int:
+    names = dict(attributes).get("class")
+    return zlib.crc32(f"{tag} {names}".encode()) if names else 0
+
+
 class _Parser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -139,7 +159,8 @@ class _Parser(HTMLParser):
         parent = self._open[-1][1]
         labelled = self.nodes[parent].labelled or any(name == LABEL_ATTRIBUTE for name, _ in attrs)
         self._push(tag, len(self.nodes), True)
-        self.nodes.append(Node(parent, _KIND_OF_TAG.get(tag, _BOX), cues=cues, labelled=labelled))
+        kind = _KIND_OF_TAG.get(tag, _BOX)
+        self.nodes.append(Node(parent, kind, cues=cues, labelled=labelled, signature=_signature(tag, attrs)))
 
     def handle_endtag(self, tag):
         if self._n_open[tag]:

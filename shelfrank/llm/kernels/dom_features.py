@@ -43,9 +43,10 @@ class Forest:
         own_prose = self.chars - self.column("link_chars")
         prose = self.below(own_prose)
 
-        # A cue on an element that wraps the whole page, such as one big form, says nothing about its parts.
-        is_part = self.below(is_kind["text"]) < self.below(is_kind["text"])[self.root]
-        in_clutter = self.above(is_clutter & is_part) > 0
+        # A cue on a wrapper, such as one big form or a "sidebar-right" around all columns, says nothing of its parts.
+        wraps_page = self.below(is_kind["text"]) == self.below(is_kind["text"])[self.root]
+        wraps_columns = (self.below(is_clutter) > 1) & (self.below(is_kind["title"]) > 0) & ~has_cue["header"]
+        in_clutter = self.above(is_clutter & ~wraps_page & ~wraps_columns) > 0
         clean_prose = self.below(own_prose * ~in_clutter)
         landmarks = [
             is_kind["title"],
@@ -53,6 +54,7 @@ class Forest:
             has_cue["content"] & ~in_clutter,
             self._richest(own_prose * ~in_clutter, is_kind["paragraph"] | (self.below(is_kind["text"]) == 1)),
         ]
+        twins = self._twins()
         features = [
             *is_kind.values(),
             *has_cue.values(),
@@ -64,7 +66,9 @@ class Forest:
             *(is_kind[name][self.parent] for name in ("page", "box", "article")),
             *self._density_features(prose, is_kind),
             *self._sibling_features(prose, kinds),
-            *(feature for landmark in landmarks for feature in self._landmark_features(landmark)),
+            np.bincount(twins)[twins] > 1,
+            _share(np.bincount(twins, clean_prose)[twins], clean_prose[self.root]),
+            *(feature for landmark in landmarks for feature in self._landmark_features(landmark, twins)),
         ]
         return np.array(features, np.float32)
 
@@ -100,11 +104,18 @@ class Forest:
             _share(before[self.end[self.parent]] - before[self.end], whole),
         ]
 
-    def _landmark_features(self, is_landmark: np.ndarray) -> list[np.ndarray]:
-        """Whether a node holds a landmark, lies in one, is beside one, and has any before or after it."""
+    def _twins(self) -> np.ndarray:
+        """Numbers the sets of siblings with one tag and class, such as the parts of an article that adverts divide."""
+        signatures = self.column("signature")
+        keys = np.where(signatures > 0, self.parent << 32 | signatures, -np.arange(len(signatures)))
+        return np.unique(keys, return_inverse=True)[1]
+
+    def _landmark_features(self, is_landmark: np.ndarray, twins: np.ndarray) -> list[np.ndarray]:
+        """Whether a node or a twin holds a landmark, and whether the node lies in, beside, after or before one."""
         held, seen = self.below(is_landmark) > 0, bounds_of(is_landmark)
         return [
             held,
+            np.bincount(twins, held)[twins] > 0,
             self.above(is_landmark)[self.parent] > 0,
             np.bincount(self.parent, is_landmark)[self.parent] > 0,
             seen[:-1] > seen[self.root],

@@ -15,9 +15,16 @@ from shelfrank.session import local_rows
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 _WRAPPER_NAMES = ("page", "wrap", "container", "row", "site-content", "main", "has-sidebar") * 3 + ("sidebar-layout",)
+_SIGNED_COMMENTS = (
+    "<div>{link}</div><p>{text}</p>",
+    "<header>{name}</header><p>{text}</p>",
+    "<footer>{name}</footer><p>{text}</p>",
+    "<b>{name}</b><p>{text}</p>{link}",
+    "<b>{name}</b>: {text}",
+)
 
 
-def composed_pages(spark: SparkSession, n_pages: int = 1500, seed: int = 0) -> DataFrame:
+def composed_pages(spark: SparkSession, n_pages: int = 3500, seed: int = 0) -> DataFrame:
     """``html`` of ``n_pages`` labelled pages."""
     pages = [(compose_page(f"{seed}/{number}"),) for number in range(n_pages)]
     return local_rows(spark, pages, StructType().add("html", "string"))
@@ -50,6 +57,9 @@ class _Composer:
         lengths = self.random.choices(range(2, 10), k=self.random.randint(1, most))
         return " ".join(string.ascii_lowercase[length : 2 * length] for length in lengths)
 
+    def meaningless_name(self) -> str:
+        return f"x{self.random.randrange(1000)}"
+
     def link(self, most: int = 3) -> str:
         return f'<a href="/">{self.words(most)}</a>'
 
@@ -119,8 +129,12 @@ class _Composer:
         length, signed = self.pick(20, 60, 120), self.named < 1 or self.chance(0.5)
         wrap = self.pick("<div>{}</div>", "<article>{}</article>", "<li>{}</li>", "<div>{}</div>" if signed else "{}")
 
+        shape = self.pick(*_SIGNED_COMMENTS) if signed else "<p>{text}</p>"
+        if self.chance(0.4):
+            wrap = wrap.replace(">{}", f' class="{self.meaningless_name()}">{{}}')
+
         def comment() -> str:
-            return (f"<div>{self.link(2)}</div>" if signed else "") + f"<p>{self.words(length)}</p>"
+            return shape.format(link=self.link(2), name=self.words(2), text=self.words(length))
 
         if self.chance(0.2):
             return self.wrapped(self.several(lambda: self.box("comments", comment(), plain_ok), 1, 5), 0.4, ("",))
@@ -149,15 +163,31 @@ class _Composer:
             lambda: self.pick(self.related, self.form, self.hidden, self.menu)(),
         )()
 
+    def divided_body(self, title: str, paragraph: str) -> str:
+        """An article in several boxes, perhaps with clutter between them. The first may hold the ``title``."""
+        tag, shared = self.pick("div", "div", "section"), self.pick(self.meaningless_name(), "text-block", "", None)
+
+        def part(opening: str = "") -> str:
+            text = self.several(lambda: self.main(paragraph, self.verbosity), 1, self.pick(1, 3, 8))
+            return f'<{tag} class="{self.meaningless_name() if shared is None else shared}">{opening}{text}</{tag}>'
+
+        def divider() -> str:
+            return self.pick("", "", self.advert(plain_ok=False), self.pick("", self.related()))
+
+        first = part(title) if self.chance(0.5) else title + part()
+        return first + self.several(lambda: divider() + part(), 1, self.pick(1, 3))
+
     def article(self) -> str:
-        paragraph = self.pick("p", "p", "p", "p", "div")
+        paragraph = self.pick("p", "p", "div")
+        title = self.maybe(0.85, lambda: self.main(self.pick("h1", "h1", "h1", "h2"), 10))
         if self.chance(0.08):
             body = self.main("div", 600)
+        elif self.chance(0.2):
+            title, body = "", self.divided_body(title, paragraph)
         else:
             size = self.pick(0, 1, 3, 8, 20) if 1 in (self.named, self.semantic) else self.pick(2, 4, 8, 20)
             body = self.main(paragraph, self.verbosity)
             body += self.several(lambda: self.article_part(paragraph), size // 2, size)
-        title = self.maybe(0.85, lambda: self.main(self.pick("h1", "h1", "h1", "h2"), 10))
         outside = self.chance(0.1)
         if title and not outside and self.chance(0.2):
             title = self.box("header", title)
@@ -173,6 +203,15 @@ class _Composer:
             frame = f'<div class="{self.pick(*CUES["content"].split()) if self.chance(self.named) else ""}">{{}}</div>'
         return (title if outside else "") + frame.format(inner)
 
+    def layout_table(self, left: str, centre: str, right: str) -> str:
+        """Three columns as cells. Side cells and further rows may hold links or a blurb without any box."""
+
+        def bare() -> str:
+            return self.pick("", self.links(), self.words(25))
+
+        rows = [[bare()], [left or bare(), centre, right or bare()], [bare()]]
+        return f"<table>{''.join('<tr><td>' + '<td>'.join(cells) for cells in rows if any(cells))}</table>"
+
     def page(self) -> str:
         top = [self.maybe(0.6, self.header), self.maybe(0.7, self.menu), self.maybe(0.3, self.notice)]
         after = [
@@ -185,7 +224,7 @@ class _Composer:
         centre = f"<main>{centre}</main>" if self.chance(0.3 * self.semantic) else self.wrapped(centre, 0.3)
         columns = [self.maybe(0.2, self.sidebar), centre, self.maybe(0.4, self.sidebar)]
         if self.chance(0.08):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
+            columns = [self.layout_table(*columns)]
         middle = self.maybe(0.4, self.advert) + self.wrapped("".join(columns), 0.3) + "".join(after[cut:])
         body = self.wrapped("".join(top) + middle + self.maybe(0.9, self.footer) + self.maybe(0.15, self.notice), 0.25)
         body = f"<form>{body}</form>" if self.chance(0.03) else body
