@@ -16,7 +16,7 @@ from shelfrank.functions import patterns
 from shelfrank.functions.ids import is_blank, nulls_last
 from shelfrank.operators.catalog import CARD
 from shelfrank.operators.ranking import PAGE_SIZE, number_rows, rank_descending, top_k_per_key
-from shelfrank.operators.skew import spread_join, tasks_for
+from shelfrank.operators.skew import in_one_task_if_small, spread_join, tasks_for
 from shelfrank.session import concurrently
 from shelfrank.sources.scratch import materialize, measured
 
@@ -55,12 +55,14 @@ def answer_searches(requests: DataFrame, books: DataFrame, limit: int = PAGE_SIZ
     )
 
     titles = numbered.select("number", F.lower("title").alias("text"))
-    matches = _anchored_matches(keywords.where("width > 0"), titles, sorted(set(widths) - {0}) or [1], limit)
+    lengths = sorted(set(widths) - {0}) or [1]
+    searches = [lambda: _anchored_matches(keywords.where("width > 0"), titles, lengths, limit)]
     if 0 in widths:
-        matches = matches.union(_length_matches(keywords.where("width = 0"), titles, limit))
+        searches.append(lambda: materialize(_length_matches(keywords.where("width = 0"), titles, limit)))
+    matches = reduce(DataFrame.union, concurrently(books.sparkSession, *searches))
 
-    pages = materialize(top_k_per_key(matches, ["keyword"], ["number"], limit, "position"))
-    answers = materialize(spread_join(pages, numbered, "number"))
+    pages = top_k_per_key(in_one_task_if_small(matches), ["keyword"], ["number"], limit, "position")
+    answers = materialize(spread_join(pages, numbered, "number", skew_of=matches))
     return spread_join(asked, answers, "keyword").select("request_id", "position", *books.columns)
 
 
@@ -81,19 +83,18 @@ def _anchored_matches(keywords: DataFrame, titles: DataFrame, widths: Sequence[i
 
     counted = spread_join(options, index.groupBy("anchor").count(), "anchor", "left").fillna(0, ["count"])
     chosen = counted.groupBy("keyword").agg(F.min(F.struct("count", "anchor")).alias("rarest"))
-    searching = materialize(
-        chosen.select("keyword", "rarest.*", patterns.wildcard_regex(F.col("keyword")).alias("regex"))
-    )
+    chosen = chosen.select("keyword", "rarest.*", patterns.wildcard_regex(F.col("keyword")).alias("regex"))
 
     found, reach = [], FIRST_PAGES * limit
-    holders = top_k_per_key(index, ["anchor"], ["number"], reach)
+    firsts = top_k_per_key(index, ["anchor"], ["number"], reach)
+    searching, holders = concurrently(titles.sparkSession, lambda: materialize(chosen), lambda: materialize(firsts))
     while True:
         is_match = patterns.holds_keyword(F.col("text"), F.col("keyword"), F.col("regex"))
         found.append(
             materialize(_candidates(holders, searching, titles, limit).where(is_match).select("keyword", "number"))
         )
         matches = reduce(DataFrame.union, found)
-        served = matches.groupBy("keyword").count().where(F.col("count") >= limit)
+        served = in_one_task_if_small(matches).groupBy("keyword").count().where(F.col("count") >= limit)
         unserved = searching.where(F.col("count") > reach).join(served, "keyword", "left_anti")
         searching, (n_left,) = measured(unserved, F.count("*"))
         if not n_left:
