@@ -79,7 +79,9 @@ def has_whole_values(lists: DataFrame) -> bool:
     return isinstance(lists.schema["values"].dataType.elementType, IntegralType)
 
 
-def merge_lists(readings: DataFrame, lists: DataFrame, kernel: Kernel, arrays: str, k: int | None) -> DataFrame:
+def merge_lists(
+    readings: DataFrame, lists: DataFrame, kernel: Kernel, arrays: str, k: int | None, n_entries: int | None = None
+) -> DataFrame:
     """Bring each owner's lists together and reduce them with ``kernel``.
 
     ``readings`` has ``owner``, ``list_id`` and whatever else the kernel needs. ``arrays`` declares the
@@ -87,9 +89,9 @@ def merge_lists(readings: DataFrame, lists: DataFrame, kernel: Kernel, arrays: s
     ``values``, the result has one row per owner, best first.
 
     An owner with too many entries is cut into slices by item. Equal items share a slice, so the slices
-    can be reduced apart.
+    can be reduced apart. A caller who measured the lists while writing them passes ``n_entries`` to save a job.
     """
-    if is_small(lists) and (lists.coalesce(1).agg(F.sum("size")).first()[0] or 0) <= MAX_OWNER_ENTRIES:
+    if is_small(lists) and (n_entries or lists.coalesce(1).agg(F.sum("size")).first()[0] or 0) <= MAX_OWNER_ENTRIES:
         # So few entries can go to every task, and then no array has to be shuffled.
         owners = readings.repartition(tasks_for(readings), "owner")
         gathered, is_sliced = _unsliced(owners.join(F.broadcast(lists), "list_id")), False
@@ -116,7 +118,10 @@ def _shuffle_to_owners(readings: DataFrame, lists: DataFrame) -> tuple[DataFrame
 
 def _loads(readings: DataFrame, lists: DataFrame) -> tuple[int, DataFrame | None]:
     """How many entries are read in all, and the owners that need ``n_slices``, if there are any."""
-    sized = spread_join(readings, lists.select("list_id", "size"), "list_id")
+    sizes = lists.select("list_id", "size")
+    if is_small(readings) and is_small(sizes):
+        readings, sizes = readings.coalesce(1), sizes.coalesce(1)
+    sized = spread_join(readings, sizes, "list_id")
     per_owner = sized.groupBy("owner").agg(F.sum("size").alias("load"))
     loads, (heaviest, total) = measured(per_owner, F.max("load"), F.sum("load"))
     if not total or heaviest <= MAX_OWNER_ENTRIES:
@@ -155,13 +160,17 @@ def _best_of_slices(merged: DataFrame, k: int) -> DataFrame:
 
 
 def sum_lists(
-    weights: DataFrame, lists: DataFrame, k: int | None = None, vetoes: DataFrame | None = None
+    weights: DataFrame,
+    lists: DataFrame,
+    k: int | None = None,
+    vetoes: DataFrame | None = None,
+    n_entries: int | None = None,
 ) -> DataFrame:
     """Each owner's weighted sum of lists, packed as ``owner``, ``size``, ``items`` and ``values``.
 
     ``weights`` has ``owner``, ``list_id`` and ``weight``. With ``k``, an owner gets one row with its
     highest sums, best first and ties by item. ``vetoes`` is a packed table of the items to leave out,
-    whose ``list_id`` is the owner.
+    whose ``list_id`` is the owner. ``n_entries`` is the total size of ``lists``, if known.
     """
     kind = "bigint" if has_whole_values(lists) else "double"
     readings = weights.select("owner", "list_id", F.col("weight").cast(kind), F.lit(False).alias("veto"))
@@ -170,9 +179,9 @@ def sum_lists(
         own = own.withColumns({"weight": F.lit(0).cast(kind), "veto": F.lit(True)})
         blank = vetoes.withColumn("values", F.array_repeat(F.lit(0).cast(kind), "size"))
         readings = tagged(readings, "sum").unionByName(tagged(own, "veto"))
-        lists = tagged(lists, "sum").unionByName(tagged(blank, "veto"))
+        lists, n_entries = tagged(lists, "sum").unionByName(tagged(blank, "veto")), None
     kernel = partial(weighted_sums, k=k, max_size=MAX_ROW_ENTRIES, scale=RANKING_SCALE)
-    return merge_lists(readings, lists, kernel, f"values array<{kind}>", k)
+    return merge_lists(readings, lists, kernel, f"values array<{kind}>", k, n_entries)
 
 
 def tagged(rows: DataFrame, family: str, column: str = "list_id") -> DataFrame:

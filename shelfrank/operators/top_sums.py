@@ -21,6 +21,7 @@ from shelfrank.operators.merge import delete_rows, matching_rows
 from shelfrank.operators.packed_lists import best_first, has_whole_values, list_lengths, pack, sum_lists, unpack
 from shelfrank.operators.ranking import top_k_per_key
 from shelfrank.operators.skew import in_one_task_if_small, spread_join
+from shelfrank.session import concurrently
 from shelfrank.sources.scratch import materialize, measured
 
 FIRST_DEPTH = 512
@@ -62,11 +63,14 @@ class TopSums:
         settled, rest = self._settle(weights, visible, cuts, lambda _: long_entries, n_passes)
         return settled if rest is None else settled.unionByName(self.of_lists(rest, lists, n_passes + 1))
 
-    def of_summed_lists(self, weights: DataFrame, recipes: DataFrame, parts: DataFrame, depth: int) -> DataFrame:
+    def of_summed_lists(
+        self, weights: DataFrame, recipes: DataFrame, parts: DataFrame, n_entries: int | None, depth: int
+    ) -> DataFrame:
         """Like :meth:`of_lists`, where each list is itself a sum of ``parts`` under the weights in ``recipes``.
 
         Of a long list only the first ``depth`` entries are ever stored. Contenders get their exact sums from the
-        parts, and whole lists are added up only for the owners who are not settled by that.
+        parts, and whole lists are added up only for the owners who are not settled by that. ``n_entries`` is the
+        total size of the parts, if known.
         """
         is_long = F.col("size") > GROWTH * depth
         marks = {
@@ -79,13 +83,15 @@ class TopSums:
             "items": F.slice("items", 1, F.col("size")),
             "values": F.when(F.col("cut").isNull(), F.col("values")).otherwise(excess),
         }
-        best = sum_lists(recipes, parts, GROWTH * depth + 1).withColumnRenamed("owner", "list_id")
-        heads, (n_long,) = measured(best.withColumns(marks).withColumns(arrays), F.count("cut"))
+        best = sum_lists(recipes, parts, GROWTH * depth + 1, None, n_entries).withColumnRenamed("owner", "list_id")
+        heads = best.withColumns(marks).withColumns(arrays)
+        heads, (n_long, n_visible) = measured(heads, F.count("cut"), F.sum("size"))
         visible, cuts = heads.drop("cut", "last_item"), heads.select("list_id", "cut", "last_item").where("cut >= 0")
         if not n_long:
             return self._of_whole_lists(weights, visible)
 
-        settled, rest = self._settle(weights, visible, cuts, partial(_summed_entries, recipes, parts, cuts), 0)
+        look_up = partial(_summed_entries, recipes, parts, cuts)
+        settled, rest = self._settle(weights, visible, cuts, look_up, 0, n_visible)
         if rest is None:
             return settled
         needed = materialize(matching_rows(recipes, rest.select("list_id").distinct().toDF("owner"), ["owner"]))
@@ -99,13 +105,22 @@ class TopSums:
         return _entries(sum_lists(weights, lists, self.k, self.vetoes)).where(self._is_wanted())
 
     def _settle(
-        self, weights: DataFrame, visible: DataFrame, cuts: DataFrame, look_up: _LookUp, n_passes: int
+        self,
+        weights: DataFrame,
+        visible: DataFrame,
+        cuts: DataFrame,
+        look_up: _LookUp,
+        n_passes: int,
+        n_visible: int | None = None,
     ) -> tuple[DataFrame, DataFrame | None]:
         """One pass: the results of the owners that it settles, and the weights of the others if there are any."""
         n_contenders = CONTENDERS_PER_PLACE * self.k * GROWTH**n_passes
-        estimates = materialize(sum_lists(weights, visible, n_contenders + 1, self.vetoes))
+        estimates, cut_weights = concurrently(
+            weights.sparkSession,
+            lambda: materialize(sum_lists(weights, visible, n_contenders + 1, self.vetoes, n_visible)),
+            lambda: materialize(spread_join(weights, cuts, "list_id")),
+        )
         values = look_up(in_one_task_if_small(estimates).select(F.explode("items").alias("item")).distinct())
-        cut_weights = materialize(spread_join(weights, cuts, "list_id"))
         field = _sums_and_bounds(estimates, cut_weights, values, self.k, n_contenders).where(self._is_wanted())
         value = F.col("total")
         if self.quality < 1:
