@@ -43,10 +43,17 @@ def fit_block(ratings: pa.Table, messages: pa.Table | None, rank: int, reg: floa
         vectors = np.frombuffer(b"".join(messages["factors"].to_pylist()), np.float32).reshape(-1, rank)
 
     ids, starts, owners = np.unique(own, return_index=True, return_inverse=True)
+    slots = pd.Index(known).get_indexer(other)
     fitted, parts = np.empty((len(ids), rank), np.float32), []
-    for rows, systems in _systems(starts, vectors, pd.Index(known).get_indexer(other), n_rows, totals, reg):
+    for rows, entries, is_real in _padded_chunks(starts, len(own), rank):
+        terms = vectors[slots[entries]].astype(float), n_rows[entries] * is_real, totals[entries] * is_real
+        is_split = split[starts[rows]]
+        if entries.shape[1] < rank and not is_split.any():
+            fitted[rows] = _solve_dual(*terms, reg)
+            continue
+        systems = _normal_equations(*terms, reg)
         fitted[rows] = _solve(systems)
-        for row, system in zip(rows[split[starts[rows]]], systems[split[starts[rows]]]):
+        for row, system in zip(rows[is_split], systems[is_split]):
             parts.append(
                 {"ids": [ids[row]], "system": system.tobytes(), "awaited_by": np.unique(next_blocks[owners == row])}
             )
@@ -80,24 +87,39 @@ def _random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
     return (values / np.linalg.norm(values, axis=1, keepdims=True)).astype(np.float32)
 
 
-def _systems(starts, vectors, slots, n_rows, totals, reg: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Chunks of ids and their regularised normal equations, with the right-hand side as a last column.
+def _padded_chunks(starts: np.ndarray, n_entries: int, rank: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Chunks of ids, a row of entry numbers for each id, and which of those are real.
 
     Ids with about as many entries are padded to one length, which makes their sums one stacked product.
     """
-    counts, rank = np.diff(starts, append=len(slots)), vectors.shape[1]
+    counts = np.diff(starts, append=n_entries)
     widths = 1 << np.ceil(np.log2(counts)).astype(int)
     for width in np.unique(widths):
         alike = np.flatnonzero(widths == width)
         step = max(1, ENTRIES_PER_CHUNK // max(width, rank))
         for rows in np.split(alike, range(step, len(alike), step)):
             is_real = np.arange(width) < counts[rows, None]
-            entries = starts[rows, None] + np.arange(width) * is_real
-            theirs, weights = vectors[slots[entries]].astype(float), n_rows[entries] * is_real
-            weighted = np.dstack([theirs * weights[:, :, None], totals[entries] * is_real])
-            systems = theirs.transpose(0, 2, 1) @ weighted
-            systems[:, range(rank), range(rank)] += reg * weights.sum(axis=1, keepdims=True)
-            yield rows, systems
+            yield rows, starts[rows, None] + np.arange(width) * is_real, is_real
+
+
+def _normal_equations(theirs: np.ndarray, weights: np.ndarray, totals: np.ndarray, reg: float) -> np.ndarray:
+    """Each id's regularised normal equations, with the right-hand side as a last column."""
+    return _regularised(theirs.transpose(0, 2, 1) @ np.dstack([theirs * weights[:, :, None], totals]), weights, reg)
+
+
+def _solve_dual(theirs: np.ndarray, weights: np.ndarray, totals: np.ndarray, reg: float) -> np.ndarray:
+    """The solutions of the normal equations, found as combinations of the vectors that each id refers to.
+
+    That takes one unknown per entry instead of one per factor, and most ids have only a few entries.
+    """
+    systems = np.dstack([theirs @ theirs.transpose(0, 2, 1) * weights[:, :, None], totals])
+    return np.einsum("ie,ief->if", _solve(_regularised(systems, weights, reg)), theirs)
+
+
+def _regularised(systems: np.ndarray, weights: np.ndarray, reg: float) -> np.ndarray:
+    diagonal = range(systems.shape[1])
+    systems[:, diagonal, diagonal] += reg * weights.sum(axis=1, keepdims=True)
+    return systems
 
 
 def _solve(systems: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfrank.kernels import lists, vectors
+from shelfrank.kernels import factors, lists, vectors
 from tests.brute_force import ranked
 
 READING = pa.schema(
@@ -86,3 +86,23 @@ def test_best_books_equal_a_full_sort(seed, n_books, with_ties):
     with mock.patch.multiple(vectors, USERS_PER_BLOCK=5, BOOKS_PER_TILE=32, FOLD=4):
         best = vectors.BookShard(pa.table({"book_id": ids, "factors": list(books)})).best(batch)
     assert [tuple(row.values()) for row in best.to_pylist()] == expected
+
+
+@pytest.mark.parametrize("rank", [1, 5, 16])
+def test_a_block_solves_the_normal_equations_of_short_and_long_shelves_alike(rank):
+    rng, reg = np.random.default_rng(rank), 0.05
+    theirs = rng.normal(size=(50, rank)).astype(np.float32)
+    own = np.repeat(np.arange(40), np.arange(1, 41))
+    other = np.concatenate([rng.choice(50, size, replace=False) for size in range(1, 41)])
+    n_rows, totals = rng.integers(1, 4, len(own)), rng.normal(5, 3, len(own))
+    entries = {"own": own, "other": other, "n_rows": n_rows, "total": totals, "next_block": other % 3, "split": own < 0}
+    received = pa.Table.from_pylist([{"ids": list(range(50)), "factors": theirs.tobytes()}], factors.MESSAGE)
+
+    sent = factors.fit_block(pa.table({name: [values] for name, values in entries.items()}), received, rank, reg, 0)
+    (result,) = (message for message in sent.to_pylist() if message["block"] == factors.RESULT_BLOCK)
+    assert result["ids"] == list(range(40))
+    for number, vector in enumerate(np.frombuffer(result["factors"], np.float32).reshape(-1, rank)):
+        mine = own == number
+        rated, weights = theirs[other[mine]].astype(float), n_rows[mine]
+        system = rated.T * weights @ rated + reg * weights.sum() * np.eye(rank)
+        np.testing.assert_allclose(vector, np.linalg.solve(system, rated.T @ totals[mine]), rtol=1e-5, atol=1e-7)
