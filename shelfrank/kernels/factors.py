@@ -5,20 +5,21 @@ one pair, which add up to ``total``. It names the pair's ``own`` and ``other`` i
 holds the same entry in the next half-step and so needs the new vector.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The block of the messages that carry each finished vector once, for the model itself.
+# The block of the messages that carry each finished vector once, before it is copied to the blocks that await it.
 RESULT_BLOCK = -1
 ENTRIES_PER_CHUNK = 32_768
 
 _ENTRY_FIELDS = ("own", "other", "n_rows", "total", "next_block", "split")
 
 # A message carries finished ``factors``, or for one split id a partial ``system`` and the blocks that await it.
+# For each block that a result is ``awaited_by``, ``places`` tells which of its vectors that block needs.
 MESSAGE = pa.schema(
     {
         "block": pa.int32(),
@@ -26,6 +27,7 @@ MESSAGE = pa.schema(
         "factors": pa.binary(),
         "system": pa.binary(),
         "awaited_by": pa.list_(pa.int32()),
+        "places": pa.list_(pa.binary()),
     }
 )
 
@@ -58,19 +60,28 @@ def fit_block(ratings: pa.Table, messages: pa.Table | None, rank: int, reg: floa
                 {"ids": [ids[row]], "system": system.tobytes(), "awaited_by": np.unique(next_blocks[owners == row])}
             )
 
-    routes = np.sort(pd.unique(next_blocks[~split].astype(np.int64) << 32 | owners[~split]))
-    blocks, cuts = np.unique(routes >> 32, return_index=True)
-    parcels = [*zip(blocks, np.split(routes & 0xFFFFFFFF, cuts[1:])), (RESULT_BLOCK, ~split[starts])]
-    finished = [{"block": block, "ids": ids[rows], "factors": fitted[rows].tobytes()} for block, rows in parcels]
-    return pa.Table.from_pylist(finished + parts, MESSAGE)
+    is_whole = ~split[starts]
+    places = (np.cumsum(is_whole) - 1)[owners[~split]]
+    routes = np.sort(pd.unique(next_blocks[~split].astype(np.int64) << 32 | places))
+    return pa.Table.from_pylist([_result(ids[is_whole], fitted[is_whole], routes), *parts], MESSAGE)
 
 
 def finish_split_id(parts: pa.Table, rank: int) -> pa.Table:
     """Add up the partial systems of one id, solve once, and address the vector to every block that awaits it."""
     system = np.frombuffer(b"".join(sorted(parts["system"].to_pylist()))).reshape(-1, rank, rank + 1).sum(axis=0)
-    vector = {"ids": parts["ids"][0].as_py(), "factors": _solve(system).astype(np.float32).tobytes()}
-    blocks = [RESULT_BLOCK, *pc.unique(pc.list_flatten(parts["awaited_by"])).to_pylist()]
-    return pa.Table.from_pylist([vector | {"block": block} for block in blocks], MESSAGE)
+    routes = np.unique(pc.list_flatten(parts["awaited_by"]).to_numpy()).astype(np.int64) << 32
+    return pa.Table.from_pylist([_result(parts["ids"][0].as_py(), _solve(system).astype(np.float32), routes)], MESSAGE)
+
+
+def deliver(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+    """Turn each result into one message per block that awaits it, with just the vectors which that block needs."""
+    for batch in batches:
+        for ids, values, blocks, wanted in zip(batch["ids"], batch["factors"], batch["awaited_by"], batch["places"]):
+            ids, vectors = ids.values.to_numpy(), _as_vectors(values, rank)
+            for block, places in zip(blocks.as_py(), wanted.as_py()):
+                rows = np.frombuffer(places, np.int32)
+                parcel = {"block": block, "ids": ids[rows], "factors": vectors[rows].tobytes()}
+                yield pa.RecordBatch.from_pylist([parcel], MESSAGE)
 
 
 def unpack_vectors(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
@@ -80,6 +91,22 @@ def unpack_vectors(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.
         yield pa.record_batch({"idx": ids, "factors": pa.ListArray.from_arrays(np.arange(len(ids) + 1) * rank, values)})
 
 
+def _result(ids: Sequence[int], vectors: np.ndarray, routes: np.ndarray) -> dict:
+    """A message with finished vectors. Each of the sorted ``routes`` is a block above the 32 bits of a place."""
+    cuts = np.flatnonzero(np.diff(routes >> 32, prepend=-1))
+    return {
+        "block": RESULT_BLOCK,
+        "ids": ids,
+        "factors": vectors.tobytes(),
+        "awaited_by": routes[cuts] >> 32,
+        "places": [places.tobytes() for places in np.split(routes.astype(np.int32), cuts)[1:]],
+    }
+
+
+def _as_vectors(values: pa.BinaryScalar, rank: int) -> np.ndarray:
+    return np.frombuffer(values.as_buffer(), np.float32).reshape(-1, rank)
+
+
 def _random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
     """Unit vectors that depend only on the id and the seed, so that all blocks agree on them."""
     axes = np.random.default_rng(seed % 2**63).integers(2**62, size=rank)

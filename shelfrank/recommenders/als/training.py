@@ -2,6 +2,8 @@
 
 The ratings are laid out twice, in blocks of users and in blocks of books. In a half-step each block receives
 the vectors that its ratings refer to, solves for its own ids, and sends their vectors on to the other layout.
+Those copies outweigh the ratings many times, so they last for one iteration only: each ends by writing the
+users' vectors once, with their addresses, and frees all that came before.
 
 Spark ML's trainer holds all ratings of an id in one task, which a book with a third of the table would
 overwhelm. Here such an id's ratings are spread over all blocks. Its normal equations are sums, so they are
@@ -9,7 +11,7 @@ added up from the parts and solved once: the vectors are the same however the ra
 """
 
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import pyarrow as pa
@@ -17,20 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfrank.kernels.factors import MESSAGE, RESULT_BLOCK, finish_split_id, fit_block, unpack_vectors
+from shelfrank.kernels.factors import MESSAGE, RESULT_BLOCK, deliver, finish_split_id, fit_block, unpack_vectors
 from shelfrank.operators.ratings import complete_ratings, id_dictionary, rating_counts, sole_rater
 from shelfrank.operators.skew import spread_join
 from shelfrank.recommenders.als.model import BOOK_VECTORS, USER_VECTORS, Settings, TasteModel
 from shelfrank.schemas import PAIR
 from shelfrank.session import concurrently, local_rows
-from shelfrank.sources.scratch import materialize, measured
+from shelfrank.sources.scratch import Relay, materialize, measured
 
 MIN_PAIRS_PER_BLOCK = 10_000
 MAX_PAIRS_PER_BLOCK = 2_000_000
 # An id with more rows than this is spread over all blocks.
 MAX_ROWS_IN_ONE_BLOCK = 200_000
-# The vectors are written out this often, which bounds the work that a lost executor can undo.
-ITERATIONS_PER_CHECKPOINT = 5
 
 _MESSAGE = from_arrow_schema(MESSAGE)
 
@@ -42,9 +42,10 @@ class _Layout:
     blocks: DataFrame
     n_blocks: int
     has_split_ids: bool
+    unfinished: Relay = field(default_factory=Relay)
 
     def fit(self, messages: DataFrame | None, settings: Settings) -> DataFrame:
-        """The messages with this side's best vectors, given those with the other side's."""
+        """The messages with this side's best vectors, given those with the other side's. Valid until the next fit."""
         rank = settings.rank
         fit = partial(fit_block, rank=rank, reg=settings.reg, seed=settings.seed)
 
@@ -57,11 +58,12 @@ class _Layout:
         if messages is None:
             sent = by_block(self.blocks).applyInArrow(lambda ratings: fit(ratings, None), _MESSAGE)
         else:
-            met = by_block(self.blocks).cogroup(by_block(messages.where(F.col("block") != RESULT_BLOCK)))
+            parcels = messages.mapInArrow(partial(deliver, rank=rank), _MESSAGE)
+            met = by_block(self.blocks).cogroup(by_block(parcels))
             sent = met.applyInArrow(lambda ratings, received: fit(ratings, received), _MESSAGE)
         if not self.has_split_ids:
             return sent
-        sent = materialize(sent)
+        sent = self.unfinished.advance(sent)
         finished = sent.where(F.col("block").isNull()).groupBy("ids").applyInArrow(finish, _MESSAGE)
         return sent.where(F.col("block").isNotNull()).union(finished)
 
@@ -114,14 +116,13 @@ class TrainingSet:
         by_book, by_user = concurrently(
             spark, partial(self._layout, "book", "user", offset), partial(self._layout, "user", "book", offset)
         )
-        models, from_users = [], None
+        models, from_users, latest = [], None, Relay()
         for iteration in range(1, max(iterations) + 1):
             from_books = by_book.fit(from_users, settings)
             if iteration in iterations:
                 from_books = materialize(from_books)
             from_users = by_user.fit(from_books, settings)
-            if iteration in iterations or iteration % ITERATIONS_PER_CHECKPOINT == 0:
-                from_users = materialize(from_users)
+            from_users = materialize(from_users) if iteration in iterations else latest.advance(from_users)
             if iteration in iterations:
                 vectors = _named(self.users, from_users, settings), _named(self.books, from_books, settings)
                 models.append(TasteModel(*vectors, replace(settings, iterations=iteration), offset))
