@@ -7,10 +7,14 @@ happen inside the task that holds the owner, which is several times faster.
 
 A packed table has ``list_id``, ``size``, ``items`` and further arrays parallel to ``items``. No row
 holds more than ``MAX_ROW_ENTRIES``, and no merge takes in much more than ``MAX_OWNER_ENTRIES``.
+
+A list is copied once for every owner who reads it, which can be far more than the disks hold. Owners are then
+served in waves, and one wave's copies are freed before the next one's are made.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,6 +33,9 @@ Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 MAX_ROW_ENTRIES = 4096
 MAX_OWNER_ENTRIES = 1_000_000
 ENTRIES_PER_TASK = 8_000_000
+MIN_WAVE_ENTRIES = 128_000_000
+# Every wave shuffles the lists anew. Letting it copy this multiple of them keeps the total work linear.
+COPIES_PER_WAVE = 3
 
 
 def pack(entries: DataFrame, list_id: str, items: str, **arrays: str) -> DataFrame:
@@ -91,43 +98,63 @@ def merge_lists(
     An owner with too many entries is cut into slices by item. Equal items share a slice, so the slices
     can be reduced apart. A caller who measured the lists while writing them passes ``n_entries`` to save a job.
     """
-    if is_small(lists) and (n_entries or lists.coalesce(1).agg(F.sum("size")).first()[0] or 0) <= MAX_OWNER_ENTRIES:
+
+    def merged(gathered: DataFrame) -> DataFrame:
+        types = dict(gathered.dtypes)
+        schema = f"owner {types['owner']}, size int, items {types['items']}, {arrays}"
+        return gathered.sortWithinPartitions("owner", "slice").mapInArrow(kernel, schema)
+
+    def dealt(gathered: DataFrame, load: int) -> DataFrame:
+        n_tasks = tasks_for(readings)
+        return gathered.repartition(n_tasks * (load // (n_tasks * ENTRIES_PER_TASK) + 1), "owner", "slice")
+
+    def merged_whole(some: DataFrame, load: int) -> DataFrame:
+        return merged(dealt(_unsliced(spread_join(some, lists, "list_id")), load))
+
+    if is_small(lists) and (n_entries or _count_entries(lists)) <= MAX_OWNER_ENTRIES:
         # So few entries can go to every task, and then no array has to be shuffled.
         owners = readings.repartition(tasks_for(readings), "owner")
-        gathered, is_sliced = _unsliced(owners.join(F.broadcast(lists), "list_id")), False
+        return merged(_unsliced(owners.join(F.broadcast(lists), "list_id")))
+
+    light_load, heavy_load, heavy = _loads(readings, lists)
+    light = readings if heavy is None else delete_rows(readings, heavy, ["owner"])
+    n_waves = _count_waves(light_load, lists, n_entries)
+    if n_waves == 1:
+        result = merged_whole(light, light_load)
     else:
-        gathered, is_sliced = _shuffle_to_owners(readings, lists)
-    types = dict(gathered.dtypes)
-    schema = f"owner {types['owner']}, size int, items {types['items']}, {arrays}"
-    merged = gathered.sortWithinPartitions("owner", "slice").mapInArrow(kernel, schema)
-    return _best_of_slices(merged, k) if is_sliced and k else merged
+        light, wave = materialize(light), F.pmod(F.xxhash64("owner"), F.lit(n_waves))
+        waves = [materialize(merged_whole(light.where(wave == n), light_load // n_waves)) for n in range(n_waves)]
+        result = reduce(DataFrame.union, waves)
+    if heavy is None:
+        return result
+    slices = merged(dealt(_slices(spread_join(readings, heavy, "owner"), lists), heavy_load))
+    result = result.unionByName(slices)
+    return _best_of_slices(result, k) if k else result
 
 
-def _shuffle_to_owners(readings: DataFrame, lists: DataFrame) -> tuple[DataFrame, bool]:
-    """The readings with their lists, partitioned by owner and slice, and whether any owner has several slices."""
-    total, heavy = _loads(readings, lists)
-    if heavy is None:
-        gathered = _unsliced(spread_join(readings, lists, "list_id"))
-    else:
-        light = spread_join(delete_rows(readings, heavy, ["owner"]), lists, "list_id")
-        gathered = _unsliced(light).unionByName(_slices(spread_join(readings, heavy, "owner"), lists))
-    n_tasks = tasks_for(readings)
-    n_waves = total // (n_tasks * ENTRIES_PER_TASK) + 1
-    return gathered.repartition(n_tasks * n_waves, "owner", "slice"), heavy is not None
+def _count_entries(lists: DataFrame) -> int:
+    return in_one_task_if_small(lists).agg(F.sum("size")).first()[0] or 0
+
+
+def _count_waves(load: int, lists: DataFrame, n_entries: int | None) -> int:
+    if load <= MIN_WAVE_ENTRIES:
+        return 1
+    return math.ceil(load / max(MIN_WAVE_ENTRIES, COPIES_PER_WAVE * (n_entries or _count_entries(lists))))
 
 
-def _loads(readings: DataFrame, lists: DataFrame) -> tuple[int, DataFrame | None]:
-    """How many entries are read in all, and the owners that need ``n_slices``, if there are any."""
+def _loads(readings: DataFrame, lists: DataFrame) -> tuple[int, int, DataFrame | None]:
+    """How many entries the light and the heavy owners read, and the heavy ones' ``n_slices``, if there are any."""
     sizes = lists.select("list_id", "size")
     if is_small(readings) and is_small(sizes):
         readings, sizes = readings.coalesce(1), sizes.coalesce(1)
     sized = spread_join(readings, sizes, "list_id")
     per_owner = sized.groupBy("owner").agg(F.sum("size").alias("load"))
-    loads, (heaviest, total) = measured(per_owner, F.max("load"), F.sum("load"))
-    if not total or heaviest <= MAX_OWNER_ENTRIES:
-        return total or 0, None
+    is_heavy = F.col("load") > MAX_OWNER_ENTRIES
+    loads, (light, heavy) = measured(per_owner, *(F.sum(F.when(kind, F.col("load"))) for kind in (~is_heavy, is_heavy)))
+    if not heavy:
+        return light or 0, 0, None
     n_slices = F.ceil(F.col("load") / MAX_OWNER_ENTRIES).alias("n_slices")
-    return total, materialize(loads.select("owner", n_slices).where("n_slices > 1"))
+    return light or 0, heavy, materialize(loads.where(is_heavy).select("owner", n_slices))
 
 
 def _array_names(lists: DataFrame) -> list[str]:
