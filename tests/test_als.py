@@ -282,3 +282,16 @@ def test_no_ratings_give_an_empty_model(table, target):
     nothing = materialize(table("ratings", [(1, "1", None, 5)]))
     assert serving.best_books(modelling.train_model(nothing, target), table("books", ["A"])).count() == 0
     assert tuples(tuning.holdout_error(nothing)) == [(0, 0, 0, None, None, None)]
+
+
+def test_trials_on_a_large_table_take_turns(table, tight_limits, monkeypatch):
+    started = []
+
+    def stop(_, settings):
+        started.append(settings)
+        raise InterruptedError
+
+    monkeypatch.setattr(als.TrainingSet, "fit", stop)
+    with pytest.raises(InterruptedError):
+        tuning.search_settings(table("ratings", skewed_ratings(4)))
+    assert len(started) == 1
