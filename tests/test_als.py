@@ -295,3 +295,10 @@ def test_trials_on_a_large_table_take_turns(table, tight_limits, monkeypatch):
     with pytest.raises(InterruptedError):
         tuning.search_settings(table("ratings", skewed_ratings(4)))
     assert len(started) == 1
+
+
+def test_the_points_of_a_curve_are_not_left_to_one_job(table, capsys):
+    curve = tuning.training_curve(table("ratings", skewed_ratings(3)), als.Settings(rank=2), [1, 2])
+    curve.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert sorted(row.iteration for row in curve.collect()) == [1, 2]
