@@ -1,5 +1,6 @@
 """The inner loops against their definitions, without Spark."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 from unittest import mock
 
@@ -106,3 +107,20 @@ def test_a_block_solves_the_normal_equations_of_short_and_long_shelves_alike(ran
         rated, weights = theirs[other[mine]].astype(float), n_rows[mine]
         system = rated.T * weights @ rated + reg * weights.sum() * np.eye(rank)
         np.testing.assert_allclose(vector, np.linalg.solve(system, rated.T @ totals[mine]), rtol=1e-5, atol=1e-7)
+
+
+def test_a_block_starts_in_little_more_memory_than_its_vectors_take():
+    rank, other = 16, np.arange(400_000, dtype=np.int32)
+    entries = {"own": other // 8, "other": other, "n_rows": other % 2 + 1, "total": other % 9 + 0.5}
+    block = pa.table({name: [values] for name, values in dict(entries, next_block=other % 5, split=other < 0).items()})
+    tracemalloc.start()
+    try:
+        sent = factors.fit_block(block, None, rank, 0.1, 0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * other.nbytes * rank
+
+    batches = list(factors.unpack_vectors(iter(sent.to_batches()), rank))
+    assert max(map(len, batches)) <= factors.ENTRIES_PER_CHUNK
+    assert pa.Table.from_batches(batches)["idx"].to_pylist() == list(range(50_000))
