@@ -128,8 +128,7 @@ def merge_lists(
     if heavy is None:
         return result
     slices = merged(dealt(_slices(spread_join(readings, heavy, "owner"), lists), heavy_load))
-    result = result.unionByName(slices)
-    return _best_of_slices(result, k) if k else result
+    return result.unionByName(_best_of_slices(slices, k) if k else slices)
 
 
 def _count_entries(lists: DataFrame) -> int:

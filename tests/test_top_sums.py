@@ -2,7 +2,7 @@ import random
 from collections import Counter, defaultdict
 from functools import partial
 
-from shelfrank.operators import top_sums
+from shelfrank.operators import packed_lists, top_sums
 from shelfrank.operators.packed_lists import pack, sum_lists
 from tests.brute_force import ranked
 from tests.support import assert_same_rows, frame, side_by_side
@@ -50,3 +50,18 @@ def test_a_long_list_of_equal_values_is_not_read_to_its_end(spark, monkeypatch):
     monkeypatch.setattr(top_sums, "sum_lists", counting)
     assert_same_rows(run(spark, weights, entries, 3), best_sums(weights, entries, 3))
     assert read == [top_sums.FIRST_DEPTH + 1]
+
+
+def test_one_heavy_owner_does_not_send_the_others_through_a_second_ranking(spark, monkeypatch):
+    monkeypatch.setattr(packed_lists, "MAX_OWNER_ENTRIES", 40)
+    entries = [("long", f"{n:03d}", n % 7) for n in range(100)] + [("short", "005", 2), ("short", "200", 1)]
+    weights = [("heavy", "long", 1), ("heavy", "short", 3), *((str(n), "short", n) for n in range(1, 20))]
+    ranked_again, best_of_slices = set(), packed_lists._best_of_slices
+
+    def noting(slices, k):
+        ranked_again.update(row.owner for row in slices.select("owner").collect())
+        return best_of_slices(slices, k)
+
+    monkeypatch.setattr(packed_lists, "_best_of_slices", noting)
+    assert_same_rows(run(spark, weights, entries, 3), best_sums(weights, entries, 3))
+    assert ranked_again == {"heavy"}
