@@ -56,3 +56,18 @@ def test_more_iterations_need_no_more_disk(spark, table, monkeypatch, most_rows)
 
     monkeypatch.setattr(scratch, "_written", noting)
     assert tables_kept(3) == tables_kept(2)
+
+
+def test_a_large_fit_runs_one_half_step_at_a_time_and_leaves_only_its_model(spark, table, monkeypatch):
+    monkeypatch.setattr(training, "MAX_PAIRS_PER_BLOCK", 150)
+    prepared, write, half_steps = als.TrainingSet.of(table("ratings", skewed_ratings(1))), scratch._written, {}
+
+    def noting(rows, session, folder):
+        half_steps[folder] = rows._jdf.queryExecution().analyzed().toString().count("FlatMapCoGroupsInArrow")
+        return write(rows, session, folder)
+
+    monkeypatch.setattr(scratch, "_written", noting)
+    model = prepared.fit(als.Settings(rank=2, iterations=3))
+    assert max(half_steps.values()) == 1
+    assert sum(files.exists(spark, folder) for folder in half_steps) == 2
+    assert model.vectors().count() == prepared.users.count() + prepared.books.count()
