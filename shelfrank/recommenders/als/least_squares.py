@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank.kernels.vectors import solve_normal_equations
 from shelfrank.operators.merge import matching_rows
 from shelfrank.operators.ratings import complete_ratings
+from shelfrank.operators.sifting import likely_matches, sift
 from shelfrank.operators.skew import spread, spread_join
 from shelfrank.recommenders.als.model import Settings, TasteModel
 from shelfrank.schemas import PAIR
@@ -43,7 +44,8 @@ def fold_in(model: TasteModel, ratings: DataFrame, chosen: DataFrame) -> tuple[T
     Book vectors stay as they are. Returns the updated model and the refitted users' rows of it.
     """
     centred = complete_ratings(ratings).select(*PAIR, (F.col("rating") - model.offset).alias("rating"))
-    theirs = materialize(matching_rows(centred, chosen, ["user_id"]))
+    theirs = materialize(matching_rows(likely_matches(centred, chosen, ["user_id"]), chosen, ["user_id"]))
     refitted = materialize(fit_side(theirs, "user_id", model.books, model.settings))
-    users = model.users.join(refitted, "user_id", "left_anti").unionByName(refitted)
+    suspects, others = sift(model.users, refitted, ["user_id"])
+    users = suspects.join(refitted, "user_id", "left_anti").unionByName(others).unionByName(refitted)
     return replace(model, users=users), refitted
