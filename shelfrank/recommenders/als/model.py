@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from shelfrank.functions.scores import dot
+from shelfrank.operators.sifting import likely_matches
 from shelfrank.operators.skew import spread_join
 from shelfrank.schemas import LONG, TEXT, schema_of
 from shelfrank.session import concurrently
@@ -58,6 +59,7 @@ class TasteModel:
         """Like :meth:`predict`, and with ``user_factors`` and ``book_factors`` as well."""
         users = self.users.select("user_id", F.col("factors").alias("user_factors"))
         books = self.books.select("book_id", "n_ratings", F.col("factors").alias("book_factors"))
+        users, books = likely_matches(users, pairs, ["user_id"]), likely_matches(books, pairs, ["book_id"])
         joined = spread_join(spread_join(pairs, users, "user_id"), books, "book_id", skew_of=pairs)
         return joined.withColumn("prediction", dot("user_factors", "book_factors", self.settings.rank) + self.offset)
 
