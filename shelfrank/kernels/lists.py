@@ -4,7 +4,7 @@ Input rows are sorted by ``owner`` and ``slice`` and hold ``size`` entries each,
 parallel arrays. Output rows are packed in the same way.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -80,6 +80,23 @@ def similarities(batches: Batches, k: int, scale: float) -> Batches:
         yield _packed(merged, chosen, k, values=similarity, shared=shared)
 
 
+def on_shared_lists(batches: Batches, kernel: Callable[[Batches], Batches]) -> Batches:
+    """Run a kernel on unsorted rows that each hold a list once, beside all of its ``readers`` in this task."""
+    return kernel(_row_per_reader(batches))
+
+
+def _row_per_reader(batches: Batches) -> Batches:
+    if not (lists := list(filter(len, batches))):
+        return
+    lists = pa.concat_batches(lists)
+    readers, rows = lists["readers"].flatten(), pc.list_parent_indices(lists["readers"]).to_numpy()
+    order, lists = pc.sort_indices(readers.field("owner")).to_numpy(), lists.drop_columns(["readers"])
+    block_numbers = np.cumsum(lists["size"].to_numpy()[rows[order]]) // BLOCK_ENTRIES
+    for some in np.split(order, _run_starts(block_numbers)[1:]):
+        theirs, read = pa.RecordBatch.from_struct_array(readers.take(some)), lists.take(rows[some])
+        yield pa.record_batch(theirs.columns + read.columns, theirs.schema.names + read.schema.names)
+
+
 def _merged_blocks(batches: Batches) -> Iterator[Merged]:
     for rows in _whole_owners(batches):
         sizes, first_rows = rows["size"].to_numpy(), _first_rows(rows)

@@ -8,8 +8,10 @@ happen inside the task that holds the owner, which is several times faster.
 A packed table has ``list_id``, ``size``, ``items`` and further arrays parallel to ``items``. No row
 holds more than ``MAX_ROW_ENTRIES``, and no merge takes in much more than ``MAX_OWNER_ENTRIES``.
 
-A list is copied once for every owner who reads it, which can be far more than the disks hold. Owners are then
-served in waves, and one wave's copies are freed before the next one's are made.
+A copy of each list for every owner who reads it can be far more than the disks hold. Unless the lists are very
+short, owners with the same longest list therefore share a task, which receives each list only once. Such owners
+tend to have other lists in common too. Owners are also served in waves, and one wave's copies are freed before
+the next one's are made.
 """
 
 import math
@@ -17,15 +19,25 @@ from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType
 
 from shelfrank.functions.scores import RANKING_SCALE, ranking_value
-from shelfrank.kernels.lists import weighted_sums
+from shelfrank.kernels.lists import on_shared_lists, weighted_sums
 from shelfrank.operators.merge import delete_rows
 from shelfrank.operators.ranking import top_k_per_key
-from shelfrank.operators.skew import in_one_task_if_small, is_small, salted, spread_join, tasks_for
+from shelfrank.operators.skew import (
+    hot_keys,
+    in_one_task_if_small,
+    is_small,
+    salted,
+    spread_join,
+    tasks_for,
+    with_piece_counts,
+)
+from shelfrank.session import task_count
 from shelfrank.sources.scratch import materialize, measured
 
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -34,8 +46,13 @@ MAX_ROW_ENTRIES = 4096
 MAX_OWNER_ENTRIES = 1_000_000
 ENTRIES_PER_TASK = 8_000_000
 MIN_WAVE_ENTRIES = 128_000_000
-# Every wave shuffles the lists anew. Letting it copy this multiple of them keeps the total work linear.
+# Every wave reads all the lists. Letting it copy this multiple of them keeps the total work linear.
 COPIES_PER_WAVE = 3
+# For more waves than this, the lists are partitioned once and kept so. That takes the room of a few shuffles.
+MAX_SHUFFLES_OF_LISTS = 3
+# Rows that hold no more entries than this on average are cheaper to copy than to share.
+MAX_UNSHARED_ENTRIES = 8
+GROUPS_PER_TASK = 8
 
 
 def pack(entries: DataFrame, list_id: str, items: str, **arrays: str) -> DataFrame:
@@ -98,15 +115,13 @@ def merge_lists(
     An owner with too many entries is cut into slices by item. Equal items share a slice, so the slices
     can be reduced apart. A caller who measured the lists while writing them passes ``n_entries`` to save a job.
     """
+    schema = f"owner {dict(readings.dtypes)['owner']}, size int, items {dict(lists.dtypes)['items']}, {arrays}"
 
     def merged(gathered: DataFrame) -> DataFrame:
-        types = dict(gathered.dtypes)
-        schema = f"owner {types['owner']}, size int, items {types['items']}, {arrays}"
         return gathered.sortWithinPartitions("owner", "slice").mapInArrow(kernel, schema)
 
     def dealt(gathered: DataFrame, load: int) -> DataFrame:
-        n_tasks = tasks_for(readings)
-        return gathered.repartition(n_tasks * (load // (n_tasks * ENTRIES_PER_TASK) + 1), "owner", "slice")
+        return gathered.repartition(_count_tasks(readings, load), "owner", "slice")
 
     def merged_whole(some: DataFrame, load: int) -> DataFrame:
         return merged(dealt(_unsliced(spread_join(some, lists, "list_id")), load))
@@ -116,10 +131,14 @@ def merge_lists(
         owners = readings.repartition(tasks_for(readings), "owner")
         return merged(_unsliced(owners.join(F.broadcast(lists), "list_id")))
 
-    light_load, heavy_load, heavy = _loads(readings, lists)
+    owners, light_load, n_light_rows, heavy_load = _loads(readings, lists)
+    n_slices = F.ceil(F.col("load") / MAX_OWNER_ENTRIES).alias("n_slices")
+    heavy = materialize(owners.where("is_heavy").select("owner", n_slices)) if heavy_load else None
     light = readings if heavy is None else delete_rows(readings, heavy, ["owner"])
     n_waves = _count_waves(light_load, lists, n_entries)
-    if n_waves == 1:
+    if light_load > MAX_UNSHARED_ENTRIES * n_light_rows:
+        result = _merge_shared(readings, lists, owners.where("NOT is_heavy"), kernel, schema, light_load, n_waves)
+    elif n_waves == 1:
         result = merged_whole(light, light_load)
     else:
         light, wave = materialize(light), F.pmod(F.xxhash64("owner"), F.lit(n_waves))
@@ -131,6 +150,50 @@ def merge_lists(
     return result.unionByName(_best_of_slices(slices, k) if k else slices)
 
 
+def _merge_shared(
+    readings: DataFrame, lists: DataFrame, owners: DataFrame, kernel: Kernel, schema: str, load: int, n_waves: int
+) -> DataFrame:
+    """Merge the lists of these ``owners``, sending each list once to every task that has readers of it."""
+    n_tasks = _count_tasks(readings, load // n_waves)
+    dealt = spread_join(readings, _tasks(owners, n_tasks * n_waves, load), "owner")
+    hot, keys = hot_keys(readings, ["list_id"]), ["list_id", "_salt"]
+    n_parts = max(n_tasks, task_count(lists.sparkSession))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_salt")
+    offered = with_piece_counts(lists, ["list_id"], hot).select(*lists.columns, every_salt).repartition(n_parts, *keys)
+
+    def merged(some: DataFrame) -> DataFrame:
+        asked = with_piece_counts(some, ["list_id"], hot).withColumn("_salt", F.col("task") % F.col("_pieces"))
+        readers = F.collect_list(F.struct(*readings.drop("list_id").columns)).alias("readers")
+        orders = asked.repartition(n_parts, *keys).groupBy(*keys, "task").agg(readers)
+        copies = orders.join(offered, keys).repartitionById(n_tasks, "task").drop("_salt", "task")
+        return _unsliced(copies).mapInArrow(partial(on_shared_lists, kernel=kernel), schema)
+
+    if n_waves == 1:
+        return merged(dealt)
+    dealt, wave = materialize(dealt), F.expr(f"task div {n_tasks}")
+    try:
+        if n_waves > MAX_SHUFFLES_OF_LISTS:
+            offered.persist(StorageLevel.DISK_ONLY).count()
+        return reduce(DataFrame.union, [materialize(merged(dealt.where(wave == n))) for n in range(n_waves)])
+    finally:
+        offered.unpersist()
+
+
+def _tasks(owners: DataFrame, n_tasks: int, load: int) -> DataFrame:
+    """Each owner's ``task``. Those with the same longest list stay together, in groups far smaller than a task."""
+    n_groups = F.ceil(F.sum("load") / (load / n_tasks / GROUPS_PER_TASK)).alias("n_groups")
+    # No more lists can be crowded than there are groups in all tasks.
+    crowded = F.broadcast(owners.groupBy("longest").agg(n_groups).where("n_groups > 1"))
+    group = F.xxhash64("longest", F.pmod(F.xxhash64("owner"), "n_groups"))
+    task = F.pmod(group, F.lit(n_tasks)).cast("int").alias("task")
+    return materialize(owners.join(crowded, "longest", "left").select("owner", task))
+
+
+def _count_tasks(readings: DataFrame, load: int) -> int:
+    n_tasks = tasks_for(readings)
+    return n_tasks * (load // (n_tasks * ENTRIES_PER_TASK) + 1)
+
+
 def _count_entries(lists: DataFrame) -> int:
     return in_one_task_if_small(lists).agg(F.sum("size")).first()[0] or 0
 
@@ -141,19 +204,21 @@ def _count_waves(load: int, lists: DataFrame, n_entries: int | None) -> int:
     return math.ceil(load / max(MIN_WAVE_ENTRIES, COPIES_PER_WAVE * (n_entries or _count_entries(lists))))
 
 
-def _loads(readings: DataFrame, lists: DataFrame) -> tuple[int, int, DataFrame | None]:
-    """How many entries the light and the heavy owners read, and the heavy ones' ``n_slices``, if there are any."""
+def _loads(readings: DataFrame, lists: DataFrame) -> tuple[DataFrame, int, int, int]:
+    """The owners, the entries and packed rows that the light ones read, and the entries that the heavy ones read.
+
+    An owner has its ``load`` in entries, ``is_heavy``, and a code for the ``longest`` list that it reads.
+    """
     sizes = lists.select("list_id", "size")
     if is_small(readings) and is_small(sizes):
         readings, sizes = readings.coalesce(1), sizes.coalesce(1)
-    sized = spread_join(readings, sizes, "list_id")
-    per_owner = sized.groupBy("owner").agg(F.sum("size").alias("load"))
-    is_heavy = F.col("load") > MAX_OWNER_ENTRIES
-    loads, (light, heavy) = measured(per_owner, *(F.sum(F.when(kind, F.col("load"))) for kind in (~is_heavy, is_heavy)))
-    if not heavy:
-        return light or 0, 0, None
-    n_slices = F.ceil(F.col("load") / MAX_OWNER_ENTRIES).alias("n_slices")
-    return light or 0, heavy, materialize(loads.where(is_heavy).select("owner", n_slices))
+    sized = spread_join(readings.select("owner", "list_id"), sizes, "list_id")
+    longest = F.max(F.shiftleft(F.col("size").cast("long"), 32) + F.hash("list_id")).alias("longest")
+    per_owner = sized.groupBy("owner").agg(F.sum("size").alias("load"), F.count("*").alias("n_rows"), longest)
+    sums = "sum(if(is_heavy, 0, load))", "sum(if(is_heavy, 0, n_rows))", "sum(load)"
+    owners, totals = measured(per_owner.withColumn("is_heavy", F.col("load") > MAX_OWNER_ENTRIES), *map(F.expr, sums))
+    light_load, n_light_rows, load = (total or 0 for total in totals)
+    return owners, light_load, n_light_rows, load - light_load
 
 
 def _array_names(lists: DataFrame) -> list[str]:
