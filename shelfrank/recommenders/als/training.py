@@ -11,6 +11,7 @@ added up from the parts and solved once: the vectors are the same however the ra
 """
 
 from collections.abc import Collection
+from contextvars import copy_context
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -25,7 +26,7 @@ from shelfrank.operators.skew import spread_join
 from shelfrank.recommenders.als.model import BOOK_VECTORS, USER_VECTORS, Settings, TasteModel
 from shelfrank.schemas import PAIR
 from shelfrank.session import concurrently, local_rows
-from shelfrank.sources.scratch import Relay, materialize, measured
+from shelfrank.sources.scratch import Relay, materialize, measured, scratch_scope
 
 MIN_PAIRS_PER_BLOCK = 10_000
 MAX_PAIRS_PER_BLOCK = 2_000_000
@@ -161,8 +162,10 @@ class TrainingSet:
 
 
 def train(ratings: DataFrame, settings: Settings = Settings()) -> TasteModel:
-    """Train one model on all complete rows."""
-    return TrainingSet.of(ratings).fit(settings)
+    """Train one model on all complete rows. Nothing but the model stays on disk."""
+    in_callers_scope = copy_context().run
+    with scratch_scope(ratings.sparkSession):
+        return in_callers_scope(TrainingSet.of(ratings).fit, settings)
 
 
 def _named(dictionary: DataFrame, messages: DataFrame, settings: Settings) -> DataFrame:

@@ -71,3 +71,11 @@ def test_a_large_fit_runs_one_half_step_at_a_time_and_leaves_only_its_model(spar
     assert max(half_steps.values()) == 1
     assert sum(files.exists(spark, folder) for folder in half_steps) == 2
     assert model.vectors().count() == prepared.users.count() + prepared.books.count()
+
+
+def test_a_single_training_frees_its_numbered_ratings(spark, table, monkeypatch):
+    folders, write = [], scratch._written
+    monkeypatch.setattr(scratch, "_written", lambda *given: folders.append(given[2]) or write(*given))
+    model = als.train(table("ratings", [(1, "u", "A", 5), (2, "u", "B", 7)]), als.Settings(rank=2, iterations=1))
+    assert sum(files.exists(spark, folder) for folder in folders) == 2
+    assert sorted(row.id for row in model.vectors().collect()) == ["A", "B", "u"]
