@@ -61,12 +61,13 @@ def refresh_through_files(ratings: DataFrame, target: Warehouse, run: str = "")
     """The periodic cycle: export the ratings, compute a recommendations file, and reload the table from it.
 
     Each stage is published whole under the name ``run``. Starting a named run again skips the stages that
-    it has completed, and the old table is served until the last one has.
+    it has completed, and the old table is served until the last one has. Both sets of files stay on disk, so
+    they are gzipped.
     """
     spark, computed, table = target.spark, target.files("recs_csv"), target.table("stored_recs")
-    exported = export_csv({"ratings": ratings.drop("seq")}, target.files("ratings_csv"), run)["ratings"]
+    exported = export_csv({"ratings": ratings.drop("seq")}, target.files("ratings_csv"), run, "gzip")["ratings"]
     if not computed.has(run):
         with scratch_scope(spark), computed.new_version(run) as folder:
-            write_recs_csv(user_cf.recommend(with_book_keys(exported)), folder)
+            write_recs_csv(user_cf.recommend(with_book_keys(exported)), folder, "gzip")
     table.replace(read_recs_csv(spark, computed.latest(run)), run)
     return table.read()

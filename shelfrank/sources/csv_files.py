@@ -23,9 +23,9 @@ _DIALECT = {
 _UNUSED_NULL_MARKER = "\uffff\ufdd0\uffff"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write the rows to a new folder."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(folder)
+def write_csv(rows: DataFrame, folder: str, compression: str | None = None) -> None:
+    """Write the rows to a new folder. Files with a ``compression`` such as ``"gzip"`` are read like plain ones."""
+    rows.write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(folder, compression=compression)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
@@ -34,9 +34,9 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | None = None)
     return spark.read.options(**_DIALECT, **strict, multiLine=True, nullValue=_UNUSED_NULL_MARKER).csv(folder, schema)
 
 
-def write_recs_csv(recs: DataFrame, folder: str) -> None:
+def write_recs_csv(recs: DataFrame, folder: str, compression: str | None = None) -> None:
     """Write recommendations under the header ``UserID,BookID,score``."""
-    write_csv(recs.select(STORED_RECS.names).toDF(*RECS_HEADER), folder)
+    write_csv(recs.select(STORED_RECS.names).toDF(*RECS_HEADER), folder, compression)
 
 
 def read_recs_csv(spark: SparkSession, folder: str) -> DataFrame:
