@@ -7,6 +7,7 @@ import pytest
 
 from shelfrank.recommenders import als
 from shelfrank.recommenders.als import training
+from shelfrank.session import session_settings
 from shelfrank.sources import files, scratch
 from tests.support import side_by_side, skewed_ratings
 
@@ -79,3 +80,14 @@ def test_a_single_training_frees_its_numbered_ratings(spark, table, monkeypatch)
     model = als.train(table("ratings", [(1, "u", "A", 5), (2, "u", "B", 7)]), als.Settings(rank=2, iterations=1))
     assert sum(files.exists(spark, folder) for folder in folders) == 2
     assert sorted(row.id for row in model.vectors().collect()) == ["A", "B", "u"]
+
+
+def test_numbering_shuffles_the_ratings_once_for_each_side(spark, table, monkeypatch, capsys):
+    measured = training.measured
+    monkeypatch.setattr(training, "measured", lambda rows, *sums: rows.explain() or measured(rows, *sums))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        prepared = als.TrainingSet.of(table("ratings", [(1, "u", "A", 5), (2, "u", "A", 2), (3, "v", "A", 0)]))
+    shuffles_of_dictionaries = 2
+    assert capsys.readouterr().out.count("Exchange") == 2 + shuffles_of_dictionaries
+    pairs = prepared.pairs.select("user", "book", "n_rows", "total", "user_rows", "book_rows")
+    assert sorted(pairs.collect()) == [(0, 0, 2, 7.0, 2, 3), (1, 0, 1, 0.0, 1, 3)]
