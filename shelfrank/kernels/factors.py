@@ -73,12 +73,17 @@ def finish_split_id(parts: pa.Table, rank: int) -> pa.Table:
     return pa.Table.from_pylist([_result(parts["ids"][0].as_py(), _solve(system).astype(np.float32), routes)], MESSAGE)
 
 
-def deliver(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
-    """Turn each result into one message per block that awaits it, with just the vectors which that block needs."""
+def deliver(batches: Iterator[pa.RecordBatch], rank: int, wave: range | None = None) -> Iterator[pa.RecordBatch]:
+    """Turn each result into one message per block that awaits it, with just the vectors which that block needs.
+
+    With a ``wave``, only the blocks in that range are served.
+    """
     for batch in batches:
         for ids, values, blocks, wanted in zip(batch["ids"], batch["factors"], batch["awaited_by"], batch["places"]):
             ids, vectors = ids.values.to_numpy(), _as_vectors(values, rank)
             for block, places in zip(blocks.as_py(), wanted.as_py()):
+                if wave is not None and block not in wave:
+                    continue
                 rows = np.frombuffer(places, np.int32)
                 parcel = {"block": block, "ids": ids[rows], "factors": vectors[rows].tobytes()}
                 yield pa.RecordBatch.from_pylist([parcel], MESSAGE)

@@ -4,16 +4,18 @@ The ratings are laid out twice, in blocks of users and in blocks of books. In a
 the vectors that its ratings refer to, solves for its own ids, and sends their vectors on to the other layout.
 Those copies outweigh the ratings many times, so on a large table they last for one half-step only: each ends by
 writing its vectors once, with their addresses, and frees all that came before. A fit leaves only its models behind.
+Blocks that outnumber the cores are served in waves, and one wave's copies are freed before the next one's are made.
 
 Spark ML's trainer holds all ratings of an id in one task, which a book with a third of the table would
 overwhelm. Here such an id's ratings are spread over all blocks. Its normal equations are sums, so they are
 added up from the parts and solved once: the vectors are the same however the ratings were dealt.
 """
 
+import math
 from collections.abc import Collection
 from contextvars import copy_context
-from dataclasses import dataclass, field, replace
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,18 +34,20 @@ MIN_PAIRS_PER_BLOCK = 10_000
 MAX_PAIRS_PER_BLOCK = 2_000_000
 # An id with more rows than this is spread over all blocks.
 MAX_ROWS_IN_ONE_BLOCK = 200_000
+MIN_BLOCKS_PER_WAVE = 8
+# Every wave reads all the vectors, so a fixed number of waves keeps the total work linear.
+MAX_WAVES = 4
 
 _MESSAGE = from_arrow_schema(MESSAGE)
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """The ratings in blocks of one side, one row of arrays per block."""
+    """The ratings in blocks of one side, one row of arrays per block. Each wave keeps its latest messages."""
 
     blocks: DataFrame
-    n_blocks: int
+    waves: dict[range, Relay]
     has_split_ids: bool
-    latest: Relay = field(default_factory=Relay)
 
     def fit(self, messages: DataFrame | None, settings: Settings, *, write: bool) -> DataFrame:
         """The messages with this side's best vectors, given those with the other side's. Valid until the next fit.
@@ -53,25 +57,32 @@ class _Layout:
         rank = settings.rank
         fit = partial(fit_block, rank=rank, reg=settings.reg, seed=settings.seed)
 
-        def by_block(rows: DataFrame):
-            return rows.toDF(*rows.columns).repartitionById(self.n_blocks, "block").groupBy("block")
+        def by_block(rows: DataFrame, wave: range):
+            return rows.toDF(*rows.columns).repartitionById(len(wave), "block").groupBy("block")
 
         def finish(parts: pa.Table) -> pa.Table:
             return finish_split_id(parts, rank)
 
-        if messages is None:
-            sent = by_block(self.blocks).applyInArrow(lambda ratings: fit(ratings, None), _MESSAGE)
-        else:
-            parcels = messages.mapInArrow(partial(deliver, rank=rank), _MESSAGE)
-            met = by_block(self.blocks).cogroup(by_block(parcels))
-            sent = met.applyInArrow(lambda ratings, received: fit(ratings, received), _MESSAGE)
-        if write or self.has_split_ids:
-            sent = self.latest.advance(sent)
+        def fitted(wave: range) -> DataFrame:
+            blocks = by_block(self.blocks.where(F.col("block").between(wave[0], wave[-1])), wave)
+            if messages is None:
+                return blocks.applyInArrow(lambda ratings: fit(ratings, None), _MESSAGE)
+            parcels = by_block(messages.mapInArrow(partial(deliver, rank=rank, wave=wave), _MESSAGE), wave)
+            return blocks.cogroup(parcels).applyInArrow(lambda ratings, received: fit(ratings, received), _MESSAGE)
+
+        write = write or self.has_split_ids or len(self.waves) > 1
+        results = [latest.advance(fitted(wave)) if write else fitted(wave) for wave, latest in self.waves.items()]
+        sent = reduce(DataFrame.union, results)
         if not self.has_split_ids:
             return sent
         finished = sent.where(F.col("block").isNull()).groupBy("ids").applyInArrow(finish, _MESSAGE)
         return sent.where(F.col("block").isNotNull()).union(finished)
 
+    def clear(self) -> None:
+        """Remove the messages of the last fit."""
+        for latest in self.waves.values():
+            latest.clear()
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -132,14 +143,14 @@ class TrainingSet:
             is_written = self.n_pairs > MAX_PAIRS_PER_BLOCK or iteration in iterations
             from_books = by_book.fit(from_users, settings, write=is_written)
             if is_written:
-                by_user.latest.clear()
+                by_user.clear()
             from_users = by_user.fit(from_books, settings, write=True)
             if iteration in iterations:
                 vectors = _named(self.users, from_users, settings), _named(self.books, from_books, settings)
                 models.append(TasteModel(*map(materialize, vectors), replace(settings, iterations=iteration), offset))
-            by_book.latest.clear()
-        for relay in (book_blocks, user_blocks, by_user.latest):
-            relay.clear()
+            by_book.clear()
+        for kept in (book_blocks, user_blocks, by_user):
+            kept.clear()
         return models
 
     def _layout(self, own: str, other: str, offset: float, relay: Relay) -> _Layout:
@@ -161,7 +172,9 @@ class TrainingSet:
         entries = F.collect_list(F.struct(*(value.alias(name) for name, value in fields.items())))
         blocks = self.pairs.groupBy(block.alias("block")).agg(entries.alias("entries"))
         arrays = blocks.select("block", *(f"entries.{name}" for name in fields))
-        return _Layout(relay.advance(arrays), n_blocks, self.most_rows[own] > MAX_ROWS_IN_ONE_BLOCK)
+        per_wave = n_cores * math.ceil(max(MIN_BLOCKS_PER_WAVE, n_blocks / MAX_WAVES) / n_cores)
+        waves = {range(first, min(first + per_wave, n_blocks)): Relay() for first in range(0, n_blocks, per_wave)}
+        return _Layout(relay.advance(arrays), waves, self.most_rows[own] > MAX_ROWS_IN_ONE_BLOCK)
 
 
 def train(ratings: DataFrame, settings: Settings = Settings()) -> TasteModel:

@@ -91,3 +91,18 @@ def test_numbering_shuffles_the_ratings_once_for_each_side(spark, table, monkeyp
     assert capsys.readouterr().out.count("Exchange") == 2 + shuffles_of_dictionaries
     pairs = prepared.pairs.select("user", "book", "n_rows", "total", "user_rows", "book_rows")
     assert sorted(pairs.collect()) == [(0, 0, 2, 7.0, 2, 3), (1, 0, 1, 0.0, 1, 3)]
+
+
+def test_many_blocks_get_their_copies_in_waves_and_find_the_same_vectors(table, monkeypatch):
+    monkeypatch.setattr(training, "MAX_PAIRS_PER_BLOCK", 150)
+    monkeypatch.setattr(training, "MAX_ROWS_IN_ONE_BLOCK", 20)
+    prepared, write, folders = als.TrainingSet.of(table("ratings", skewed_ratings(1))), scratch._written, []
+    monkeypatch.setattr(scratch, "_written", lambda *given: folders.append(given[2]) or write(*given))
+
+    def vectors_and_writes():
+        folders.clear()
+        return sorted(prepared.fit(als.Settings(rank=2, iterations=2)).vectors().collect()), len(folders)
+
+    at_once, n_writes = vectors_and_writes()
+    monkeypatch.setattr(training, "MIN_BLOCKS_PER_WAVE", 2)
+    assert vectors_and_writes() == (at_once, n_writes + 4)
