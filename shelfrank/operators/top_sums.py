@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.merge import delete_rows, matching_rows
 from shelfrank.operators.packed_lists import best_first, has_whole_values, list_lengths, pack, sum_lists, unpack
 from shelfrank.operators.ranking import top_k_per_key
+from shelfrank.operators.sifting import likely_matches
 from shelfrank.operators.skew import in_one_task_if_small, spread_join
 from shelfrank.session import concurrently
 from shelfrank.sources.scratch import materialize, measured
@@ -136,9 +137,13 @@ class TopSums:
 
 
 def _summed_entries(recipes: DataFrame, parts: DataFrame, list_ids: DataFrame, items: DataFrame) -> DataFrame:
-    """The ``value`` of the given items in the given lists, added up from their parts."""
-    used = matching_rows(recipes, list_ids.withColumnRenamed("list_id", "owner"), ["owner"])
-    entries = unpack(parts, "list_id", item="items", value="values")
+    """The ``value`` of the given items in the given lists, added up from their parts.
+
+    Those are few of all lists and items, so the others are sifted out ahead of the joins.
+    """
+    owners, items = materialize(list_ids.select(F.col("list_id").alias("owner"))), materialize(items)
+    used = materialize(matching_rows(likely_matches(recipes, owners, ["owner"]), owners, ["owner"]))
+    entries = likely_matches(unpack(parts, "list_id", item="items", value="values"), items, ["item"])
     terms = spread_join(used, matching_rows(entries, items, ["item"]), "list_id", right_repeats=True)
     terms = terms.groupBy(F.col("owner").alias("list_id"), "item")
     return materialize(terms.agg(F.sum(F.col("weight") * F.col("value")).alias("value")))

@@ -4,7 +4,9 @@ from functools import partial
 
 from shelfrank.operators import packed_lists, top_sums
 from shelfrank.operators.packed_lists import pack, sum_lists
+from shelfrank.session import session_settings
 from tests.brute_force import ranked
+from tests.spies import rows_passed_to
 from tests.support import assert_same_rows, frame, side_by_side
 
 
@@ -65,3 +67,14 @@ def test_one_heavy_owner_does_not_send_the_others_through_a_second_ranking(spark
     monkeypatch.setattr(packed_lists, "_best_of_slices", noting)
     assert_same_rows(run(spark, weights, entries, 3), best_sums(weights, entries, 3))
     assert ranked_again == {"heavy"}
+
+
+def test_looking_up_contenders_joins_only_their_lists_and_items(spark, monkeypatch):
+    recipes = frame(spark, "owner string, list_id string, weight long", [(str(n), "shelf", 2) for n in range(300)])
+    entries = frame(spark, "id string, item int, value long", [("shelf", n, n) for n in range(300)])
+    wanted = frame(spark, "list_id string", [("5",)]), frame(spark, "item int", [(7,)])
+    joined = rows_passed_to(monkeypatch, top_sums, "matching_rows")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = top_sums._summed_entries(recipes, pack(entries, "id", "item", values="value"), *wanted)
+    assert_same_rows(found, [("5", 7, 14)])
+    assert max(joined) < 15
