@@ -231,11 +231,12 @@ def _unsliced(gathered: DataFrame) -> DataFrame:
 
 def _slices(readings: DataFrame, lists: DataFrame) -> DataFrame:
     """One row per entry that a heavy owner reads, in the slice that the entry's item falls into."""
-    # A row's first item tells it from the list's other rows, so a long list is joined by many tasks.
-    parts = lists.withColumn("part", F.col("items")[0])
-    wanted = spread_join(readings, parts.select("list_id", "part"), "list_id")
-    arrays = _array_names(lists)
-    singles = spread_join(wanted, parts, ["list_id", "part"]).withColumn("entry", F.explode(F.arrays_zip(*arrays)))
+    arrays, keys = _array_names(lists), ["list_id"]
+    if not lists.where(may_be_longer_than(MAX_ROW_ENTRIES)).isEmpty():
+        # A row's first item tells it from the list's other rows, so a long list is joined by many tasks.
+        lists, keys = lists.withColumn("part", F.col("items")[0]), ["list_id", "part"]
+        readings = spread_join(readings, lists.select(keys), "list_id")
+    singles = spread_join(readings, lists, keys).withColumn("entry", F.explode(F.arrays_zip(*arrays)))
     columns = {name: F.array(F.col("entry")[name]) for name in arrays}
     columns |= {"size": F.lit(1), "slice": F.pmod(F.xxhash64("entry.items"), F.col("n_slices"))}
     return singles.withColumns(columns).drop("list_id", "part", "entry", "n_slices")

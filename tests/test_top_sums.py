@@ -78,3 +78,12 @@ def test_looking_up_contenders_joins_only_their_lists_and_items(spark, monkeypat
         found = top_sums._summed_entries(recipes, pack(entries, "id", "item", values="value"), *wanted)
     assert_same_rows(found, [("5", 7, 14)])
     assert max(joined) < 15
+
+
+def test_a_heavy_owner_of_short_lists_fetches_them_in_one_join(spark, monkeypatch):
+    entries = frame(spark, "id string, item int, value long", [(str(n % 3), n, 2 * n) for n in range(9)])
+    readings = frame(spark, "owner string, list_id string, n_slices long", [("heavy", "0", 2), ("heavy", "1", 2)])
+    joined = rows_passed_to(monkeypatch, packed_lists, "spread_join")
+    slices = packed_lists._slices(readings, pack(entries, "id", "item", values="value"))
+    assert_same_rows(slices.select("items", "values"), [([n], [2 * n]) for n in range(9) if n % 3 < 2])
+    assert joined == [2]
