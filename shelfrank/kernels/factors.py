@@ -40,19 +40,24 @@ def fit_block(ratings: pa.Table, messages: pa.Table | None, rank: int, reg: floa
         vectors = _random_vectors(known, rank, seed)
     else:
         known = pc.list_flatten(messages["ids"]).to_numpy()
-        vectors = np.concatenate([_as_vectors(values, rank) for values in messages["factors"]])
+        vectors = _received_vectors(messages["factors"], len(known), rank)
 
     is_first = np.diff(own, prepend=-1) != 0
     ids, starts, owners = own[is_first], np.flatnonzero(is_first), np.cumsum(is_first, dtype=np.int32) - 1
     slots = pd.Index(known).get_indexer(other)
     fitted, parts = np.empty((len(ids), rank), np.float32), []
     for rows, entries, is_real in _padded_chunks(starts, len(own), rank):
-        terms = vectors[slots[entries]].astype(float), n_rows[entries] * is_real, totals[entries] * is_real
+        # The equations are sums, so an id that is wider than a chunk is added up a chunk at a time.
+        cuts = range(ENTRIES_PER_CHUNK, entries.shape[1], ENTRIES_PER_CHUNK)
+        terms = (
+            (vectors[slots[some]].astype(float), n_rows[some] * real, totals[some] * real)
+            for some, real in zip(np.hsplit(entries, cuts), np.hsplit(is_real, cuts))
+        )
         is_split = split[starts[rows]]
         if entries.shape[1] < rank and not is_split.any():
-            fitted[rows] = _solve_dual(*terms, reg)
+            fitted[rows] = _solve_dual(*next(terms), reg)
             continue
-        systems = _normal_equations(*terms, reg)
+        systems = sum(_normal_equations(*chunk, reg) for chunk in terms)
         fitted[rows] = _solve(systems)
         for row, system in zip(rows[is_split], systems[is_split]):
             parts.append(
@@ -122,6 +127,16 @@ def _as_vectors(values: pa.BinaryScalar, rank: int) -> np.ndarray:
     return np.frombuffer(values.as_buffer(), np.float32).reshape(-1, rank)
 
 
+def _received_vectors(parcels: pa.ChunkedArray, n_vectors: int, rank: int) -> np.ndarray:
+    """All parcels as one matrix. Reading a parcel copies it, so they are not all held at once."""
+    vectors, start = np.empty((n_vectors, rank), np.float32), 0
+    for values in parcels:
+        parcel = _as_vectors(values, rank)
+        vectors[start : start + len(parcel)] = parcel
+        start += len(parcel)
+    return vectors
+
+
 def _random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
     """Unit vectors that depend only on the id and the seed, so that all blocks agree on them."""
     axes = np.random.default_rng(seed % 2**63).integers(2**62, size=rank)
