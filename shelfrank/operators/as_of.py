@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.merge import stack
+from shelfrank.operators.skew import hot_keys
 
 PERIOD_SECONDS = 3600
 
@@ -12,11 +13,24 @@ def with_latest_event(rows: DataFrame, events: DataFrame, key: str) -> DataFrame
     """Add to each row, as the struct ``latest``, the last event of its ``key`` at or before its ``ts``.
 
     ``events`` has the key, ``ts`` and any further columns, which break ties in their order. A null ``ts`` is
-    before everything. Rows are never paired with events: a running maximum is taken within each hour of a key
-    and then across its hours, so even a key with most of the rows is spread over the tasks.
+    before everything. Rows are never paired with events: a running maximum is taken over each key. For a hot key
+    it is taken within each hour and then across the hours, so even a key with most of the rows is spread over the
+    tasks. Both tables are read more than once.
     """
     event = F.struct("ts", *events.drop(key, "ts").columns).alias("latest")
     both = stack(rows.withColumn("_asks", F.lit(True)), events.select(key, "ts", event))
+
+    so_far = F.max("latest").over(Window.partitionBy(key).orderBy("ts"))
+    keyed = both.where(F.col(key).isNotNull())
+    if hot := hot_keys(keyed, [key]):
+        is_hot = F.xxhash64(key).isin(list(hot))
+        answered = keyed.where(~is_hot).withColumn("latest", so_far).unionByName(_by_period(keyed.where(is_hot), key))
+    else:
+        answered = keyed.withColumn("latest", so_far)
+    return answered.where("_asks").select(*rows.columns, "latest")
+
+
+def _by_period(both: DataFrame, key: str) -> DataFrame:
     both = both.withColumn("_period", F.coalesce(F.floor(F.unix_seconds("ts") / PERIOD_SECONDS), F.lit(-(2**62))))
 
     earlier_periods = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
@@ -24,4 +38,4 @@ def with_latest_event(rows: DataFrame, events: DataFrame, key: str) -> DataFrame
     carried = periods.select(key, "_period", F.max("latest").over(earlier_periods).alias("_carried"))
     so_far = F.max("latest").over(Window.partitionBy(key, "_period").orderBy("ts"))
     answered = both.join(carried, [key, "_period"]).withColumn("latest", F.coalesce(so_far, "_carried"))
-    return answered.where("_asks").select(*rows.columns, "latest")
+    return answered.drop("_period", "_carried")

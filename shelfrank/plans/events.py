@@ -104,7 +104,8 @@ def _apply_views(actions: DataFrame, changes: DataFrame, target: Warehouse, labe
     changed = listings.select("book_id").distinct()
 
     timeline = _listing_timeline(fresh, listings, target, label)
-    dated = with_latest_event(fresh.unionByName(log.read_if_any(changed)).distinct(), timeline, "book_id")
+    views = materialize(fresh.unionByName(log.read_if_any(changed)).distinct())
+    dated = with_latest_event(views, timeline, "book_id")
     pairs = materialize(dated.groupBy(PAIR).agg(F.count_if("latest.listed").alias("n_views")))
     present, saved = concurrently(
         target.spark,
