@@ -104,9 +104,14 @@ def _apply_views(actions: DataFrame, changes: DataFrame, target: Warehouse, labe
     changed = listings.select("book_id").distinct()
 
     timeline = _listing_timeline(fresh, listings, target, label)
-    views = materialize(fresh.unionByName(log.read_if_any(changed)).distinct())
-    dated = with_latest_event(views, timeline, "book_id")
-    pairs = materialize(dated.groupBy(PAIR).agg(F.count_if("latest.listed").alias("n_views")))
+    if listings.isEmpty() and timeline.where("ts IS NOT NULL OR NOT listed").isEmpty():
+        # None of these books has ever changed, so a view counts whenever it happened if the book is listed.
+        listed = matching_rows(fresh, timeline, ["book_id"])
+        pairs = materialize(listed.distinct().groupBy(PAIR).agg(F.count("*").alias("n_views")))
+    else:
+        views = materialize(fresh.unionByName(log.read_if_any(changed)).distinct())
+        dated = with_latest_event(views, timeline, "book_id")
+        pairs = materialize(dated.groupBy(PAIR).agg(F.count_if("latest.listed").alias("n_views")))
     present, saved = concurrently(
         target.spark,
         lambda: materialize(recs.read_if_any(pairs)),
